@@ -1,0 +1,2 @@
+-- Flattened complaints without the record text.
+SELECT * EXCLUDE (raw_data) FROM base_complaints
