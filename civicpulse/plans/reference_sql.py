@@ -29,8 +29,16 @@ def available() -> list[str]:
 
 
 def reference_query(name: str) -> str:
-    """The full statement for ``name``: the model chain as CTEs, then the query itself."""
-    body = sql_text(name).strip().rstrip(";")
+    """The full statement for ``name``: the model chain as CTEs, then the query itself.
+
+    For a model of the chain the query selects the model (the base model without
+    the record text it carries for tie-breaking).
+    """
+    if name in MODEL_CHAIN:
+        body = "SELECT * EXCLUDE (raw_data) FROM base_complaints" if name == "base_complaints" \
+            else f"SELECT * FROM {name}"
+    else:
+        body = sql_text(name).strip().rstrip(";")
     ctes = ",\n".join(f"{m} AS (\n{sql_text(m).strip().rstrip(';')}\n)" for m in MODEL_CHAIN)
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     stripped = "\n".join(lines).lstrip()

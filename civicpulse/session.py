@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Landing files are named with HH:MM:SS times; Hadoop's checksumming local file system
+    # cannot open names with ':', the raw one can. Only the file: scheme is affected.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.file.impl.disable.cache": "true",
 }
 
 

@@ -11,13 +11,16 @@ version. One writer per root is assumed, as with any nightly batch.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from civicpulse.session import new_work_dir
 
-LOG_SCHEMA = "table_name string, version int, path string, published_at timestamp_ntz, row_count bigint"
+LOG_SCHEMA = ("table_name string, version int, path string, published_at timestamp_ntz, row_count bigint, "
+              "schema_json string")
 
 
 class TableStore:
@@ -37,12 +40,15 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def versions(self, name: str) -> list[tuple[int, str]]:
+    def _entries(self, name: str) -> list:
         log = self._log()
         if log is None:
             return []
-        rows = log.where(F.col("table_name") == name).select("version", "path").orderBy("version").collect()
-        return [(r.version, r.path) for r in rows]
+        return log.where(F.col("table_name") == name).select("version", "path", "schema_json") \
+            .orderBy("version").collect()
+
+    def versions(self, name: str) -> list[tuple[int, str]]:
+        return [(r.version, r.path) for r in self._entries(name)]
 
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
@@ -54,13 +60,20 @@ class TableStore:
         return versions[-1][1]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The newest (or the given) version of a published table."""
-        if version is None:
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.parquet(dict(self.versions(name))[version])
+        """The newest (or the given) version of a published table, with its published schema
+        and column order (partition columns are not moved to the end)."""
+        entries = self._entries(name)
+        if version is not None:
+            entries = [e for e in entries if e.version == version]
+        if not entries:
+            raise KeyError(f"table {name!r} (version {version}) is not published in {self.root}")
+        entry = entries[-1]
+        schema = StructType.fromJson(json.loads(entry.schema_json))
+        return self.spark.read.schema(schema).parquet(entry.path).select(*schema.fieldNames())
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
         """Write ``df`` to the next version folder without publishing it yet."""
+        self._pending_schema = df.schema.json()
         version = len(self.versions(name)) + 1
         path = f"{self.root}/{name}/v{version:05d}"
         writer = df.write.mode("errorifexists")
@@ -71,9 +84,10 @@ class TableStore:
 
     def commit(self, name: str, version: int, path: str) -> None:
         """Make a written version the current one by appending it to the version log."""
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count()  # answered from Parquet footers
         entry = self.spark.createDataFrame(
-            [(name, version, path, dt.datetime.now().replace(microsecond=0), rows)], LOG_SCHEMA)
+            [(name, version, path, dt.datetime.now().replace(microsecond=0), rows, self._pending_schema)],
+            LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
