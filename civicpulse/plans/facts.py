@@ -15,6 +15,7 @@ is published.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -32,17 +33,39 @@ FIRST_RUN_CUTOFF = "2025-05-01 00:00:00"
 FIRST_RUN_AS_OF = "2025-05-01 06:00:00"
 
 
-class ContractError(RuntimeError):
-    """A table breaks its declared schema; it was not published."""
+@dataclass
+class PublishResult:
+    """Where a checked table was written, what it broke, and whether it became current."""
+    path: str
+    schema_json: str
+    violations: list
+    published: bool
+
+    def read(self, store: TableStore) -> DataFrame:
+        return store.read_path(self.path, self.schema_json)
 
 
 def checked_publish(store: TableStore, df: DataFrame, contract: Q.TableContract, name: str | None = None,
-                    partition_by: list[str] | None = None) -> str:
-    """Enforce ``contract`` (types, order, NOT NULL) and publish; raise without publishing otherwise."""
-    violations = Q.contract_violations(df, contract).collect()  # at most a few rows per column
-    if violations:
-        raise ContractError(f"{contract.name}: {[tuple(v) for v in violations]}")
-    return store.publish(name or contract.name, Q.enforce_contract(df, contract), partition_by)
+                    partition_by: list[str] | None = None) -> PublishResult:
+    """Cast to ``contract``, write a new version and publish it only when it has no violation.
+
+    A version with violations (missing, extra or mistyped columns, NULLs in
+    NOT NULL columns) stays written but unpublished, so readers keep the
+    previous version; the caller gets the violations and can still inspect it.
+    """
+    table = name or contract.name
+    missing = [f.name for f in contract.schema.fields if f.name not in df.columns]
+    if missing:
+        violations = Q.contract_violations(df, contract).collect()
+        raise ValueError(f"{table}: declared columns missing {missing}: {[tuple(v) for v in violations]}")
+    version, path = store.write_version(table, Q.enforce_contract(df, contract), partition_by)
+    written = store.read_path(path, store._pending_schema)
+    violations = [tuple(v) for v in Q.contract_violations(written, contract).collect()]  # a few rows at most
+    declared = set(contract.schema.fieldNames())
+    violations += [(contract.name, c, "extra", 1) for c in df.columns if c not in declared]
+    if not violations:
+        store.commit(table, version, path)
+    return PublishResult(path, store._pending_schema, violations, not violations)
 
 
 def fact_build(raw: DataFrame, as_of: str | dt.datetime = M.DEFAULT_AS_OF) -> DataFrame:
@@ -53,12 +76,13 @@ def fact_build(raw: DataFrame, as_of: str | dt.datetime = M.DEFAULT_AS_OF) -> Da
 def fact_complaints_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the fact from every raw row, enforce its schema, store it and return the stored table."""
     store = TableStore.for_session(spark, "fact")
-    checked_publish(store, complaint_tables(spark, base_dir).fact, FCT_COMPLAINTS, partition_by=["created_month"])
-    return store.read("fct_complaints")
+    result = checked_publish(store, complaint_tables(spark, base_dir).fact, FCT_COMPLAINTS,
+                             partition_by=["created_month"])
+    return result.read(store)
 
 
 def incremental_run(store: TableStore, raw: DataFrame, as_of: str | dt.datetime,
-                    name: str = "fct_complaints") -> str:
+                    name: str = "fct_complaints") -> PublishResult:
     """One scheduled fact run: rows loaded after the stored fact's newest stamp, upserted by id."""
     rows = fact_build(raw, as_of)
     if not store.exists(name):
@@ -75,8 +99,7 @@ def fact_complaints_incremental_merge(spark: SparkSession, base_dir: str) -> Dat
     store = TableStore.for_session(spark, "fact")
     first = raw.where(F.col("extracted_at") < F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
     incremental_run(store, first, FIRST_RUN_AS_OF)
-    incremental_run(store, raw, M.DEFAULT_AS_OF)
-    return store.read("fct_complaints")
+    return incremental_run(store, raw, M.DEFAULT_AS_OF).read(store)
 
 
 def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str = "submission_channel") -> DataFrame:
@@ -89,8 +112,7 @@ def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str =
     target = store.read("fct_complaints")
     incoming = newer_than_target(fact_build(raw, M.DEFAULT_AS_OF), target)
     merged = merge_upsert(target, incoming, ["complaint_id"])
-    checked_publish(store, merged, FCT_COMPLAINTS, partition_by=["created_month"])
-    return store.read("fct_complaints")
+    return checked_publish(store, merged, FCT_COMPLAINTS, partition_by=["created_month"]).read(store)
 
 
 def replay_deltas(raw: DataFrame) -> DataFrame:
@@ -138,21 +160,22 @@ def fact_complaints_daily_replay(spark: SparkSession, base_dir: str) -> DataFram
     store.publish("fct_complaints_runs", deltas.withColumn("run_date", F.to_date("run_stamp")),
                   partition_by=["run_date"])
     fact = fact_as_of_runs(store.read("fct_complaints_runs"))
-    checked_publish(store, fact, FCT_COMPLAINTS, partition_by=["created_month"])
-    return store.read("fct_complaints")
+    return checked_publish(store, fact, FCT_COMPLAINTS, partition_by=["created_month"]).read(store)
 
 
-def publish_gold(store: TableStore, t: ComplaintTables) -> None:
+def publish_gold(store: TableStore, t: ComplaintTables) -> dict[str, PublishResult]:
     """Rebuild and publish the dimensions, fact and summary of ``t``."""
-    checked_publish(store, t.dim_borough, DIM_BOROUGH)
-    checked_publish(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE)
-    checked_publish(store, t.fact, FCT_COMPLAINTS, partition_by=["created_month"])
-    checked_publish(store, t.summary, DASHBOARD_DAILY_SUMMARY)
+    return {
+        "dim_borough": checked_publish(store, t.dim_borough, DIM_BOROUGH),
+        "dim_complaint_type": checked_publish(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE),
+        "fct_complaints": checked_publish(store, t.fact, FCT_COMPLAINTS, partition_by=["created_month"]),
+        "dashboard_daily_summary": checked_publish(store, t.summary, DASHBOARD_DAILY_SUMMARY),
+    }
 
 
-def full_refresh(store: TableStore, t: ComplaintTables) -> None:
+def full_refresh(store: TableStore, t: ComplaintTables) -> dict[str, PublishResult]:
     """Replace the stored fact (whatever it held), dimensions and summary; history is left alone."""
-    publish_gold(store, t)
+    return publish_gold(store, t)
 
 
 def fact_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,5 +186,4 @@ def fact_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     first = t.raw.where(F.col("extracted_at") < F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
     incremental_run(store, first, FIRST_RUN_AS_OF)
     store.publish("complaint_history", snapshot_run(None, first, FIRST_RUN_AS_OF))
-    full_refresh(store, t)
-    return store.read("fct_complaints")
+    return full_refresh(store, t)["fct_complaints"].read(store)

@@ -71,6 +71,11 @@ class TableStore:
         schema = StructType.fromJson(json.loads(entry.schema_json))
         return self.spark.read.schema(schema).parquet(entry.path).select(*schema.fieldNames())
 
+    def read_path(self, path: str, schema_json: str) -> DataFrame:
+        """A written version, published or not, with the schema it was written with."""
+        schema = StructType.fromJson(json.loads(schema_json))
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
         """Write ``df`` to the next version folder without publishing it yet."""
         self._pending_schema = df.schema.json()
