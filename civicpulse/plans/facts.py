@@ -115,7 +115,7 @@ def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str =
     return checked_publish(store, merged, FCT_COMPLAINTS, partition_by=["created_month"]).read(store)
 
 
-def replay_deltas(raw: DataFrame) -> DataFrame:
+def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
     """The rows each replayed daily run writes, tagged with its ``run_stamp``.
 
     Run k (stamp ``s_k``, ``as_of = s_k + 1 h``) keeps exactly the keys whose
@@ -125,8 +125,15 @@ def replay_deltas(raw: DataFrame) -> DataFrame:
     to one pass: per key and load take the best delivery, compare it with the
     best of all earlier loads (a running maximum), and enrich the winners with
     their own run's ``as_of``. The window holds one row per key and load.
+
+    With ``since``, only the runs of loads stamped after it are produced, and
+    only the keys those loads delivered are ranked (a semi join), so a nightly
+    run costs the history of the keys it touched, not the whole raw table.
     """
     base = clean_payload(M.base_complaints(raw, keep=("raw_data",))).where(F.col("extracted_at").isNotNull())
+    if since is not None:
+        touched = base.where(F.col("extracted_at") > since).select("complaint_id").distinct()
+        base = base.join(touched, "complaint_id", "left_semi")
     order = F.struct(F.col("source_filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
     per_load = latest_per_key(base.withColumn("_o", order), ["complaint_id", "extracted_at"], M.latest_row_order())
     before = Window.partitionBy("complaint_id").orderBy("extracted_at") \
@@ -134,6 +141,8 @@ def replay_deltas(raw: DataFrame) -> DataFrame:
     flagged = per_load.withColumn("_prev_o", F.max("_o").over(before))
     winners = flagged.where((F.col("_prev_o").isNull() | (F.col("_o") > F.col("_prev_o")))
                             & F.col("complaint_id").isNotNull() & F.col("created_at").isNotNull())
+    if since is not None:
+        winners = winners.where(F.col("extracted_at") > since)
     as_of = F.col("extracted_at") + F.expr("INTERVAL 1 HOUR")
     staged = winners.select(*M.BASE_COLUMNS, as_of.alias("_as_of"))
     enriched = M.enriched_complaints(staged, F.col("_as_of")).withColumn("_as_of", as_of)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_COLUMNS = ("raw_data", "filename", "extracted_at", "source_relation")
+RAW_SCHEMA = "raw_data string, filename string, extracted_at timestamp_ntz, source_relation string"
 LANDED_COLUMNS = ("path", "content", "size_bytes", "modified_at")
+LANDED_SCHEMA = "path string, content string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def table_path(base_dir: str, name: str) -> str:
