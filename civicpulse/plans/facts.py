@@ -26,7 +26,7 @@ from civicpulse.operators.relational import latest_per_key
 from civicpulse.plans import models as M
 from civicpulse.plans.contracts import DIM_BOROUGH, DIM_COMPLAINT_TYPE, DASHBOARD_DAILY_SUMMARY, FCT_COMPLAINTS
 from civicpulse.plans.inputs import ComplaintTables, complaint_tables
-from civicpulse.sources.store import TableStore
+from civicpulse.sources.store import TableStore, Written
 
 # The run that first built the fact in the merge scenario: loads before the cut-off, as of that morning.
 FIRST_RUN_CUTOFF = "2025-05-01 00:00:00"
@@ -36,36 +36,78 @@ FIRST_RUN_AS_OF = "2025-05-01 06:00:00"
 @dataclass
 class PublishResult:
     """Where a checked table was written, what it broke, and whether it became current."""
-    path: str
-    schema_json: str
+    written: Written
     violations: list
     published: bool
 
+    @property
+    def path(self) -> str:
+        return self.written.path
+
     def read(self, store: TableStore) -> DataFrame:
-        return store.read_path(self.path, self.schema_json)
+        return store.read_written(self.written)
 
 
 def checked_publish(store: TableStore, df: DataFrame, contract: Q.TableContract, name: str | None = None,
-                    partition_by: list[str] | None = None) -> PublishResult:
-    """Cast to ``contract``, write a new version and publish it only when it has no violation.
+                    partition_by: str | list[str] | None = None, replace: list[str] | None = None,
+                    block: set[str] = frozenset({"missing", "extra", "type", "null"})) -> PublishResult:
+    """Cast to ``contract``, write a new version and publish it only when it has no blocking violation.
 
     A version with violations (missing, extra or mistyped columns, NULLs in
     NOT NULL columns) stays written but unpublished, so readers keep the
-    previous version; the caller gets the violations and can still inspect it.
+    previous version; the caller gets the violations and can still read it.
+    Only the folders this version wrote are checked: carried-over partitions
+    were checked when they were published.
     """
     table = name or contract.name
     missing = [f.name for f in contract.schema.fields if f.name not in df.columns]
     if missing:
-        violations = Q.contract_violations(df, contract).collect()
-        raise ValueError(f"{table}: declared columns missing {missing}: {[tuple(v) for v in violations]}")
-    version, path = store.write_version(table, Q.enforce_contract(df, contract), partition_by)
-    written = store.read_path(path, store._pending_schema)
-    violations = [tuple(v) for v in Q.contract_violations(written, contract).collect()]  # a few rows at most
+        raise ValueError(f"{table}: declared columns missing {missing}")
+    written = store.write_version(table, Q.enforce_contract(df, contract), partition_by, replace)
+    violations = [tuple(v) for v in Q.contract_violations(store.read_written(written, new_only=True),
+                                                          contract).collect()]  # a few rows at most
     declared = set(contract.schema.fieldNames())
     violations += [(contract.name, c, "extra", 1) for c in df.columns if c not in declared]
-    if not violations:
-        store.commit(table, version, path)
-    return PublishResult(path, store._pending_schema, violations, not violations)
+    ok = not [v for v in violations if v[2] in block]
+    if ok:
+        store.commit(written)
+    return PublishResult(written, violations, ok)
+
+
+@dataclass
+class MergePlan:
+    """An upsert limited to the partitions it touches."""
+    touched: list[str]         # partition values rewritten
+    rewritten: DataFrame       # new contents of the touched partitions
+    candidate: DataFrame       # the whole table as it will read after publishing
+
+
+def plan_merge(store: TableStore, incoming: DataFrame, name: str = "fct_complaints", key: str = "complaint_id",
+               part_col: str = "created_month") -> MergePlan:
+    """Upsert ``incoming`` into a stored partitioned table, touching as few partitions as possible.
+
+    A partition is touched when it holds an incoming row or the stored version
+    of an incoming key (a complaint's creation month can change). Finding
+    those reads only the key and partition columns; the rewrite reads only the
+    touched partitions. Only the distinct partition values reach the driver.
+    """
+    target = store.read(name)
+    keys = incoming.select(key).distinct()
+    old = target.select(key, part_col).join(keys, key, "left_semi").select(part_col)
+    values = [r[0] for r in old.unionByName(incoming.select(part_col)).distinct().collect()]
+    touched = sorted(str(v) for v in values if v is not None)
+    rewritten = merge_upsert(store.read(name, parts=touched), incoming, [key])
+    untouched = [v for v in store.partitions(name) if v not in set(touched)]
+    candidate = store.read(name, parts=untouched).unionByName(rewritten.select(*target.columns),
+                                                              allowMissingColumns=True)
+    return MergePlan(touched, rewritten, candidate)
+
+
+def merge_into_fact(store: TableStore, incoming: DataFrame, name: str = "fct_complaints",
+                    contract: Q.TableContract = FCT_COMPLAINTS) -> PublishResult:
+    """Upsert ``incoming`` into the stored fact, rewriting only the months it touches."""
+    plan = plan_merge(store, incoming, name)
+    return checked_publish(store, plan.rewritten, contract, name, "created_month", replace=plan.touched)
 
 
 def fact_build(raw: DataFrame, as_of: str | dt.datetime = M.DEFAULT_AS_OF) -> DataFrame:
@@ -77,7 +119,7 @@ def fact_complaints_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the fact from every raw row, enforce its schema, store it and return the stored table."""
     store = TableStore.for_session(spark, "fact")
     result = checked_publish(store, complaint_tables(spark, base_dir).fact, FCT_COMPLAINTS,
-                             partition_by=["created_month"])
+                             partition_by="created_month")
     return result.read(store)
 
 
@@ -86,11 +128,9 @@ def incremental_run(store: TableStore, raw: DataFrame, as_of: str | dt.datetime,
     """One scheduled fact run: rows loaded after the stored fact's newest stamp, upserted by id."""
     rows = fact_build(raw, as_of)
     if not store.exists(name):
-        return checked_publish(store, rows, FCT_COMPLAINTS, name, partition_by=["created_month"])
-    target = store.read(name)
-    incoming = newer_than_target(rows, target)
-    return checked_publish(store, merge_upsert(target, incoming, ["complaint_id"]), FCT_COMPLAINTS, name,
-                           partition_by=["created_month"])
+        return checked_publish(store, rows, FCT_COMPLAINTS, name, partition_by="created_month")
+    incoming = newer_than_target(rows, store.read(name))
+    return merge_into_fact(store, incoming, name)
 
 
 def fact_complaints_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,11 +148,12 @@ def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str =
     store = TableStore.for_session(spark, "fact")
     first = fact_build(raw.where(F.col("extracted_at") < F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz")),
                        FIRST_RUN_AS_OF).drop(new_column)
-    store.publish("fct_complaints", first, partition_by=["created_month"])
+    store.publish("fct_complaints", first, partition_by="created_month")
     target = store.read("fct_complaints")
     incoming = newer_than_target(fact_build(raw, M.DEFAULT_AS_OF), target)
+    # the stored version lacks the new column, so every month is rewritten once with it added
     merged = merge_upsert(target, incoming, ["complaint_id"])
-    return checked_publish(store, merged, FCT_COMPLAINTS, partition_by=["created_month"]).read(store)
+    return checked_publish(store, merged, FCT_COMPLAINTS, partition_by="created_month").read(store)
 
 
 def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
@@ -167,9 +208,9 @@ def fact_complaints_daily_replay(spark: SparkSession, base_dir: str) -> DataFram
     store = TableStore.for_session(spark, "fact_replay")
     deltas = replay_deltas(complaint_tables(spark, base_dir).raw)
     store.publish("fct_complaints_runs", deltas.withColumn("run_date", F.to_date("run_stamp")),
-                  partition_by=["run_date"])
+                  partition_by="run_date")
     fact = fact_as_of_runs(store.read("fct_complaints_runs"))
-    return checked_publish(store, fact, FCT_COMPLAINTS, partition_by=["created_month"]).read(store)
+    return checked_publish(store, fact, FCT_COMPLAINTS, partition_by="created_month").read(store)
 
 
 def publish_gold(store: TableStore, t: ComplaintTables) -> dict[str, PublishResult]:
@@ -177,7 +218,7 @@ def publish_gold(store: TableStore, t: ComplaintTables) -> dict[str, PublishResu
     return {
         "dim_borough": checked_publish(store, t.dim_borough, DIM_BOROUGH),
         "dim_complaint_type": checked_publish(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE),
-        "fct_complaints": checked_publish(store, t.fact, FCT_COMPLAINTS, partition_by=["created_month"]),
+        "fct_complaints": checked_publish(store, t.fact, FCT_COMPLAINTS, partition_by="created_month"),
         "dashboard_daily_summary": checked_publish(store, t.summary, DASHBOARD_DAILY_SUMMARY),
     }
 

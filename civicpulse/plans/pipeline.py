@@ -15,17 +15,17 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.operators import quality as Q
 from civicpulse.plans import checks as C
 from civicpulse.plans import models as M
 from civicpulse.plans.audits import freshness_report
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
-from civicpulse.plans.facts import checked_publish
+from civicpulse.plans.facts import checked_publish, plan_merge
 from civicpulse.plans.history import HISTORY_COLUMNS, history_integrity_of, snapshot_run
-from civicpulse.operators.incremental import merge_upsert, newer_than_target
-from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
+from civicpulse.operators.incremental import newer_than_target
+from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED
 from civicpulse.sources.store import TableStore
 from civicpulse.sources.tables import read_raw
 
@@ -59,23 +59,15 @@ def _gate(name: str, results: DataFrame, run: RunLog) -> None:
 
 
 def _publish(store: TableStore, name: str, df: DataFrame, contract: Q.TableContract, run: RunLog,
-             partition_by: list[str] | None = None) -> None:
-    result = checked_publish(store, df, contract, name, partition_by)
-    blocking = [v for v in result.violations if v[2] in SHAPE_PROBLEMS]
+             partition_by: str | None = None, replace: list[str] | None = None) -> None:
+    result = checked_publish(store, df, contract, name, partition_by, replace, block=SHAPE_PROBLEMS)
     run.contract_notes[name] = result.violations
-    if blocking:
-        run.stopped_at = name
-        raise RunStopped(f"{name}: {blocking}")
     if not result.published:
-        # only NULL-constraint notes remain: publish the checked version and keep the notes
-        store.commit(name, *_version_of(store, result.path))
+        run.stopped_at = name
+        raise RunStopped(f"{name}: {result.violations}")
     run.published.append(name)
 
 
-def _version_of(store: TableStore, path: str) -> tuple[int, str]:
-    return int(path.rsplit("/v", 1)[1]), path
-
-
 def nightly_run(spark: SparkSession, raw: DataFrame, boroughs_raw: DataFrame, types_raw: DataFrame,
                 store: TableStore, as_of: str | dt.datetime = M.DEFAULT_AS_OF) -> RunLog:
     """One scheduled run against ``store``; returns what it checked and published."""
@@ -101,14 +93,14 @@ def nightly_run(spark: SparkSession, raw: DataFrame, boroughs_raw: DataFrame, ty
     _publish(store, "dim_complaint_type", dim_t, DIM_COMPLAINT_TYPE, run)
 
     rows = M.fact_rows(enriched, as_of)
+    dims_b, dims_t = store.read("dim_borough"), store.read("dim_complaint_type")
     if store.exists("fct_complaints"):
-        target = store.read("fct_complaints")
-        fact = merge_upsert(target, newer_than_target(rows, target), ["complaint_id"])
+        plan = plan_merge(store, newer_than_target(rows, store.read("fct_complaints")))
+        _gate("fct_complaints", Q.run_checks(plan.candidate, C.fact_suite(dims_b, dims_t, enriched)), run)
+        _publish(store, "fct_complaints", plan.rewritten, FCT_COMPLAINTS, run, "created_month", plan.touched)
     else:
-        fact = rows
-    dims_b, dims_t = store.read("dim_borough"), store.read("dim_complaint_type")
-    _gate("fct_complaints", Q.run_checks(fact, C.fact_suite(dims_b, dims_t, enriched)), run)
-    _publish(store, "fct_complaints", fact, FCT_COMPLAINTS, run, partition_by=["created_month"])
+        _gate("fct_complaints", Q.run_checks(rows, C.fact_suite(dims_b, dims_t, enriched)), run)
+        _publish(store, "fct_complaints", rows, FCT_COMPLAINTS, run, "created_month")
 
     summary = M.daily_summary(store.read("fct_complaints"), dims_b, dims_t, as_of)
     _gate("dashboard_daily_summary", Q.run_checks(summary, C.summary_suite()), run)

@@ -6,12 +6,20 @@ reader therefore never sees a half-written table, a job can read a table and
 publish its successor in one plan (Spark refuses to overwrite a path it is
 reading), and nothing is ever deleted: a failed check simply never logs its
 version. One writer per root is assumed, as with any nightly batch.
+
+A table published with a partition column keeps a manifest of partition
+folders in its log row. A later version may replace only some partitions
+(:meth:`TableStore.write_version` with ``replace``): its manifest takes the
+new folders for those partitions and keeps pointing at the earlier folders
+for all others, so an upsert touching a few months rewrites only those months.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,7 +28,20 @@ from pyspark.sql.types import StructType
 from civicpulse.session import new_work_dir
 
 LOG_SCHEMA = ("table_name string, version int, path string, published_at timestamp_ntz, row_count bigint, "
-              "schema_json string")
+              "schema_json string, part_col string, parts array<struct<value: string, path: string>>")
+PART_DIR = "store_part"  # folder-level copy of the partition column; the data files keep the column itself
+
+
+@dataclass
+class Written:
+    """A version written but not yet (or never) published."""
+    name: str
+    version: int
+    path: str
+    schema_json: str
+    part_col: str | None
+    parts: list[tuple[str, str]] | None   # (partition value, folder) of the whole table
+    new_paths: list[str]                  # folders written by this version
 
 
 class TableStore:
@@ -44,8 +65,7 @@ class TableStore:
         log = self._log()
         if log is None:
             return []
-        return log.where(F.col("table_name") == name).select("version", "path", "schema_json") \
-            .orderBy("version").collect()
+        return log.where(F.col("table_name") == name).orderBy("version").collect()
 
     def versions(self, name: str) -> list[tuple[int, str]]:
         return [(r.version, r.path) for r in self._entries(name)]
@@ -53,49 +73,84 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def path(self, name: str) -> str:
-        versions = self.versions(name)
-        if not versions:
-            raise KeyError(f"table {name!r} has not been published in {self.root}")
-        return versions[-1][1]
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The newest (or the given) version of a published table, with its published schema
-        and column order (partition columns are not moved to the end)."""
+    def _entry(self, name: str, version: int | None = None):
         entries = self._entries(name)
         if version is not None:
             entries = [e for e in entries if e.version == version]
         if not entries:
             raise KeyError(f"table {name!r} (version {version}) is not published in {self.root}")
-        entry = entries[-1]
-        schema = StructType.fromJson(json.loads(entry.schema_json))
-        return self.spark.read.schema(schema).parquet(entry.path).select(*schema.fieldNames())
+        return entries[-1]
 
-    def read_path(self, path: str, schema_json: str) -> DataFrame:
-        """A written version, published or not, with the schema it was written with."""
-        schema = StructType.fromJson(json.loads(schema_json))
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    def partitions(self, name: str) -> list[str]:
+        entry = self._entry(name)
+        return [p.value for p in entry.parts or []]
 
-    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
-        """Write ``df`` to the next version folder without publishing it yet."""
-        self._pending_schema = df.schema.json()
+    def read(self, name: str, version: int | None = None, parts: Sequence[str] | None = None) -> DataFrame:
+        """The newest (or the given) version of a published table, with its published schema and
+        column order. For a partitioned table, ``parts`` limits the read to those partitions."""
+        entry = self._entry(name, version)
+        schema = StructType.fromJson(json.loads(entry.schema_json))
+        if entry.part_col is None:
+            return self.spark.read.schema(schema).parquet(entry.path).select(*schema.fieldNames())
+        wanted = None if parts is None else set(parts)
+        paths = [p.path for p in entry.parts or [] if wanted is None or p.value in wanted]
+        return self._read_paths(paths, schema)
+
+    def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def read_written(self, written: Written, new_only: bool = False) -> DataFrame:
+        """A written version, published or not (``new_only``: just the folders it wrote)."""
+        schema = StructType.fromJson(json.loads(written.schema_json))
+        if written.part_col is None:
+            return self.spark.read.schema(schema).parquet(written.path).select(*schema.fieldNames())
+        paths = written.new_paths if new_only else [p for _, p in written.parts]
+        return self._read_paths(paths, schema)
+
+    def write_version(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None,
+                      replace: Sequence[str] | None = None) -> Written:
+        """Write ``df`` as the next version without publishing it.
+
+        With ``partition_by`` the table is kept per partition value. With
+        ``replace`` (partition values, as text) ``df`` holds only the rows of
+        those partitions and every other partition is carried over unchanged.
+        """
         version = len(self.versions(name)) + 1
         path = f"{self.root}/{name}/v{version:05d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return version, path
-
-    def commit(self, name: str, version: int, path: str) -> None:
+        schema_json = df.schema.json()
+        part_col = partition_by if isinstance(partition_by, str) or partition_by is None else partition_by[0]
+        if part_col is None:
+            df.write.mode("errorifexists").parquet(path)
+            return Written(name, version, path, schema_json, None, None, [path])
+        df.withColumn(PART_DIR, F.col(part_col).cast("string")).write.mode("errorifexists") \
+            .partitionBy(PART_DIR).parquet(path)
+        try:
+            values = [r[0] for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
+                      .select(PART_DIR).distinct().collect()]  # one row per partition written
+        except AnalysisException:
+            values = []  # nothing was written
+        fresh = [(v, f"{path}/{PART_DIR}={v if v is not None else '__HIVE_DEFAULT_PARTITION__'}")
+                 for v in values]
+        kept = []
+        if replace is not None and self.exists(name):
+            dropped = set(replace) | {v for v, _ in fresh}
+            kept = [(p.value, p.path) for p in self._entry(name).parts or [] if p.value not in dropped]
+        parts = sorted(kept + fresh, key=lambda p: (p[0] is None, p[0] or ""))
+        return Written(name, version, path, schema_json, part_col, parts, [p for _, p in fresh])
+
+    def commit(self, written: Written) -> None:
         """Make a written version the current one by appending it to the version log."""
-        rows = self.spark.read.parquet(path).count()  # answered from Parquet footers
+        rows = self.read_written(written).count()  # answered from Parquet footers
+        parts = None if written.parts is None else [{"value": v, "path": p} for v, p in written.parts]
         entry = self.spark.createDataFrame(
-            [(name, version, path, dt.datetime.now().replace(microsecond=0), rows, self._pending_schema)],
-            LOG_SCHEMA)
+            [(written.name, written.version, written.path, dt.datetime.now().replace(microsecond=0), rows,
+              written.schema_json, written.part_col, parts)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        version, path = self.write_version(name, df, partition_by)
-        self.commit(name, version, path)
-        return path
+    def publish(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None,
+                replace: Sequence[str] | None = None) -> str:
+        written = self.write_version(name, df, partition_by, replace)
+        self.commit(written)
+        return written.path

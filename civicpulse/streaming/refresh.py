@@ -19,10 +19,9 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civicpulse.operators.incremental import merge_upsert
 from civicpulse.plans import models as M
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
-from civicpulse.plans.facts import checked_publish, fact_as_of_runs, replay_deltas
+from civicpulse.plans.facts import checked_publish, fact_as_of_runs, merge_into_fact, replay_deltas
 from civicpulse.plans.history import HISTORY_COLUMNS, history_backfill, raw_state_rows, snapshot_run
 from civicpulse.session import new_work_dir
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
@@ -73,9 +72,10 @@ class LoadRefresher:
         since = F.lit(last) if last is not None else None
         # fact: the new loads' winning deliveries replace rows by id
         deltas = fact_as_of_runs(replay_deltas(visible, since))
-        fact = deltas if not self.store.exists("fct_complaints") else \
-            merge_upsert(self.store.read("fct_complaints"), deltas, ["complaint_id"])
-        checked_publish(self.store, fact, FCT_COMPLAINTS, partition_by=["created_month"])
+        if self.store.exists("fct_complaints"):
+            merge_into_fact(self.store, deltas)
+        else:
+            checked_publish(self.store, deltas, FCT_COMPLAINTS, partition_by="created_month")
         # dimensions from current staging, summary from the stored fact
         staged = M.staged_complaints(visible)
         dim_b = M.dim_borough(staged, self.boroughs, as_of)

@@ -103,3 +103,22 @@ def test_merge_keeps_stale_rows_and_equal_stamps_out(spark, raw):
     assert "3" in ids and len(ids) == len(set(ids))
     same = newer_than_target(first, first)
     assert same.count() == 0
+
+
+def test_month_scoped_merge_equals_full_merge_and_keeps_untouched_folders(spark, raw):
+    from civicpulse.sources.store import TableStore
+    store = TableStore.for_session(spark, "merge-test")
+    first = facts.fact_build(visible(raw, LOADS[0]), plus_hour(LOADS[0]))
+    # spread the first run over two months so one of them stays untouched
+    first = first.withColumn("created_month", F.when(F.col("complaint_id") == "2", F.lit("2024-12-01").cast("date"))
+                             .otherwise(F.col("created_month")))
+    assert facts.checked_publish(store, first, facts.FCT_COMPLAINTS, partition_by="created_month").published
+    before = dict(store._entry("fct_complaints").parts and [(p.value, p.path) for p in store._entry("fct_complaints").parts])
+    second = facts.fact_build(raw, plus_hour(LOADS[3])).where(F.col("complaint_id") != "2")
+    incoming = newer_than_target(second, store.read("fct_complaints"))
+    result = facts.merge_into_fact(store, incoming)
+    assert result.published
+    after = {p.value: p.path for p in store._entry("fct_complaints").parts}
+    assert after["2024-12-01"] == before["2024-12-01"]
+    full = merge_upsert(first, incoming, ["complaint_id"])
+    assert rows_of_spark(store.read("fct_complaints")) == rows_of_spark(full.select(*M.FACT_COLUMNS))
