@@ -15,6 +15,7 @@ from civicpulse.functions.casts import lenient_decimal, strict_timestamp
 from civicpulse.functions.text import borough_clean, clean_title
 from civicpulse.operators.columns import LATITUDE_BOUNDS, LONGITUDE_BOUNDS, as_of_literal, json_text_fields
 from civicpulse.plans.inputs import complaint_tables
+from civicpulse.operators.relational import latest_per_key
 from civicpulse.plans.models import DEFAULT_AS_OF, latest_row_order
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -77,19 +78,23 @@ def coordinate_bounds_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_records_report(raw: DataFrame) -> DataFrame:
     """Raw rows staging drops: every row without an id, and each id whose latest row has no
-    valid creation time. Older valid rows of a rejected id are not offered instead."""
+    valid creation time. Older valid rows of a rejected id are not offered instead.
+
+    Rows without an id are rejected one by one (no ranking, so they form no
+    group); for the others only the latest row per id is kept, with the
+    partial group limit cutting a much re-delivered id down before the shuffle.
+    """
     p = json_text_fields(F.col("raw_data"), ["unique_key", "created_date"])
     rows = raw.select(
         F.trim(p.getField("unique_key")).alias("complaint_id"),
         F.col("filename").alias("source_filename"), "extracted_at", "source_relation", "raw_data",
         p.getField("created_date").alias("raw_created_date"))
-    rows = rows.withColumn("_created_at", strict_timestamp(F.col("raw_created_date")))
-    w = Window.partitionBy("complaint_id").orderBy(*latest_row_order())
-    ranked = rows.withColumn("_rn", F.when(F.col("complaint_id").isNotNull(), F.row_number().over(w)))
-    reason = (F.when(F.col("complaint_id").isNull(), "missing_complaint_id")
-              .when((F.col("_rn") == 1) & F.col("_created_at").isNull(), "invalid_created_at"))
-    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
-        .select("complaint_id", "source_filename", "extracted_at", "raw_created_date", "reason")
+    out = ["complaint_id", "source_filename", "extracted_at", "raw_created_date", "reason"]
+    missing_id = rows.where(F.col("complaint_id").isNull()).withColumn("reason", F.lit("missing_complaint_id"))
+    latest = latest_per_key(rows.where(F.col("complaint_id").isNotNull()), ["complaint_id"], latest_row_order())
+    bad_time = latest.where(strict_timestamp(F.col("raw_created_date")).isNull()) \
+        .withColumn("reason", F.lit("invalid_created_at"))
+    return missing_id.select(*out).unionByName(bad_time.select(*out))
 
 
 def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from civicpulse.plans.landing import PROFILE_COLUMNS, land_pages, profile_elements
+from civicpulse.plans.landing import PROFILE_COLUMNS, land_records, profile_elements
 
 LANDING_PREFIX = "complaints"
 
@@ -23,12 +23,10 @@ def page_paths(run_ts: dt.datetime, prefix: str = LANDING_PREFIX) -> F.Column:
                     F.lit(f"_{stamp}.json"))
 
 
-def fetched_pages(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Group fetched records into pages ``(path, records)`` in feed order (bounded by the page size)."""
-    rows = records.where(F.col("position") >= 0)
-    pages = rows.groupBy("page_offset").agg(
-        F.array_sort(F.collect_list(F.struct("position", "payload"))).alias("_items"))
-    return pages.select(page_paths(run_ts).alias("path"), F.transform("_items", lambda x: x["payload"]).alias("records"))
+def fetched_records(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fetched records keyed by the landing path of their page, with their position in it."""
+    return records.where(F.col("position") >= 0) \
+        .select(page_paths(run_ts).alias("path"), F.col("payload").alias("record"), "position")
 
 
 def page_profiles(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -50,6 +48,6 @@ def run_totals(profiles: DataFrame, skipped_pages: DataFrame | None = None) -> D
 def extract_to_landing(records: DataFrame, landing_root: str, run_ts: dt.datetime) -> DataFrame:
     """Profile and land fetched ``records`` (page_offset, position, payload); returns the profiles
     joined with the number of records written per file."""
-    written = land_pages(fetched_pages(records, run_ts), landing_root) \
+    written = land_records(fetched_records(records, run_ts), landing_root, order=["position"]) \
         .withColumnRenamed("records", "written_records")
     return page_profiles(records, run_ts).join(written, "path", "inner")

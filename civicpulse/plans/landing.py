@@ -98,44 +98,75 @@ def landed_file_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_listing_of(t.landed, t.raw)
 
 
-def _write_pages(root: str):
-    """A ``mapInPandas`` function writing each page row as one file under ``root``."""
+def _write_files(root: str):
+    """A ``mapInPandas`` function writing records sorted by ``path`` as one JSON array file per path.
+
+    Each file is streamed out record by record as its rows arrive, so a task
+    never holds a whole page in memory, however large a page is.
+    """
     def write(batches):
+        import pandas as pd
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
+        current, out, count = None, None, 0
+        done_paths, done_counts = [], []
+
+        def close():
+            if out is not None:
+                out.write(b"\n]")
+                out.close()
+                done_paths.append(current)
+                done_counts.append(count)
+
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                target = f"{base.rstrip('/')}/{path}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(target) as out:
-                    out.write(content.encode("utf-8"))
-            yield pdf[["path", "records"]]
+            for path, record in zip(pdf["path"], pdf["record"]):
+                if path != current:
+                    close()
+                    target = f"{base.rstrip('/')}/{path}"
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    current, out, count = path, filesystem.open_output_stream(target), 0
+                    out.write(b"[\n")
+                out.write((",\n" if count else "").encode("utf-8") + record.encode("utf-8"))
+                count += 1
+            if done_paths:
+                yield pd.DataFrame({"path": done_paths, "records": done_counts})
+                done_paths, done_counts = [], []
+        close()
+        if done_paths:
+            yield pd.DataFrame({"path": done_paths, "records": done_counts})
     return write
 
 
-def land_pages(pages: DataFrame, root: str) -> DataFrame:
-    """Write each page ``(path, records: array<string> of JSON objects)`` as one JSON array file.
+def land_records(records: DataFrame, root: str, order: list | None = None) -> DataFrame:
+    """Write records ``(path, record)`` (``record`` is JSON object text) as one JSON array file
+    per path under ``root``; returns ``(path, records)`` with the element count per file.
 
-    Files are written by the executors (through Arrow's file systems, so any
-    URI they support works); a page is one row and is bounded by the feed's
-    page size. Returns ``(path, records)`` with the element count per file.
+    Records are hash-partitioned by path and sorted within partitions, so every
+    file is written by one task in one sequential pass. Files are written
+    through Arrow's file systems, so any URI they support works.
     """
-    content = F.concat(F.lit("[\n"), F.array_join(F.col("records"), ",\n"), F.lit("\n]"))
-    rows = pages.select("path", content.alias("content"), F.size("records").cast("bigint").alias("records"))
-    return rows.mapInPandas(_write_pages(root), "path string, records bigint")
+    sort_cols = ["path", *(order or [])]
+    ordered = records.repartition("path").sortWithinPartitions(*sort_cols).select("path", "record")
+    return ordered.mapInPandas(_write_files(root), "path string, records bigint")
+
+
+def land_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Write pages ``(path, records: array<string>)`` already grouped into arrays (small pages)."""
+    rows = pages.select("path", F.posexplode("records").alias("_pos", "record"))
+    return land_records(rows, root, order=["_pos"])
 
 
 def pages_from_raw(raw: DataFrame, relation: str = "S3") -> DataFrame:
-    """Stand-in pages: raw rows of file loads grouped by file name, repeats kept."""
-    return raw.where(F.col("source_relation") == relation).groupBy(F.col("filename").alias("path")) \
-        .agg(F.collect_list("raw_data").alias("records"))
+    """Stand-in pages: raw rows of file loads, one record per row, repeats kept, keyed by file name."""
+    return raw.where(F.col("source_relation") == relation) \
+        .select(F.col("filename").alias("path"), F.col("raw_data").alias("record"))
 
 
 def land_pages_as_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the raw table's file loads back out as landing page files in a fresh folder."""
     from civicpulse.session import new_work_dir
     root = new_work_dir(spark, "landing")
-    written = land_pages(pages_from_raw(complaint_tables(spark, base_dir).raw), f"{root}/pages")
+    written = land_records(pages_from_raw(complaint_tables(spark, base_dir).raw), f"{root}/pages")
     # one action writes the pages; its per-file report is kept as a table beside them
     written.write.parquet(f"{root}/written")
     return spark.read.parquet(f"{root}/written")

@@ -75,7 +75,11 @@ def nightly_run(spark: SparkSession, raw: DataFrame, boroughs_raw: DataFrame, ty
     run.freshness = [tuple(r) for r in freshness_report(raw, as_of).collect()]
     log.info("source freshness: %s", run.freshness)
 
-    staged = M.staged_complaints(raw)
+    # Staging feeds the checks, both dimensions and the fact: parse and deduplicate the raw
+    # JSON once per run and read the written snapshot in every branch.
+    snapshot = f"{store.root}/_runs/staged-{dt.datetime.now():%Y%m%dT%H%M%S%f}"
+    M.staged_complaints(raw).write.parquet(snapshot)
+    staged = spark.read.parquet(snapshot)
     enriched = M.enriched_complaints(staged, as_of)
     staged.createOrReplaceTempView("stg_complaints")
     enriched.createOrReplaceTempView("int_complaints_enriched")

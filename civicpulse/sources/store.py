@@ -49,6 +49,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
+        self._cached_log: list | None = None  # the log's rows; this store is the only writer
 
     @classmethod
     def for_session(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -62,10 +63,10 @@ class TableStore:
             return None
 
     def _entries(self, name: str) -> list:
-        log = self._log()
-        if log is None:
-            return []
-        return log.where(F.col("table_name") == name).orderBy("version").collect()
+        if self._cached_log is None:
+            log = self._log()
+            self._cached_log = [] if log is None else log.collect()  # one row per published version
+        return sorted((r for r in self._cached_log if r.table_name == name), key=lambda r: r.version)
 
     def versions(self, name: str) -> list[tuple[int, str]]:
         return [(r.version, r.path) for r in self._entries(name)]
@@ -148,6 +149,7 @@ class TableStore:
             [(written.name, written.version, written.path, dt.datetime.now().replace(microsecond=0), rows,
               written.schema_json, written.part_col, parts)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._cached_log = None
 
     def publish(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None,
                 replace: Sequence[str] | None = None) -> str:
