@@ -7,15 +7,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   drop_null_keys: bool = False) -> DataFrame:
     """Keep the first row per key under ``order`` (give descending columns for "latest").
 
     Written as ``row_number() == 1`` so Catalyst plans a partial
     ``WindowGroupLimit`` before the shuffle: every map task already reduces a
     key to one row, which keeps a hot key from flooding one reducer.
+
+    ``drop_null_keys`` also drops the row kept for a NULL key. The test is
+    tied to the window value on purpose: a plain NULL filter on a key derived
+    from parsed JSON would be pushed below the parsing projection and parse
+    every record a second time.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    first = F.col("_rn") == 1
+    keep = first
+    if drop_null_keys:
+        present = F.lit(True)
+        for k in keys:
+            present = present & F.col(k).isNotNull()
+        keep = first & F.when(present, first).otherwise(F.lit(False))
+    return df.withColumn("_rn", F.row_number().over(w)).where(keep).drop("_rn")
 
 
 def distinct_members(df: DataFrame, col: str, exclude: Sequence[str] = ()) -> DataFrame:

@@ -176,12 +176,13 @@ def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
         touched = base.where(F.col("extracted_at") > since).select("complaint_id").distinct()
         base = base.join(touched, "complaint_id", "left_semi")
     order = F.struct(F.col("source_filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
-    per_load = latest_per_key(base.withColumn("_o", order), ["complaint_id", "extracted_at"], M.latest_row_order())
+    per_load = latest_per_key(base.withColumn("_o", order), ["complaint_id", "extracted_at"], M.latest_row_order(),
+                              drop_null_keys=True)
     before = Window.partitionBy("complaint_id").orderBy("extracted_at") \
         .rowsBetween(Window.unboundedPreceding, -1)
     flagged = per_load.withColumn("_prev_o", F.max("_o").over(before))
     winners = flagged.where((F.col("_prev_o").isNull() | (F.col("_o") > F.col("_prev_o")))
-                            & F.col("complaint_id").isNotNull() & F.col("created_at").isNotNull())
+                            & F.col("created_at").isNotNull())
     if since is not None:
         winners = winners.where(F.col("extracted_at") > since)
     as_of = F.col("extracted_at") + F.expr("INTERVAL 1 HOUR")

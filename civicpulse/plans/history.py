@@ -35,7 +35,8 @@ def run_time(stamp: Column) -> Column:
 
 
 def raw_state_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with a present, non-null key (untrimmed text) and the six raw tracked fields."""
+    """Raw rows with their key (untrimmed text; NULL when absent or JSON null) and the six raw
+    tracked fields. Consumers drop NULL keys after ranking (see ``latest_per_key``)."""
     p = json_text_fields(F.col("raw_data"), ["unique_key", "status", "closed_date", "resolution_description",
                                              "resolution_action_updated_date", "agency"])
     rows = raw.select(p.alias("_p"), "filename", "extracted_at", "raw_data", "source_relation")
@@ -47,7 +48,7 @@ def raw_state_rows(raw: DataFrame) -> DataFrame:
         strict_timestamp(F.col("_p.resolution_action_updated_date")).alias("resolution_updated_at"),
         F.col("_p.agency").alias("agency_code"),
         "filename", "extracted_at", "raw_data", "source_relation",
-    ).where(F.col("complaint_id").isNotNull())
+    )
 
 
 def _delivery_order() -> list[Column]:
@@ -57,7 +58,7 @@ def _delivery_order() -> list[Column]:
 
 def latest_raw_state_of(raw: DataFrame) -> DataFrame:
     """The newest delivered raw state per key: greatest file name, then load stamp, then text."""
-    latest = latest_per_key(raw_state_rows(raw), ["complaint_id"], _delivery_order())
+    latest = latest_per_key(raw_state_rows(raw), ["complaint_id"], _delivery_order(), drop_null_keys=True)
     return latest.select("complaint_id", *TRACKED)
 
 
@@ -79,7 +80,7 @@ def history_backfill(raw: DataFrame) -> DataFrame:
     order_key = F.struct(F.col("filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
     per_load = rows.withColumn("_o", order_key)
     # best delivery of each key within each load (a load has one stamp, so order by the rest)
-    per_load = latest_per_key(per_load, ["complaint_id", "extracted_at"], _delivery_order())
+    per_load = latest_per_key(per_load, ["complaint_id", "extracted_at"], _delivery_order(), drop_null_keys=True)
     w = Window.partitionBy("complaint_id").orderBy("extracted_at")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     prev_best = F.max("_o").over(before)

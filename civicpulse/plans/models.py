@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from civicpulse.functions.keys import md5_hex
 from civicpulse.operators.columns import (
@@ -65,13 +65,8 @@ def staged_complaints(raw: DataFrame) -> DataFrame:
     """Cleaned complaints, one per id: the latest delivered row, dropped when its id or
     creation time is missing (an older valid row never replaces it)."""
     cleaned = clean_payload(base_complaints(raw, keep=("raw_data",)))
-    w = Window.partitionBy("complaint_id").orderBy(*latest_row_order())
-    # The NULL-id test rides on the window value: as a plain filter Catalyst would push it
-    # below the projection and parse every JSON record a second time. The NULL-id group is
-    # no hot spot: the partial group limit cuts it to one row per map task.
-    ranked = cleaned.withColumn("_rn", F.when(F.col("complaint_id").isNotNull(), F.row_number().over(w)))
-    keep = (F.col("_rn") == 1) & F.col("created_at").isNotNull()
-    return ranked.where(keep).select(*BASE_COLUMNS)
+    latest = latest_per_key(cleaned, ["complaint_id"], latest_row_order(), drop_null_keys=True)
+    return latest.where(F.col("created_at").isNotNull()).select(*BASE_COLUMNS)
 
 
 def enriched_complaints(staged: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
