@@ -176,3 +176,24 @@ def history_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 def single_snapshot(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One snapshot run over every raw row (every key gets one open version)."""
     return snapshot_run(None, complaint_tables(spark, base_dir).raw, as_of)
+
+
+def status_dwell_of(history: DataFrame) -> DataFrame:
+    """Hours complaints spend in each (raw) status, from consecutive history versions.
+
+    A closed version's dwell is ``valid_to - valid_from``; open versions are
+    counted but have no dwell yet. Per status: versions, closed versions, and
+    the mean, median and maximum dwell hours of the closed ones.
+    """
+    hours = F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("valid_to")) / F.lit(3_600_000_000)
+    rows = history.select("status", hours.cast("double").alias("_hours"))
+    return rows.groupBy("status").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("_hours").alias("closed_versions"),
+        F.avg("_hours").alias("mean_hours"),
+        F.percentile("_hours", 0.5).alias("median_hours"),
+        F.max("_hours").alias("max_hours"))
+
+
+def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status_dwell_of(history_backfill(complaint_tables(spark, base_dir).raw))

@@ -122,3 +122,10 @@ def test_month_scoped_merge_equals_full_merge_and_keeps_untouched_folders(spark,
     assert after["2024-12-01"] == before["2024-12-01"]
     full = merge_upsert(first, incoming, ["complaint_id"])
     assert rows_of_spark(store.read("fct_complaints")) == rows_of_spark(full.select(*M.FACT_COLUMNS))
+
+
+def test_status_dwell_times(raw):
+    rows = {r.status: r for r in history.status_dwell_of(history.history_backfill(raw)).collect()}
+    # key 1 goes Open -> Closed -> Open; the first Open version lasts one day between runs
+    assert rows["Open"].closed_versions >= 1 and rows["Open"].max_hours == 24.0
+    assert sum(r.versions for r in rows.values()) == history.history_backfill(raw).count()
