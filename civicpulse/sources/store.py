@@ -122,11 +122,13 @@ class TableStore:
         path = f"{self.root}/{name}/v{version:05d}"
         schema_json = df.schema.json()
         part_col = partition_by if isinstance(partition_by, str) or partition_by is None else partition_by[0]
+        # Rebalancing lets adaptive execution size the write: small tasks are coalesced (no
+        # swarm of tiny files) and a skewed partition is split over several tasks.
         if part_col is None:
-            df.write.mode("errorifexists").parquet(path)
+            df.hint("rebalance").write.mode("errorifexists").parquet(path)
             return Written(name, version, path, schema_json, None, None, [path])
-        df.withColumn(PART_DIR, F.col(part_col).cast("string")).write.mode("errorifexists") \
-            .partitionBy(PART_DIR).parquet(path)
+        keyed = df.withColumn(PART_DIR, F.col(part_col).cast("string"))
+        keyed.hint("rebalance", PART_DIR).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
         try:
             values = [r[0] for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
                       .select(PART_DIR).distinct().collect()]  # one row per partition written
