@@ -15,6 +15,7 @@ each complaint key as it stood after each load. Two ways to build it:
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -101,6 +102,65 @@ def history_backfill(raw: DataFrame) -> DataFrame:
         opened.alias("updated_at"), opened.alias("valid_from"), nxt.alias("valid_to"))
 
 
+def opened_month(valid_from: Column | None = None) -> Column:
+    """The partition of a history version: the month it opened (it never changes afterwards)."""
+    return F.date_format(F.trunc((valid_from if valid_from is not None else F.col("valid_from")).cast("date"),
+                                 "month"), "yyyy-MM-dd")
+
+
+@dataclass
+class SnapshotPlan:
+    """One snapshot run against a stored history, limited to the months it touches."""
+    touched: list[str] | None   # months rewritten (None: the whole table is new)
+    rewritten: DataFrame        # new contents of the touched months
+    candidate: DataFrame        # the whole history as it will read after publishing
+
+
+def plan_snapshot(store, raw: DataFrame, run_at: str | dt.datetime, name: str = "complaint_history",
+                  keys: DataFrame | None = None) -> SnapshotPlan:
+    """Plan one snapshot run on a stored history so that it rewrites only the months it touches.
+
+    New versions open in the run's month; a closed version stays in the month
+    it opened. So a run rewrites the run's month and the months holding the
+    open versions of keys whose state changed; closed history elsewhere is
+    carried over untouched. ``keys`` (a one-column DataFrame of keys) limits
+    the run to keys delivered since the last run, so only their raw rows are
+    ranked; without it every key is compared.
+    """
+    rows = raw if keys is None else raw_state_rows(raw).join(keys, "complaint_id", "left_semi") \
+        .select("raw_data", "filename", "extracted_at", "source_relation")
+    state = latest_raw_state_of(rows)
+    t = as_of_literal(run_at)
+    if not store.exists(name):
+        first = scd2_snapshot(None, state, "complaint_id", TRACKED, t).select(*HISTORY_COLUMNS)
+        return SnapshotPlan(None, first, first)
+    history = store.read(name)
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    current = history.where(F.col("valid_to").isNull()).select(
+        F.col("complaint_id").alias("_k"), *[F.col(c).alias(f"_o_{c}") for c in TRACKED],
+        opened_month().alias("_month"))
+    changed = state.join(current, F.col("complaint_id") == F.col("_k"), "left").where(F.col("_k").isNull() | ~same)
+    months = {r[0] for r in changed.where(F.col("_month").isNotNull()).select("_month").distinct().collect()}
+    months.add(dt.datetime.fromisoformat(str(run_at)).strftime("%Y-%m-01"))
+    touched = sorted(months)  # one row per month reaches the driver
+    updated = scd2_snapshot(store.read(name, parts=touched), changed.select("complaint_id", *TRACKED),
+                            "complaint_id", TRACKED, t).select(*HISTORY_COLUMNS)
+    untouched = [m for m in store.partitions(name) if m not in months]
+    return SnapshotPlan(touched, updated, store.read(name, parts=untouched).unionByName(updated))
+
+
+def publish_snapshot(store, plan: SnapshotPlan, name: str = "complaint_history") -> str:
+    return store.publish(name, plan.rewritten, partition_by=opened_month(), replace=plan.touched)
+
+
+def snapshot_into_store(store, raw: DataFrame, run_at: str | dt.datetime, name: str = "complaint_history",
+                        keys: DataFrame | None = None) -> str:
+    """Apply one snapshot run to a stored history (see :func:`plan_snapshot`)."""
+    return publish_snapshot(store, plan_snapshot(store, raw, run_at, name, keys), name)
+
+
 def complaint_history_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the history as one run per load stamp, store it, and return the stored table."""
     from civicpulse.sources.store import TableStore

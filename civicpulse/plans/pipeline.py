@@ -23,7 +23,7 @@ from civicpulse.plans import models as M
 from civicpulse.plans.audits import freshness_report
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
 from civicpulse.plans.facts import checked_publish, plan_merge
-from civicpulse.plans.history import HISTORY_COLUMNS, history_integrity_of, snapshot_run
+from civicpulse.plans.history import history_integrity_of, plan_snapshot, publish_snapshot
 from civicpulse.operators.incremental import newer_than_target
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED
 from civicpulse.sources.store import TableStore
@@ -110,10 +110,9 @@ def nightly_run(spark: SparkSession, raw: DataFrame, boroughs_raw: DataFrame, ty
     _gate("dashboard_daily_summary", Q.run_checks(summary, C.summary_suite()), run)
     _publish(store, "dashboard_daily_summary", summary, DASHBOARD_DAILY_SUMMARY, run)
 
-    previous = store.read("complaint_history") if store.exists("complaint_history") else None
-    history = snapshot_run(previous, raw, as_of).select(*HISTORY_COLUMNS)
-    _gate("complaint_history", history_integrity_of(history), run)
-    store.publish("complaint_history", history)
+    snapshot = plan_snapshot(store, raw, as_of)
+    _gate("complaint_history", history_integrity_of(snapshot.candidate), run)
+    publish_snapshot(store, snapshot)
     run.published.append("complaint_history")
     return run
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from civicpulse.session import new_work_dir
@@ -110,24 +110,29 @@ class TableStore:
         paths = written.new_paths if new_only else [p for _, p in written.parts]
         return self._read_paths(paths, schema)
 
-    def write_version(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None,
+    def write_version(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | Column | None = None,
                       replace: Sequence[str] | None = None) -> Written:
         """Write ``df`` as the next version without publishing it.
 
-        With ``partition_by`` the table is kept per partition value. With
-        ``replace`` (partition values, as text) ``df`` holds only the rows of
-        those partitions and every other partition is carried over unchanged.
+        With ``partition_by`` (a column name or an expression over the rows)
+        the table is kept per partition value. With ``replace`` (partition
+        values, as text) ``df`` holds only the rows of those partitions and
+        every other partition is carried over unchanged.
         """
         version = len(self.versions(name)) + 1
         path = f"{self.root}/{name}/v{version:05d}"
         schema_json = df.schema.json()
-        part_col = partition_by if isinstance(partition_by, str) or partition_by is None else partition_by[0]
+        if isinstance(partition_by, Column):
+            part_col, part_value = str(partition_by), partition_by
+        else:
+            part_col = partition_by if isinstance(partition_by, str) or partition_by is None else partition_by[0]
+            part_value = None if part_col is None else F.col(part_col)
         # Rebalancing lets adaptive execution size the write: small tasks are coalesced (no
         # swarm of tiny files) and a skewed partition is split over several tasks.
         if part_col is None:
             df.hint("rebalance").write.mode("errorifexists").parquet(path)
             return Written(name, version, path, schema_json, None, None, [path])
-        keyed = df.withColumn(PART_DIR, F.col(part_col).cast("string"))
+        keyed = df.withColumn(PART_DIR, part_value.cast("string"))
         keyed.hint("rebalance", PART_DIR).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
         try:
             values = [r[0] for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
@@ -153,7 +158,7 @@ class TableStore:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._cached_log = None
 
-    def publish(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None,
+    def publish(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | Column | None = None,
                 replace: Sequence[str] | None = None) -> str:
         written = self.write_version(name, df, partition_by, replace)
         self.commit(written)

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicpulse.plans import models as M
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
 from civicpulse.plans.facts import checked_publish, fact_as_of_runs, merge_into_fact, replay_deltas
-from civicpulse.plans.history import HISTORY_COLUMNS, history_backfill, raw_state_rows, snapshot_run
+from civicpulse.plans.history import (
+    HISTORY_COLUMNS, history_backfill, opened_month, raw_state_rows, snapshot_into_store,
+)
 from civicpulse.session import new_work_dir
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
 from civicpulse.sources.store import TableStore
@@ -85,17 +87,15 @@ class LoadRefresher:
         summary = M.daily_summary(self.store.read("fct_complaints"), self.store.read("dim_borough"),
                                   self.store.read("dim_complaint_type"), as_of)
         checked_publish(self.store, summary, DASHBOARD_DAILY_SUMMARY)
-        # history: one snapshot run per load; a single new load only re-states the keys it delivered
+        # history: one snapshot run per load; a single new load only re-states the keys it
+        # delivered and rewrites only the months it touches
         if len(stamps) == 1 and self.store.exists("complaint_history"):
-            touched = raw_state_rows(visible.where(F.col("extracted_at") == F.lit(upto))) \
+            delivered = raw_state_rows(visible.where(F.col("extracted_at") == F.lit(upto))) \
                 .select("complaint_id").distinct()
-            keys_rows = raw_state_rows(visible).join(touched, "complaint_id", "left_semi")
-            history = snapshot_run(self.store.read("complaint_history"),
-                                   keys_rows.select("raw_data", "filename", "extracted_at", "source_relation"),
-                                   as_of)
+            snapshot_into_store(self.store, visible, as_of, keys=delivered)
         else:
-            history = history_backfill(visible)
-        self.store.publish("complaint_history", history.select(*HISTORY_COLUMNS))
+            self.store.publish("complaint_history", history_backfill(visible).select(*HISTORY_COLUMNS),
+                               partition_by=opened_month())
 
 
 def refresh_on_arrival(spark: SparkSession, raw_path: str, boroughs: DataFrame, types: DataFrame,

@@ -129,3 +129,24 @@ def test_status_dwell_times(raw):
     # key 1 goes Open -> Closed -> Open; the first Open version lasts one day between runs
     assert rows["Open"].closed_versions >= 1 and rows["Open"].max_hours == 24.0
     assert sum(r.versions for r in rows.values()) == history.history_backfill(raw).count()
+
+
+def test_month_scoped_history_runs_equal_backfill(spark, raw):
+    from civicpulse.sources.store import TableStore
+    # the same deliveries, one load per month, so runs touch different month partitions
+    monthly = {LOADS[0]: "2025-01-01 08:00:00", LOADS[1]: "2025-02-01 08:00:00",
+               LOADS[2]: "2025-03-01 08:00:00", LOADS[3]: "2025-04-01 08:00:00"}
+    stamp = F.col("extracted_at").cast("string")
+    shifted = raw.withColumn("extracted_at", F.coalesce(
+        *[F.when(stamp == k, F.lit(v).cast("timestamp_ntz")) for k, v in monthly.items()]))
+    store = TableStore.for_session(spark, "history-test")
+    for s in sorted(monthly.values()):
+        seen = visible(shifted, s)
+        delivered = history.raw_state_rows(seen.where(F.col("extracted_at") == F.lit(s).cast("timestamp_ntz"))) \
+            .select("complaint_id").distinct()
+        history.snapshot_into_store(store, seen, plus_hour(s), keys=delivered)
+    parts = store._entry("complaint_history").parts
+    # the April run re-delivers an unchanged file: it rewrites no month, every folder is carried over
+    assert len(store.versions("complaint_history")) == 4 and parts
+    assert not [p for p in parts if "/v00004/" in p.path]
+    assert rows_of_spark(store.read("complaint_history")) == rows_of_spark(history.history_backfill(shifted))
