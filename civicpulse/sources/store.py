@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -120,7 +121,8 @@ class TableStore:
         every other partition is carried over unchanged.
         """
         version = len(self.versions(name)) + 1
-        path = f"{self.root}/{name}/v{version:05d}"
+        # a fresh folder per attempt: a write that died half-way is never reused or removed
+        path = f"{self.root}/{name}/v{version:05d}-{uuid.uuid4().hex[:8]}"
         schema_json = df.schema.json()
         if isinstance(partition_by, Column):
             part_col, part_value = str(partition_by), partition_by

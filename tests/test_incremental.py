@@ -148,5 +148,5 @@ def test_month_scoped_history_runs_equal_backfill(spark, raw):
     parts = store._entry("complaint_history").parts
     # the April run re-delivers an unchanged file: it rewrites no month, every folder is carried over
     assert len(store.versions("complaint_history")) == 4 and parts
-    assert not [p for p in parts if "/v00004/" in p.path]
+    assert not [p for p in parts if "/v00004-" in p.path]
     assert rows_of_spark(store.read("complaint_history")) == rows_of_spark(history.history_backfill(shifted))
