@@ -82,3 +82,26 @@ def test_history_matches_load_by_load(spark, sf_dir, stamps):
     got = history.history_backfill(read_raw(spark, sf_dir)) \
         .select("complaint_id", *tracked, "updated_at", "valid_from", "valid_to")
     assert Counter(tuple(norm(x) for x in r) for r in got.collect()) == expected
+
+
+def test_history_reports_match_python(spark, sf_dir):
+    hist = history.history_backfill(read_raw(spark, sf_dir)).cache()
+    per_key: dict[str, list] = {}
+    for r in hist.collect():
+        per_key.setdefault(r.complaint_id, []).append(r)
+    transitions, reopened = Counter(), {}
+    for key, versions in per_key.items():
+        versions.sort(key=lambda v: v.valid_from)
+        for i, v in enumerate(versions):
+            transitions[(versions[i - 1].status if i else None, v.status, i == 0)] += 1
+        for i, v in enumerate(versions):
+            later_open = [w for w in versions[i + 1:] if w.closed_at is None]
+            if v.closed_at is not None and later_open:
+                reopened[key] = (v.closed_at, later_open[0].valid_from, len(versions))
+                break
+    got = Counter({(r.from_status, r.to_status, r.is_first): r.transitions
+                   for r in history.status_transitions_of(hist).collect()})
+    assert got == transitions
+    got_reopened = {r.complaint_id: (r.first_closed_at, r.reopened_at, r.versions)
+                    for r in history.reopened_of(hist).collect()}
+    assert got_reopened == reopened
