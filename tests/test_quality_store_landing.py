@@ -89,3 +89,28 @@ def test_page_profile_counts(spark):
 
 def test_work_dirs_are_fresh(spark):
     assert new_work_dir(spark, "x") != new_work_dir(spark, "x")
+
+
+def test_seed_csv_loads_typed_and_rejects_bad_rows(spark):
+    from civicpulse.sources.seeds import COMPLAINT_TYPE_SEED, read_seed_csv
+    folder = new_work_dir(spark, "seed-csv")
+    good = spark.createDataFrame([("Pothole", "Transportation", "false", "false"),
+                                  ("Heat/Hot Water", "Housing", "true", "true")], "a string, b string, c string, d string")
+    good.toDF("complaint_type", "category", "is_quality_of_life", "is_emergency") \
+        .write.option("header", True).csv(f"{folder}/good")
+    loaded = read_seed_csv(spark, f"{folder}/good", COMPLAINT_TYPE_SEED)
+    assert dict(loaded.dtypes)["is_emergency"] == "boolean" and loaded.count() == 2
+    bad = spark.createDataFrame([("Pothole", None, "maybe", "false")], "a string, b string, c string, d string")
+    bad.toDF("complaint_type", "category", "is_quality_of_life", "is_emergency") \
+        .write.option("header", True).csv(f"{folder}/bad")
+    with pytest.raises(SeedError):
+        read_seed_csv(spark, f"{folder}/bad", COMPLAINT_TYPE_SEED)
+
+
+def test_landing_folder_listing_skips_file_bodies(spark, sf001):
+    written = landing.land_pages_as_files(spark, sf001)
+    root = written.inputFiles()[0].split("/written/")[0].replace("file:", "") + "/pages"
+    listing = landed_files_in(spark, root, with_content=False)
+    assert listing.columns == ["path", "size_bytes", "modified_at"]
+    assert listing.count() == written.count()
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:80]
