@@ -105,3 +105,40 @@ def test_history_reports_match_python(spark, sf_dir):
     got_reopened = {r.complaint_id: (r.first_closed_at, r.reopened_at, r.versions)
                     for r in history.reopened_of(hist).collect()}
     assert got_reopened == reopened
+
+
+def chain_where(condition: str, as_of: dt.datetime) -> str:
+    """The model chain over the raw rows matching ``condition``, as of ``as_of``."""
+    ctes = []
+    for m in MODEL_CHAIN:
+        text = sql_text(m).replace(AS_OF_DATE, f"DATE '{as_of.date()}'").replace(AS_OF_TS, f"TIMESTAMP '{as_of}'")
+        if m == "base_complaints":
+            text = text.replace("FROM complaints_raw)", f"FROM complaints_raw WHERE {condition})")
+        ctes.append(f"{m} AS (\n{text}\n)")
+    return "WITH " + ",\n".join(ctes)
+
+
+def test_incremental_merge_and_schema_evolution_match_duckdb(spark, sf_dir):
+    con = duck(sf_dir)
+    first_as_of, second_as_of = dt.datetime(2025, 5, 1, 6), dt.datetime(2025, 7, 2, 6)
+    run1 = con.sql(chain_where("extracted_at < TIMESTAMP '2025-05-01 00:00:00'", first_as_of)
+                   + "\nSELECT * FROM fact_complaints")
+    cols = run1.columns
+    key, e = cols.index("complaint_id"), cols.index("extracted_at")
+    first = {r[key]: r for r in run1.fetchall()}
+    newest = max(r[e] for r in first.values())
+    second = con.sql(chain_where("TRUE", second_as_of) + "\nSELECT * FROM fact_complaints").fetchall()
+    kept = {r[key]: r for r in second if r[e] is not None and r[e] > newest}
+    merged = {**first, **kept}
+    got = facts.fact_complaints_incremental_merge(spark, sf_dir)
+    assert got.columns == cols
+    assert Counter(tuple(norm(x) for x in r) for r in got.collect()) == \
+        Counter(tuple(norm(x) for x in r) for r in merged.values())
+    channel = cols.index("submission_channel")
+    evolved = {r.complaint_id: tuple(r) for r in facts.fact_schema_evolution(spark, sf_dir).collect()}
+    assert set(evolved) == set(merged)
+    for k, row in merged.items():
+        expected = list(row)
+        if k not in kept:
+            expected[channel] = None  # rows from before the column existed hold NULL
+        assert tuple(norm(x) for x in evolved[k]) == tuple(norm(x) for x in expected)

@@ -118,3 +118,10 @@ def test_volume_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
         F.avg(F.abs(F.col("forecast_complaints") - F.col("complaints"))).alias("model"),
         F.avg(F.abs(F.col("flat") - F.col("complaints"))).alias("flat")).first()
     assert errors.model <= errors.flat * 1.05
+
+
+def test_refresh_stream_equals_daily_replay(spark, sf001):
+    from civicpulse.plans import facts
+    from civicpulse.streaming import refresh
+    assert rows_of_spark(refresh.refresh_on_arrival_stream(spark, sf001)) == \
+        rows_of_spark(facts.fact_complaints_daily_replay(spark, sf001))
