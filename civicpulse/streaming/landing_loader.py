@@ -11,6 +11,7 @@ the load. Rerunning or restarting appends nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,6 +23,8 @@ from civicpulse.sources.tables import LANDED_SCHEMA, read_raw, table_path
 from civicpulse.streaming.ledger import BatchLedger
 from civicpulse.streaming.raw_stream import stream_path
 
+log = logging.getLogger(__name__)
+
 # Load stamp of the scheduled load that follows the last landed day.
 DEFAULT_LOAD_AT = "2025-07-02 05:00:00"
 APPENDED_SCHEMA = "raw_data string, filename string, extracted_at timestamp_ntz, source_relation string"
@@ -85,6 +88,11 @@ def load_report(ledger: BatchLedger) -> DataFrame:
 
 
 def landing_load_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landing table's unloaded pages into the raw table; returns the appended rows."""
     ledger = load_landing(spark, table_path(base_dir, "landed_files"), read_raw(spark, base_dir),
                           new_work_dir(spark, "landing-load"))
+    for row in load_report(ledger).collect():  # one row per load stamp
+        log.info("loaded %s rows from %s files at %s", row.rows_loaded, row.files_loaded, row.extracted_at)
+    for row in quarantined_files(ledger).collect():  # one row per unreadable file
+        log.warning("quarantined %s: %s", row.path, row.reason)
     return appended_rows(ledger)
