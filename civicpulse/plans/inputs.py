@@ -1,13 +1,15 @@
 """Lazily built model chain over one folder of source tables.
 
 A job that needs several models asks one :class:`ComplaintTables` for them,
-so they share one plan: Spark reuses the exchange of the staged
-deduplication wherever two branches of a query read it.
+so every branch is built from the same definitions. Each branch of a query
+(the fact and the two dimensions, say) still scans and deduplicates the raw
+rows itself, because each prunes different columns; jobs that feed many
+branches at scale write the staged rows once instead (see the nightly run).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,10 @@ class ComplaintTables:
     spark: SparkSession
     base_dir: str
     as_of: str = M.DEFAULT_AS_OF
-    raw_filter: object = field(default=None)   # optional Column applied to the raw rows
 
     @cached_property
     def raw(self) -> DataFrame:
-        raw = read_raw(self.spark, self.base_dir)
-        return raw.where(self.raw_filter) if self.raw_filter is not None else raw
+        return read_raw(self.spark, self.base_dir)
 
     @cached_property
     def landed(self) -> DataFrame:

@@ -93,6 +93,6 @@ def landing_load_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
                           new_work_dir(spark, "landing-load"))
     for row in load_report(ledger).collect():  # one row per load stamp
         log.info("loaded %s rows from %s files at %s", row.rows_loaded, row.files_loaded, row.extracted_at)
-    for row in quarantined_files(ledger).collect():  # one row per unreadable file
-        log.warning("quarantined %s: %s", row.path, row.reason)
+    for row in quarantined_files(ledger).groupBy("reason").count().collect():  # one row per reason
+        log.warning("quarantined %s files: %s", row["count"], row.reason)
     return appended_rows(ledger)

@@ -65,5 +65,8 @@ class BatchLedger:
         def run(batch: DataFrame, batch_id: int) -> None:
             if self.done(batch_id):
                 return
-            self.write(batch_id, build(batch, batch_id))
+            try:
+                self.write(batch_id, build(batch, batch_id))
+            finally:
+                batch.unpersist()  # a build may persist the batch it reads several times
         return run
