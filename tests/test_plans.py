@@ -40,3 +40,11 @@ def test_small_dimensions_are_broadcast_at_run_time(spark, sf001):
     t = complaint_tables(spark, sf001)
     plan = executed_plan(analytics.complaints_per_capita_report(t.fact, t.dim_borough))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf001):
+    from civicpulse.plans import audits, landing
+    listing = physical_plan(landing.landed_file_listing(spark, sf001))
+    assert "content" not in listing
+    report = physical_plan(audits.raw_load_report(spark, sf001))
+    assert "raw_data" not in report and "ReadSchema: struct<filename:string,extracted_at:timestamp_ntz>" in report
