@@ -108,3 +108,10 @@ def newest_records(df: DataFrame, order: Sequence[Column], n: int, offset: int =
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(n)
+
+
+def order_report(df: DataFrame, by: str, descending: bool = True, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Sort a (small, aggregated) report by one measure: descending with NULLs first, or ascending
+    with NULLs last; ``tie_break`` columns make the order total."""
+    key = F.col(by).desc_nulls_first() if descending else F.col(by).asc_nulls_last()
+    return df.orderBy(key, *[F.col(c).asc_nulls_last() for c in tie_break])

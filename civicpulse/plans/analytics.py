@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from civicpulse.operators.relational import exact_quantiles, newest_records, percent_rate, rank_with_ties
+from civicpulse.operators.relational import (
+    exact_quantiles, newest_records, order_report, percent_rate, rank_with_ties,
+)
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.plans.models import star
 
@@ -57,9 +59,9 @@ def monthly_resolution_trend_report(summary: DataFrame) -> DataFrame:
         F.sum("total_complaints").cast("bigint").alias("complaints"),
         F.sum("resolved_complaints").alias("_resolved"),
     )
-    return agg.select("month", "complaints",
-                      percent_rate(F.col("_resolved"), F.col("complaints")).alias("pct_resolved")) \
-        .orderBy(F.col("month").asc_nulls_last())
+    report = agg.select("month", "complaints",
+                        percent_rate(F.col("_resolved"), F.col("complaints")).alias("pct_resolved"))
+    return order_report(report, "month", descending=False)
 
 
 def monthly_resolution_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,9 +76,9 @@ def complaints_per_capita_report(fact: DataFrame, dim_borough: DataFrame) -> Dat
     joined = counts.join(members, "borough_sk", "inner")
     per_100k = F.round(F.col("total_complaints").cast("decimal(38,6)") * 100000
                        / F.col("population_2020").cast("decimal(38,6)"), 2).cast("decimal(18,2)")
-    return joined.select("borough_name", F.col("population_2020").cast("bigint").alias("population_2020"),
-                         "total_complaints", per_100k.alias("complaints_per_100k")) \
-        .orderBy(F.col("complaints_per_100k").desc_nulls_first(), "borough_name")
+    report = joined.select("borough_name", F.col("population_2020").cast("bigint").alias("population_2020"),
+                           "total_complaints", per_100k.alias("complaints_per_100k"))
+    return order_report(report, "complaints_per_100k", tie_break=["borough_name"])
 
 
 def complaints_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def median_response_by_category_report(fact: DataFrame, dim_type: DataFrame) ->
         F.count(F.lit(1)).alias("complaints"),
         *exact_quantiles("response_time_hours", [0.5], ["median_hours"]),
     )
-    return agg.orderBy(F.col("median_hours").desc_nulls_first(), "category")
+    return order_report(agg, "median_hours", tie_break=["category"])
 
 
 def median_response_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
