@@ -2,7 +2,8 @@
 
 * full build: every raw row -> staged -> enriched -> fact rows;
 * incremental merge: a later run keeps only rows loaded after the stored
-  fact's newest load stamp and upserts them by ``complaint_id``;
+  fact's newest load stamp and upserts them by ``complaint_id``, rewriting
+  only the creation months it touches (:func:`plan_merge`);
 * daily replay: the result of one incremental run per load stamp, computed in
   one pass (see :func:`replay_deltas`) and stored as one partition per run;
 * schema evolution: a merge into a table that lacks a newer column;

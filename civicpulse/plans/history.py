@@ -1,9 +1,12 @@
 """Complaint history (SCD Type 2) from the raw table, and reports over it.
 
 The history tracks the raw, uncleaned status, closure, resolution and agency of
-each complaint key as it stood after each load. Two ways to build it:
+each complaint key as it stood after each load. Ways to build it:
 
-* :func:`snapshot_run` applies one run to a stored history (the nightly step);
+* :func:`snapshot_run` applies one run to a history DataFrame;
+* :func:`plan_snapshot` / :func:`snapshot_into_store` apply one run to a
+  stored history partitioned by the month versions open in, rewriting only
+  the run's month and the months of the versions it closes (the nightly step);
 * :func:`history_backfill` computes the result of one run per load stamp in a
   single pass: the state a run sees is the running maximum of the delivery
   order per key, so versions open exactly where that maximum changes its
