@@ -102,32 +102,39 @@ def _write_files(root: str):
     """A ``mapInPandas`` function writing records sorted by ``path`` as one JSON array file per path.
 
     Each file is streamed out record by record as its rows arrive, so a task
-    never holds a whole page in memory, however large a page is.
+    never holds a whole page in memory, however large a page is. A file is
+    written under a unique temporary name and moved into place when complete,
+    so a retried or speculative task attempt never leaves a torn file.
     """
     def write(batches):
+        import uuid
+
         import pandas as pd
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
-        current, out, count = None, None, 0
+        state = {"path": None, "out": None, "tmp": None, "target": None, "count": 0}
         done_paths, done_counts = [], []
 
         def close():
-            if out is not None:
-                out.write(b"\n]")
-                out.close()
-                done_paths.append(current)
-                done_counts.append(count)
+            if state["out"] is not None:
+                state["out"].write(b"\n]")
+                state["out"].close()
+                filesystem.move(state["tmp"], state["target"])
+                done_paths.append(state["path"])
+                done_counts.append(state["count"])
+                state["out"] = None
 
         for pdf in batches:
             for path, record in zip(pdf["path"], pdf["record"]):
-                if path != current:
+                if path != state["path"]:
                     close()
                     target = f"{base.rstrip('/')}/{path}"
                     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    current, out, count = path, filesystem.open_output_stream(target), 0
-                    out.write(b"[\n")
-                out.write((",\n" if count else "").encode("utf-8") + record.encode("utf-8"))
-                count += 1
+                    tmp = f"{target}.{uuid.uuid4().hex}.inprogress"
+                    state.update(path=path, out=filesystem.open_output_stream(tmp), tmp=tmp, target=target, count=0)
+                    state["out"].write(b"[\n")
+                state["out"].write((",\n" if state["count"] else "").encode("utf-8") + record.encode("utf-8"))
+                state["count"] += 1
             if done_paths:
                 yield pd.DataFrame({"path": done_paths, "records": done_counts})
                 done_paths, done_counts = [], []
