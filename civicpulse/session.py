@@ -29,6 +29,22 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, raw tables of many terabytes), passed as
+# ``build_session(conf=CLUSTER_CONF)`` together with the cluster's own resources:
+# input splits and shuffle partitions sized for ~256 MB each, with adaptive execution
+# coalescing small ones and splitting skewed ones; exact streaming state in RocksDB.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # object storage needs no local-file override
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "civicpulse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults plus ``conf``."""
