@@ -29,7 +29,8 @@ from pyspark.sql.types import StructType
 from civicpulse.session import new_work_dir
 
 LOG_SCHEMA = ("table_name string, version int, path string, published_at timestamp_ntz, row_count bigint, "
-              "schema_json string, part_col string, parts array<struct<value: string, path: string>>")
+              "schema_json string, part_col string, "
+              "parts array<struct<value: string, path: string, rows: bigint>>")
 PART_DIR = "store_part"  # folder-level copy of the partition column; the data files keep the column itself
 
 
@@ -41,7 +42,7 @@ class Written:
     path: str
     schema_json: str
     part_col: str | None
-    parts: list[tuple[str, str]] | None   # (partition value, folder) of the whole table
+    parts: list[tuple[str, str, int]] | None   # (partition value, folder, rows) of the whole table
     new_paths: list[str]                  # folders written by this version
 
 
@@ -108,7 +109,7 @@ class TableStore:
         schema = StructType.fromJson(json.loads(written.schema_json))
         if written.part_col is None:
             return self.spark.read.schema(schema).parquet(written.path).select(*schema.fieldNames())
-        paths = written.new_paths if new_only else [p for _, p in written.parts]
+        paths = written.new_paths if new_only else [p for _, p, _ in written.parts]
         return self._read_paths(paths, schema)
 
     def write_version(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | Column | None = None,
@@ -137,23 +138,28 @@ class TableStore:
         keyed = df.withColumn(PART_DIR, part_value.cast("string"))
         keyed.hint("rebalance", PART_DIR).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
         try:
-            values = [r[0] for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
-                      .select(PART_DIR).distinct().collect()]  # one row per partition written
+            # one row per partition written, with its row count (answered from Parquet footers)
+            counts = [(r[0], r[1]) for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
+                      .groupBy(PART_DIR).count().collect()]
         except AnalysisException:
-            values = []  # nothing was written
-        fresh = [(v, f"{path}/{PART_DIR}={v if v is not None else '__HIVE_DEFAULT_PARTITION__'}")
-                 for v in values]
+            counts = []  # nothing was written
+        fresh = [(v, f"{path}/{PART_DIR}={v if v is not None else '__HIVE_DEFAULT_PARTITION__'}", n)
+                 for v, n in counts]
         kept = []
         if replace is not None and self.exists(name):
-            dropped = set(replace) | {v for v, _ in fresh}
-            kept = [(p.value, p.path) for p in self._entry(name).parts or [] if p.value not in dropped]
+            dropped = set(replace) | {v for v, _, _ in fresh}
+            kept = [(p.value, p.path, p.rows) for p in self._entry(name).parts or [] if p.value not in dropped]
         parts = sorted(kept + fresh, key=lambda p: (p[0] is None, p[0] or ""))
-        return Written(name, version, path, schema_json, part_col, parts, [p for _, p in fresh])
+        return Written(name, version, path, schema_json, part_col, parts, [p for _, p, _ in fresh])
 
     def commit(self, written: Written) -> None:
         """Make a written version the current one by appending it to the version log."""
-        rows = self.read_written(written).count()  # answered from Parquet footers
-        parts = None if written.parts is None else [{"value": v, "path": p} for v, p in written.parts]
+        if written.parts is None:
+            rows = self.read_written(written).count()  # answered from Parquet footers
+            parts = None
+        else:  # partition counts are known from the write; carried-over ones from the manifest
+            rows = sum(n for _, _, n in written.parts)
+            parts = [{"value": v, "path": p, "rows": n} for v, p, n in written.parts]
         entry = self.spark.createDataFrame(
             [(written.name, written.version, written.path, dt.datetime.now().replace(microsecond=0), rows,
               written.schema_json, written.part_col, parts)], LOG_SCHEMA)

@@ -122,6 +122,8 @@ def test_month_scoped_merge_equals_full_merge_and_keeps_untouched_folders(spark,
     assert after["2024-12-01"] == before["2024-12-01"]
     full = merge_upsert(first, incoming, ["complaint_id"])
     assert rows_of_spark(store.read("fct_complaints")) == rows_of_spark(full.select(*M.FACT_COLUMNS))
+    # the logged row count is kept from per-partition counts, without recounting carried folders
+    assert store._entry("fct_complaints").row_count == full.count()
 
 
 def test_status_dwell_times(raw):
