@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 BLOCK, PACKED = "_block", "_packed_text"
 QUESTIONS = "block int, bucket int, body binary"
 
@@ -45,7 +45,7 @@ def pack_text(text: bytes | None, packer: zstandard.ZstdCompressor) -> bytes | N
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, keep: list[str] | None = None) -> Blocks:
-    """Deal documents into blocks of about 12 MB of text by a hash of id and text.
+    """Deal documents into blocks of about 8 MB of text by a hash of id and text.
 
     ``keep`` names further columns to carry. Null texts stay null.
     """

@@ -34,9 +34,9 @@ RESULT = (("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.
 
 
 def anchors(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all windows of ``size`` bytes: fingerprints, places, and for each window its anchor's number."""
+    """The anchors of all windows of ``size`` bytes: fingerprints, places, and the first window of each (then the end)."""
     if len(text) < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64)
     prints = Stretches(text).windows(ANCHOR_BYTES)
     # The leftmost smallest wins: the low bits hold the place, beyond 16 MB relative to its stretch of text.
     place_bits = np.uint64(24)
@@ -48,21 +48,17 @@ def anchors(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         reach *= 2
     if reach < span:
         least = np.minimum(least[:len(least) - (span - reach)], least[span - reach:])
-    new = np.concatenate(([True], least[1:] != least[:-1]))
-    number = np.cumsum(new) - 1
-    starts = np.flatnonzero(new)
+    starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     low = (least[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
     places = starts + ((low - starts) & ((1 << 24) - 1))
-    return prints[places], places, number
+    return prints[places], places, np.append(starts, len(least))
 
 
-def _contexts(text: np.ndarray, places: np.ndarray, number: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
+def _contexts(text: np.ndarray, places: np.ndarray, firsts: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
     """For each chosen anchor the text of its own windows, a row of bytes around the anchor, blank elsewhere."""
     before = size - ANCHOR_BYTES
-    first = np.searchsorted(number, chosen, side="left")
-    last = np.searchsorted(number, chosen, side="right") - 1
     at = (places[chosen] - before)[:, None] + np.arange(size + before)
-    inside = (at >= first[:, None]) & (at < (last + size)[:, None])
+    inside = (at >= firsts[chosen][:, None]) & (at < (firsts[chosen + 1] - 1 + size)[:, None])
     return np.where(inside, text[np.where(inside, at, 0)], np.uint8(NO_TEXT))
 
 
@@ -102,12 +98,15 @@ def previous_factors(contexts: np.ndarray, ids: np.ndarray, size: int) -> np.nda
     by_id = np.argsort(ids, kind="stable")
     rank = np.empty(len(ids), np.int64)
     rank[by_id] = np.arange(len(ids))
-    order = np.lexsort((rank[owner], name))
-    head = np.concatenate(([True], name[order][1:] != name[order][:-1]))
-    first = ids[owner[order[np.flatnonzero(head)]]][np.cumsum(head) - 1]
-    copy = order[first < ids[owner[order]]]
     masks = np.zeros(len(contexts), np.uint32)
-    np.bitwise_or.at(masks, owner[copy], np.uint32(1) << offset[copy].astype(np.uint32))
+    for part in range(8):  # equal names fall into the same part, which keeps the sort small
+        some = np.flatnonzero(name >> np.uint64(61) == part)
+        order = some[np.lexsort((rank[owner[some]], name[some]))]
+        if len(order):
+            head = np.concatenate(([True], name[order[1:]] != name[order[:-1]]))
+            first = ids[owner[order[head]]][np.cumsum(head) - 1]
+            copy = order[first < ids[owner[order]]]
+            np.bitwise_or.at(masks, owner[copy], np.uint32(1) << offset[copy].astype(np.uint32))
     return masks
 
 
@@ -142,11 +141,11 @@ def remove_earlier_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
         found = [anchors(t or b"", size) for t in texts]
         again = np.split(aligned(np.concatenate([f[0] for f in found]), anchor_buckets, answers), np.cumsum([len(f[0]) for f in found])[:-1])
         prints, rows, places, owners, offset = [], [], [], [], 0
-        for doc_id, text, (mark, place, number), repeated in zip(ids, texts, found, again, strict=True):
+        for doc_id, text, (mark, place, firsts), repeated in zip(ids, texts, found, again, strict=True):
             if repeated.any():
                 chosen = np.flatnonzero(repeated)
                 prints.append(mark[chosen])
-                rows.append(_contexts(np.frombuffer(text, np.uint8), place, number, chosen, size))
+                rows.append(_contexts(np.frombuffer(text, np.uint8), place, firsts, chosen, size))
                 places.append(place[chosen] + offset)
                 owners.append(np.full(len(chosen), NO_ID if doc_id is None else doc_id, np.int64))
             offset += len(text or b"")
