@@ -121,5 +121,21 @@ def answered(asked: DataFrame, answer=found_twice) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, QUESTIONS)
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value, read by ``unpack_arrays`` with their types."""
+    packer = zstandard.ZstdCompressor(level=3)
+    parts = [packer.compress(np.ascontiguousarray(a).tobytes()) for a in arrays]
+    return b"".join(len(p).to_bytes(4, "little") + p for p in parts)
+
+
+def unpack_arrays(body: bytes, *kinds: type) -> list[np.ndarray]:
+    unpacker, at, out = zstandard.ZstdDecompressor(), 0, []
+    for kind in kinds:
+        n = int.from_bytes(body[at:at + 4], "little")
+        out.append(np.frombuffer(unpacker.decompress(body[at + 4:at + 4 + n]), kind))
+        at += 4 + n
+    return out
+
+
 def without(schema: T.StructType, *names: str) -> list[T.StructField]:
     return [f for f in schema.fields if f.name.lower() not in {n.lower() for n in names}]

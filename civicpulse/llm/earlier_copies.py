@@ -17,10 +17,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from civicpulse.llm.blocks import QUESTIONS, aligned, answered, by_bucket, in_blocks, opened, questions, without
+from civicpulse.llm.blocks import QUESTIONS, aligned, answered, by_bucket, in_blocks, opened, pack_arrays, questions, unpack_arrays
 from civicpulse.llm.fingerprints import Stretches, covered
 from civicpulse.sources.tables import scan_table
 
@@ -62,21 +61,6 @@ def _contexts(text: np.ndarray, places: np.ndarray, firsts: np.ndarray, chosen:
     return np.where(inside, text[np.where(inside, at, 0)], np.uint8(NO_TEXT))
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    packer = zstandard.ZstdCompressor(level=3)
-    parts = [packer.compress(np.ascontiguousarray(a).tobytes()) for a in arrays]
-    return b"".join(len(p).to_bytes(4, "little") + p for p in parts)
-
-
-def _unpacked(body: bytes, *kinds: type) -> list[np.ndarray]:
-    unpacker, at, out = zstandard.ZstdDecompressor(), 0, []
-    for kind in kinds:
-        n = int.from_bytes(body[at:at + 4], "little")
-        out.append(np.frombuffer(unpacker.decompress(body[at + 4:at + 4 + n]), kind))
-        at += 4 + n
-    return out
-
-
 def previous_factors(contexts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
     """For each context a bit mask of its windows that also start in a document with a smaller id.
 
@@ -155,19 +139,19 @@ def remove_earlier_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
         order, first = by_bucket(prints, suffix_buckets)
         cuts = [(b, order[first[b]:first[b + 1]]) for b in range(suffix_buckets) if first[b] < first[b + 1]]
         return pa.table({"block": pa.array([key[0].as_py()] * len(cuts), pa.int32()), "bucket": pa.array([b for b, _ in cuts], pa.int32()),
-                         "body": pa.array([_packed(places[c], owners[c], rows[c]) for _, c in cuts], pa.binary())})
+                         "body": pa.array([pack_arrays(places[c], owners[c], rows[c]) for _, c in cuts], pa.binary())})
 
     def factors(bucket):
-        sent = [_unpacked(x, np.int64, np.int64, np.uint8) for x in bucket.column("body").to_pylist()]
+        sent = [unpack_arrays(x, np.int64, np.int64, np.uint8) for x in bucket.column("body").to_pylist()]
         masks = previous_factors(np.concatenate([s[2] for s in sent]).reshape(-1, size + before), np.concatenate([s[1] for s in sent]), size)
         parts = np.split(masks, np.cumsum([len(s[0]) for s in sent])[:-1])
         return pa.table({"block": bucket.column("block"), "bucket": bucket.column("bucket"),
-                         "body": pa.array([_packed(s[0][m > 0], m[m > 0]) for s, m in zip(sent, parts, strict=True)], pa.binary())})
+                         "body": pa.array([pack_arrays(s[0][m > 0], m[m > 0]) for s, m in zip(sent, parts, strict=True)], pa.binary())})
 
     def keep(key, block, answers):
         _, ids, texts = opened(block) if block.num_rows else (None, [], [])
         lengths = [len(t or b"") for t in texts]
-        sent = [_unpacked(x, np.int64, np.uint32) for x in answers.column("body").to_pylist()]
+        sent = [unpack_arrays(x, np.int64, np.uint32) for x in answers.column("body").to_pylist()]
         places, masks = (np.concatenate([np.zeros(0, np.int64), *(s[i] for s in sent)]).astype(np.int64) for i in (0, 1))
         row, bit = np.nonzero((masks[:, None] >> np.arange(before + 1)) & 1)
         starts = np.sort(places[row] - before + bit)
