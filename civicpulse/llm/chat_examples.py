@@ -33,11 +33,11 @@ def format_examples(turns: DataFrame) -> DataFrame:
 
     Turns are put in order by turn, then role and text. Null texts and roles are
     empty; a line break in a role becomes a space. Repeated rows are repeated
-    turns. Further columns are ignored; an empty table gives no examples.
+    turns. Rows without a conv_id and further columns are ignored; an empty table gives no examples.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ")
     text = F.coalesce("text", F.lit(""))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), escaped(text).alias("safe"))
+    rows = turns.where("conv_id is not null").select("conv_id", "turn", role.alias("role"), text.alias("text"), escaped(text).alias("safe"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"), "safe", F.lit(END))
@@ -53,12 +53,15 @@ def format_examples(turns: DataFrame) -> DataFrame:
 
 def read_examples(examples: DataFrame) -> DataFrame:
     """Each example with its ``turns`` (role and text) and its trainable ``reply``, without marks and escapes."""
-    parts = F.slice(F.split("text", r"<\|im_start\|>", -1), 2, F.size(F.split("text", r"<\|im_start\|>", -1)))
-    head = lambda part: F.instr(part, "\n") if isinstance(part, str) else F.locate("\n", part)
-    turns = F.transform(parts, lambda part: F.struct(
-        unescaped(F.substring_index(part, "\n", 1)).alias("role"),
-        unescaped(F.substring(part, F.length(F.substring_index(part, "\n", 1)) + 2,
-                              F.length(part) - F.length(F.substring_index(part, "\n", 1)) - 1 - len(END))).alias("text")))
+    pieces = F.split("text", r"<\|im_start\|>")
+    parts = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+    def turn(part: Column) -> Column:
+        role = F.substring_index(part, "\n", 1)
+        text = F.substring(part, F.length(role) + 2, F.length(part) - F.length(role) - 1 - len(END))
+        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+
+    turns = F.transform(parts, turn)
     return examples.select("*", turns.alias("turns"), unescaped(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_chars"))).alias("reply"))
 
 
