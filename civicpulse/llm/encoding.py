@@ -12,7 +12,10 @@ from functools import cache
 
 import numpy as np
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+#: Byte-level vocabularies write bytes as characters: printable ones as themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -37,8 +40,8 @@ class WordEncoder:
         self.library.no_padding()
         probe = ["The", "cat's", "n0.7,", "Été", "<|x|>"]
         self.by_word = self._library_ids([" ".join(probe)]) == [sum(self._library_ids(probe), [])] and self._library_ids([" \n"]) == [[]]
-        # Lower-case ASCII words can skip normalising and splitting if that changes nothing.
-        self.plain = self.by_word and all(self._model_ids(w) == self._library_ids([w])[0] for w in ("the", "Word", "qzxv", "abcdefghij"))
+        # Words of Latin letters only can skip the general normalising and splitting if the result is the same.
+        self.plain = self.by_word and all(self._model_ids(w) == self._library_ids([w])[0] for w in ("the", "Word", "qzxv", "abcdefghij", "Été", "ñandú"))
         self.words: dict[str, bytes] = {"": b""}
         self.words |= {mark: self._bytes(self._library_ids([mark])[0]) for mark in (".", ",")}
         pieces = [self.library.decode([i], skip_special_tokens=False) for i in range(self.library.get_vocab_size())]
@@ -50,7 +53,10 @@ class WordEncoder:
         return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _model_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.library.model.tokenize(word.lower())]
+        word = word.lower()
+        if not word.isascii():
+            word = "".join(map(BYTE_CHARACTERS.__getitem__, word.encode()))
+        return [t.id for t in self.library.model.tokenize(word)]
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
@@ -76,7 +82,7 @@ class WordEncoder:
         rest = []
         for word in words:
             core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if self.plain and core.isascii() and core.isalpha() and len(core) < 100:
+            if self.plain and core.isalpha() and (core.isascii() or max(core) < "\u0100") and len(core) < 100:
                 self.words[word] = self._bytes(self._model_ids(core)) + self.words[mark]
             else:
                 rest.append(word)

@@ -9,6 +9,7 @@ orders and uses up the prefix; most documents end there and never become candida
 Equal sets count once. Large groups of near copies are not compared pair by
 pair: each set is first compared with the most central set that it shares a
 prefix shingle with, and afterwards only pairs between different groups are left.
+Of these, a sketch of each set drops nearly all that are not similar before they are stored.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ SHINGLE_WORDS = 5
 SET_BUCKET_BYTES, SHINGLE_BUCKET_BYTES = 256 << 20, 16 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 PROFILE = ("doc_id long, n_shingles long, set_id long, n_shared int, centrality double, "
-           "rarest array<bigint>, lowest array<bigint>, shared binary")
+           "rarest array<bigint>, lowest array<bigint>, shared binary, sketch array<bigint>")
+SKETCH_LONGS = 16
 #: Two sets of a and b shingles are similar if 7 * common >= 3 * (a + b), which is common / union >= 3 / 4.
 SIMILAR = "7 * {common} >= 3 * ({a} + {b})"
 
@@ -46,6 +48,15 @@ def set_print(shingles: np.ndarray) -> np.ndarray:
     return Stretches(shingles.tobytes()).between(np.array([0]), np.array([shingles.nbytes])) if len(shingles) else np.zeros(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits, each flipped once for every shingle that falls on it.
+
+    The sketches of two sets differ in at most as many bits as the sets differ in shingles.
+    """
+    places = (shingles & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _first_mentions(bucket: pa.Table) -> pa.Table:
     """For each fingerprint sent: whether no earlier block and no earlier place in its block has it."""
     bucket = bucket.take(pa.array(np.argsort(bucket.column("block").to_numpy(), kind="stable")))
@@ -103,7 +114,7 @@ def profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         for bucket, body in zip(kinds, answers.column("body"), strict=True):
             if bucket < 0:
                 holders[order[first[-1 - bucket]:first[-bucket]]] = unpack_arrays(body.as_py(), np.uint16)[0]
-        rows = [[i, len(s), int(p.view(np.int64)[0]) if len(p) else None, None, None, None, None, None] for i, s, p in zip(ids, sets, prints, strict=True)]
+        rows = [[i, len(s), int(p.view(np.int64)[0]) if len(p) else None, None, None, None, None, None, None] for i, s, p in zip(ids, sets, prints, strict=True)]
         for i, held in zip(mine, np.split(holders, np.cumsum([len(sets[i]) for i in mine])[:-1]), strict=False):
             n, shared = len(sets[i]), held > 1
             common = sets[i][shared]
@@ -111,8 +122,8 @@ def profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             if 4 * len(common) >= 3 * n and prefix > 0:
                 by_rarity = common[np.lexsort((common, held[shared]))]
                 rows[i][3:] = [len(common), len(common) / n + float(np.log1p(held[shared]).mean()) / 1000, by_rarity[:prefix].view(np.int64).tolist(),
-                               common[:prefix].view(np.int64).tolist(), common.tobytes()]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+                               common[:prefix].view(np.int64).tolist(), common.tobytes(), parity_sketch(sets[i]).tolist()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
         names = [c.split()[0] for c in PROFILE.split(", ")]
         return pa.table({n: pa.array([r[k] for r in rows], t) for k, (n, t) in enumerate(zip(names, types, strict=True))})
 
@@ -149,10 +160,12 @@ def _central_pairs(sets: DataFrame) -> DataFrame:
 def _pairs_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that share a prefix shingle under both orders and may be similar by size."""
     placed = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("set_id", "n_shingles", "n_shared", "centrality", "rarest", "lowest", F.coalesce("component", "set_id").alias("group")))
+              .select("set_id", "n_shingles", "n_shared", "centrality", "rarest", "lowest", "sketch", F.coalesce("component", "set_id").alias("group")))
+
+    differing = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_LONGS))
 
     def under(order: str) -> DataFrame:
-        tokens = placed.select("set_id", "n_shingles", "n_shared", "centrality", "group", F.explode(order).alias("shingle"))
+        tokens = placed.select("set_id", "n_shingles", "n_shared", "centrality", "sketch", "group", F.explode(order).alias("shingle"))
         # Of two groups, one is not the group of the shingle's most central set: it's enough to start from those.
         main = (tokens.groupBy("shingle").agg(F.max(F.struct("centrality", "set_id", "group")).alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
                 .where("low != high").select("shingle", F.col("top.group").alias("main")))
@@ -160,7 +173,8 @@ def _pairs_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
         a, b = mixed.where("group != main").alias("a"), mixed.alias("b")
         return a.join(b, F.expr(
             "a.shingle = b.shingle and a.group != b.group and 4 * least(a.n_shingles, b.n_shingles) >= 3 * greatest(a.n_shingles, b.n_shingles) and "
-            + SIMILAR.format(common="least(a.n_shared, b.n_shared)", a="a.n_shingles", b="b.n_shingles"))).select(
+            + SIMILAR.format(common="least(a.n_shared, b.n_shared)", a="a.n_shingles", b="b.n_shingles")
+            + f" and 7 * ({differing}) <= a.n_shingles + b.n_shingles")).select(
             F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
     return under("rarest").join(under("lowest"), ["a", "b"])
