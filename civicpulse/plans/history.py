@@ -213,8 +213,10 @@ def history_integrity_of(history: DataFrame) -> DataFrame:
     # Overlapping pairs by a sweep over start and end events per key: each start meets as
     # many overlapping partners as intervals are active just before it (ends sort before
     # starts at the same instant, as intervals are half-open). No pairs are materialised.
-    starts = history.select("complaint_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_d"))
-    ends = history.where(F.col("valid_to").isNotNull()) \
+    # Empty and reversed intervals overlap nothing; valid_to_after_from reports them.
+    spans = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    starts = spans.select("complaint_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_d"))
+    ends = spans.where(F.col("valid_to").isNotNull()) \
         .select("complaint_id", F.col("valid_to").alias("_t"), F.lit(-1).alias("_d"))
     w = Window.partitionBy("complaint_id").orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, -1)
     events = starts.unionByName(ends).withColumn("_active", F.coalesce(F.sum("_d").over(w), F.lit(0)))

@@ -19,6 +19,7 @@ override :meth:`ComplaintFeedSource.transport`.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import socket
@@ -107,17 +108,34 @@ def plan_pages(max_records: int, page_size: int) -> list[PagePlan]:
     return [PagePlan(i * page_size, min(page_size, max_records - i * page_size)) for i in range(pages)]
 
 
+@dataclass(frozen=True)
+class PagesUntilEmpty:
+    """Every ``step``-th page from ``first`` on; the reader stops at the first empty one."""
+
+    first: int
+    step: int
+    page_size: int
+
+    def __iter__(self) -> Iterator[PagePlan]:
+        return (PagePlan(i * self.page_size, self.page_size) for i in itertools.count(self.first, self.step))
+
+
 class FeedPartition(InputPartition):
-    def __init__(self, pages: list[PagePlan]):
+    def __init__(self, pages: list[PagePlan] | PagesUntilEmpty):
         super().__init__(pages)
         self.pages = pages
 
 
+# With on_error="skip", a feed that is down would otherwise be asked for ever more pages.
+MOST_LOST_IN_A_ROW = 20
+
+
 class ComplaintFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str], transport):
         self.transport = transport
         self.page_size = int(options.get("page_size", 1000))
-        self.max_records = int(options.get("max_records", 10000))
+        limit = options.get("max_records")  # without one, the whole feed is read
+        self.max_records = None if limit is None else int(limit)
         self.order = options.get("order", DEFAULT_ORDER)
         self.attempts = int(options.get("attempts", 3))
         self.delay = float(options.get("delay", 5))
@@ -126,21 +144,26 @@ class ComplaintFeedReader(DataSourceReader):
         self.on_error = options.get("on_error", "fail")
 
     def partitions(self) -> list[FeedPartition]:
+        if self.max_records is None:
+            return [FeedPartition(PagesUntilEmpty(i, self.concurrency, self.page_size)) for i in range(self.concurrency)]
         pages = plan_pages(self.max_records, self.page_size)
         groups = [pages[i::self.concurrency] for i in range(self.concurrency)]
         return [FeedPartition(g) for g in groups if g]
 
     def read(self, partition: FeedPartition) -> Iterator[tuple]:
+        lost = 0
         for i, page in enumerate(partition.pages):
             if i:
                 time.sleep(self.pause)
             try:
                 records = fetch_page(self.transport, page.offset, page.limit, self.order, self.attempts, self.delay)
             except (FeedTimeout, FeedConnectionError, FeedHTTPError, FeedJSONError):
-                if self.on_error != "skip":
+                lost += 1
+                if self.on_error != "skip" or lost > MOST_LOST_IN_A_ROW:
                     raise
                 yield (page.offset, -1, None)
                 continue
+            lost = 0
             if not records:
                 return  # the feed is exhausted; later pages of this partition are empty too
             for position, record in enumerate(records):

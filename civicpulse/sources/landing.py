@@ -28,14 +28,26 @@ def landed_files_in(spark: SparkSession, folder: str, with_content: bool = True)
     return files.select(*cols)
 
 
+def is_one_json_value(content: Column) -> Column:
+    """Whether a text is one JSON value and nothing after it.
+
+    The parser stops at the end of the first value. Inside a list and inside an
+    object, whatever follows would be a second element or an error.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), content, F.lit("}")))
+    return F.coalesce((F.size(listed) == 1) & named.isNotNull(), F.lit(False))
+
+
 def parse_page(content: Column) -> Column:
     """The page as ``array<variant>``, or NULL when the text is not a readable page.
 
-    Empty text counts as an empty page. Invalid or truncated JSON, a top-level
+    Empty text counts as an empty page. Invalid or truncated JSON, text after the array, a top-level
     value other than an array, a non-object element and a key repeated inside
     any object all make the page unreadable.
     """
-    v = F.when(F.trim(content) == "", F.parse_json(F.lit("[]"))).otherwise(F.try_parse_json(content))
+    v = F.when(F.trim(content) == "", F.parse_json(F.lit("[]"))) \
+        .when(is_one_json_value(content), F.try_parse_json(content))
     is_array = F.schema_of_variant(v).startswith("ARRAY")
     elements = F.try_variant_get(v, "$", "array<variant>")
     all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicpulse.operators.columns import as_of_literal
 from civicpulse.plans.audits import raw_load_report_of
 from civicpulse.session import new_work_dir
-from civicpulse.sources.landing import parse_page
+from civicpulse.sources.landing import is_one_json_value, parse_page
 from civicpulse.sources.tables import LANDED_SCHEMA, read_raw, table_path
 from civicpulse.streaming.ledger import BatchLedger
 from civicpulse.streaming.raw_stream import stream_path
@@ -39,6 +39,7 @@ def unreadable_reason(content) -> F.Column:
             .when(parsed.isNull() & F.get_json_object(content, "$").isNotNull(), "repeated_key")
             .when(parsed.isNull(), "invalid_json")
             .when(~kind.startswith("ARRAY"), "not_an_array")
+            .when(~is_one_json_value(content), "invalid_json")
             .when(parse_page(content).isNull(), "non_object_element"))
 
 
