@@ -158,8 +158,15 @@ def payload_key_inventory_report(raw: DataFrame) -> DataFrame:
     """Per top-level payload key: rows carrying it, JSON nulls, empty strings, non-string values,
     and the first and last load stamps that carried it."""
     v = F.try_parse_json("raw_data")
-    objects = raw.select(v.alias("_v"), "extracted_at").where(F.schema_of_variant("_v").startswith("OBJECT"))
-    kv = objects.select(F.explode(F.col("_v").cast("map<string,variant>")), "extracted_at")
+    parsed = raw.select(v.alias("_v"), "raw_data", "extracted_at")
+    # A variant can't hold an object that repeats a key; the map keeps each value, and the first one counts.
+    repeated = F.when(F.col("_v").isNull() & F.col("raw_data").rlike(r"^\s*\{"),
+                      F.from_json("raw_data", "map<string,variant>"))
+    fields = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.col("_v").cast("map<string,variant>")) \
+        .otherwise(repeated)
+    keyed = parsed.select(fields.alias("_f"), "extracted_at") \
+        .select("_f", F.explode(F.array_distinct(F.map_keys("_f"))).alias("key"), "extracted_at")
+    kv = keyed.select("key", F.col("_f")[F.col("key")].alias("value"), "extracted_at")
     kind = F.schema_of_variant("value")
     return kv.groupBy(F.col("key").alias("json_key")).agg(
         F.count(F.lit(1)).alias("rows_with_key"),

@@ -7,10 +7,11 @@
 * daily replay: the result of one incremental run per load stamp, computed in
   one pass (see :func:`replay_deltas`) and stored as one partition per run;
 * schema evolution: a merge into a table that lacks a newer column;
-* full refresh: replace the stored fact, dimensions and summary.
+* full refresh: replace the stored fact, dimensions and summary together.
 
-Every stored version is checked against the fact's declared schema before it
-is published.
+Every stored version is checked against its declared schema before it is
+published. One breach is reported without blocking: a fact row without a load
+stamp, which only rows added to the raw table by hand can cause.
 """
 
 from __future__ import annotations
@@ -34,12 +35,29 @@ FIRST_RUN_CUTOFF = "2025-05-01 00:00:00"
 FIRST_RUN_AS_OF = "2025-05-01 06:00:00"
 
 
+REPORTED_ONLY = {("fct_complaints", "extracted_at", "null")}   # (table, column, problem)
+
+
+class PublishBlocked(RuntimeError):
+    """A table broke its declared schema and did not replace the stored version."""
+
+
 @dataclass
 class PublishResult:
     """Where a checked table was written, what it broke, and whether it became current."""
     written: Written
     violations: list
-    published: bool
+    published: bool = False
+
+    @property
+    def blocking(self) -> list:
+        return [v for v in self.violations if v[:3] not in REPORTED_ONLY]
+
+    def require(self) -> "PublishResult":
+        """This result, or an error when a breach blocks the table."""
+        if self.blocking:
+            raise PublishBlocked(f"{self.written.name}: {self.blocking}")
+        return self
 
     @property
     def path(self) -> str:
@@ -49,14 +67,10 @@ class PublishResult:
         return store.read_written(self.written)
 
 
-def checked_publish(store: TableStore, df: DataFrame, contract: Q.TableContract, name: str | None = None,
-                    partition_by: str | list[str] | None = None, replace: list[str] | None = None,
-                    block: set[str] = frozenset({"missing", "extra", "type", "null"})) -> PublishResult:
-    """Cast to ``contract``, write a new version and publish it only when it has no blocking violation.
+def checked_write(store: TableStore, df: DataFrame, contract: Q.TableContract, name: str | None = None,
+                  partition_by: str | list[str] | None = None, replace: list[str] | None = None) -> PublishResult:
+    """Cast to ``contract`` and write a new version, not yet published, with what it breaks.
 
-    A version with violations (missing, extra or mistyped columns, NULLs in
-    NOT NULL columns) stays written but unpublished, so readers keep the
-    previous version; the caller gets the violations and can still read it.
     Only the folders this version wrote are checked: carried-over partitions
     were checked when they were published.
     """
@@ -69,10 +83,22 @@ def checked_publish(store: TableStore, df: DataFrame, contract: Q.TableContract,
                                                           contract).collect()]  # a few rows at most
     declared = set(contract.schema.fieldNames())
     violations += [(contract.name, c, "extra", 1) for c in df.columns if c not in declared]
-    ok = not [v for v in violations if v[2] in block]
-    if ok:
-        store.commit(written)
-    return PublishResult(written, violations, ok)
+    return PublishResult(written, violations)
+
+
+def checked_publish(store: TableStore, df: DataFrame, contract: Q.TableContract, name: str | None = None,
+                    partition_by: str | list[str] | None = None, replace: list[str] | None = None) -> PublishResult:
+    """Write a new version and publish it only when it has no blocking violation.
+
+    A version with violations (missing, extra or mistyped columns, NULLs in
+    NOT NULL columns) stays written but unpublished, so readers keep the
+    previous version; the caller gets the violations and can still read it.
+    """
+    result = checked_write(store, df, contract, name, partition_by, replace)
+    if not result.blocking:
+        store.commit(result.written)
+        result.published = True
+    return result
 
 
 @dataclass
@@ -84,20 +110,30 @@ class MergePlan:
 
 
 def plan_merge(store: TableStore, incoming: DataFrame, name: str = "fct_complaints", key: str = "complaint_id",
-               part_col: str = "created_month") -> MergePlan:
+               part: Column | None = None, keys: DataFrame | None = None) -> MergePlan:
     """Upsert ``incoming`` into a stored partitioned table, touching as few partitions as possible.
 
     A partition is touched when it holds an incoming row or the stored version
     of an incoming key (a complaint's creation month can change). Finding
     those reads only the key and partition columns; the rewrite reads only the
     touched partitions. Only the distinct partition values reach the driver.
+    The incoming rows are written once, as several steps read them.
+
+    ``part`` is the table's partition value (the creation month by default).
+    With ``keys`` (one column), stored rows of all those keys are replaced, also
+    of keys for which nothing comes in.
     """
+    part = (F.col("created_month") if part is None else part).cast("string").alias("_part")
+    incoming = store.stage(incoming)
     target = store.read(name)
-    keys = incoming.select(key).distinct()
-    old = target.select(key, part_col).join(keys, key, "left_semi").select(part_col)
-    values = [r[0] for r in old.unionByName(incoming.select(part_col)).distinct().collect()]
-    touched = sorted(str(v) for v in values if v is not None)
-    rewritten = merge_upsert(store.read(name, parts=touched), incoming, [key])
+    replaced = incoming.select(key).distinct() if keys is None else keys
+    old = target.select(key, part).join(replaced, key, "left_semi").select("_part")
+    values = [r[0] for r in old.unionByName(incoming.select(part)).distinct().collect()]
+    touched = sorted(v for v in values if v is not None)
+    stored = store.read(name, parts=touched)
+    if keys is not None:
+        stored = stored.join(keys, key, "left_anti")
+    rewritten = merge_upsert(stored, incoming, [key])
     untouched = [v for v in store.partitions(name) if v not in set(touched)]
     candidate = store.read(name, parts=untouched).unionByName(rewritten.select(*target.columns),
                                                               allowMissingColumns=True)
@@ -105,9 +141,9 @@ def plan_merge(store: TableStore, incoming: DataFrame, name: str = "fct_complain
 
 
 def merge_into_fact(store: TableStore, incoming: DataFrame, name: str = "fct_complaints",
-                    contract: Q.TableContract = FCT_COMPLAINTS) -> PublishResult:
-    """Upsert ``incoming`` into the stored fact, rewriting only the months it touches."""
-    plan = plan_merge(store, incoming, name)
+                    contract: Q.TableContract = FCT_COMPLAINTS, keys: DataFrame | None = None) -> PublishResult:
+    """Upsert ``incoming`` into the stored fact, rewriting only the months it touches (see :func:`plan_merge`)."""
+    plan = plan_merge(store, incoming, name, keys=keys)
     return checked_publish(store, plan.rewritten, contract, name, "created_month", replace=plan.touched)
 
 
@@ -120,7 +156,7 @@ def fact_complaints_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the fact from every raw row, enforce its schema, store it and return the stored table."""
     store = TableStore.for_session(spark, "fact")
     result = checked_publish(store, complaint_tables(spark, base_dir).fact, FCT_COMPLAINTS,
-                             partition_by="created_month")
+                             partition_by="created_month").require()
     return result.read(store)
 
 
@@ -139,8 +175,8 @@ def fact_complaints_incremental_merge(spark: SparkSession, base_dir: str) -> Dat
     raw = complaint_tables(spark, base_dir).raw
     store = TableStore.for_session(spark, "fact")
     first = raw.where(F.col("extracted_at") < F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
-    incremental_run(store, first, FIRST_RUN_AS_OF)
-    return incremental_run(store, raw, M.DEFAULT_AS_OF).read(store)
+    incremental_run(store, first, FIRST_RUN_AS_OF).require()
+    return incremental_run(store, raw, M.DEFAULT_AS_OF).require().read(store)
 
 
 def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str = "submission_channel") -> DataFrame:
@@ -157,7 +193,7 @@ def fact_schema_evolution(spark: SparkSession, base_dir: str, new_column: str =
     return checked_publish(store, merged, FCT_COMPLAINTS, partition_by="created_month").read(store)
 
 
-def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
+def replay_deltas(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The rows each replayed daily run writes, tagged with its ``run_stamp``.
 
     Run k (stamp ``s_k``, ``as_of = s_k + 1 h``) keeps exactly the keys whose
@@ -168,14 +204,13 @@ def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
     best of all earlier loads (a running maximum), and enrich the winners with
     their own run's ``as_of``. The window holds one row per key and load.
 
-    With ``since``, only the runs of loads stamped after it are produced, and
-    only the keys those loads delivered are ranked (a semi join), so a nightly
-    run costs the history of the keys it touched, not the whole raw table.
+    With ``keys`` (complaint ids) only those complaints are replayed (a semi
+    join), so a refresh ranks the deliveries of the keys it touched, not the
+    whole raw table.
     """
     base = clean_payload(M.base_complaints(raw, keep=("raw_data",))).where(F.col("extracted_at").isNotNull())
-    if since is not None:
-        touched = base.where(F.col("extracted_at") > since).select("complaint_id").distinct()
-        base = base.join(touched, "complaint_id", "left_semi")
+    if keys is not None:
+        base = base.join(keys, "complaint_id", "left_semi")
     order = F.struct(F.col("source_filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
     per_load = latest_per_key(base.withColumn("_o", order), ["complaint_id", "extracted_at"], M.latest_row_order(),
                               drop_null_keys=True)
@@ -184,8 +219,6 @@ def replay_deltas(raw: DataFrame, since: Column | None = None) -> DataFrame:
     flagged = per_load.withColumn("_prev_o", F.max("_o").over(before))
     winners = flagged.where((F.col("_prev_o").isNull() | (F.col("_o") > F.col("_prev_o")))
                             & F.col("created_at").isNotNull())
-    if since is not None:
-        winners = winners.where(F.col("extracted_at") > since)
     as_of = F.col("extracted_at") + F.expr("INTERVAL 1 HOUR")
     staged = winners.select(*M.BASE_COLUMNS, as_of.alias("_as_of"))
     enriched = M.enriched_complaints(staged, F.col("_as_of")).withColumn("_as_of", as_of)
@@ -215,27 +248,31 @@ def fact_complaints_daily_replay(spark: SparkSession, base_dir: str) -> DataFram
     return checked_publish(store, fact, FCT_COMPLAINTS, partition_by="created_month").read(store)
 
 
-def publish_gold(store: TableStore, t: ComplaintTables) -> dict[str, PublishResult]:
-    """Rebuild and publish the dimensions, fact and summary of ``t``."""
-    return {
-        "dim_borough": checked_publish(store, t.dim_borough, DIM_BOROUGH),
-        "dim_complaint_type": checked_publish(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE),
-        "fct_complaints": checked_publish(store, t.fact, FCT_COMPLAINTS, partition_by="created_month"),
-        "dashboard_daily_summary": checked_publish(store, t.summary, DASHBOARD_DAILY_SUMMARY),
-    }
+def full_refresh(store: TableStore, t: ComplaintTables) -> None:
+    """Replace the stored fact (whatever it held), dimensions and summary; history is left alone.
 
-
-def full_refresh(store: TableStore, t: ComplaintTables) -> dict[str, PublishResult]:
-    """Replace the stored fact (whatever it held), dimensions and summary; history is left alone."""
-    return publish_gold(store, t)
+    All four tables are written and checked first. If one is blocked, an error
+    is raised and none of them changes.
+    """
+    written = [
+        checked_write(store, t.dim_borough, DIM_BOROUGH),
+        checked_write(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE),
+        checked_write(store, t.fact, FCT_COMPLAINTS, partition_by="created_month"),
+        checked_write(store, t.summary, DASHBOARD_DAILY_SUMMARY),
+    ]
+    for result in written:
+        result.require()
+    for result in written:
+        store.commit(result.written)
 
 
 def fact_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Start from a stored incremental fact and history, then fully refresh the gold tables."""
+    """Start from a stored incremental fact and history, then fully refresh the gold tables; the stored fact."""
     from civicpulse.plans.history import snapshot_run
     t = complaint_tables(spark, base_dir)
     store = TableStore.for_session(spark, "gold")
     first = t.raw.where(F.col("extracted_at") < F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
-    incremental_run(store, first, FIRST_RUN_AS_OF)
+    incremental_run(store, first, FIRST_RUN_AS_OF).require()
     store.publish("complaint_history", snapshot_run(None, first, FIRST_RUN_AS_OF))
-    return full_refresh(store, t)["fct_complaints"].read(store)
+    full_refresh(store, t)
+    return store.read("fct_complaints")

@@ -27,7 +27,6 @@ from civicpulse.operators.columns import as_of_literal, json_text_fields
 from civicpulse.operators.incremental import scd2_snapshot, version_id
 from civicpulse.operators.relational import latest_per_key
 from civicpulse.plans.inputs import complaint_tables
-from civicpulse.plans.models import DEFAULT_AS_OF
 
 TRACKED = ("status", "closed_at", "resolution_description", "resolution_updated_at", "agency_code")
 HISTORY_COLUMNS = ("complaint_id", *TRACKED, "scd_id", "updated_at", "valid_from", "valid_to")
@@ -75,12 +74,15 @@ def snapshot_run(history: DataFrame | None, raw: DataFrame, run_at: str | dt.dat
     return scd2_snapshot(history, latest_raw_state_of(raw), "complaint_id", TRACKED, as_of_literal(run_at))
 
 
-def history_backfill(raw: DataFrame) -> DataFrame:
+def history_backfill(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The history after one snapshot run per distinct load stamp, in stamp order.
 
     Run k sees the rows with ``extracted_at <= s_k`` and runs at ``s_k + 1 hour``.
+    With ``keys`` only the versions of those complaints are built.
     """
     rows = raw_state_rows(raw).where(F.col("extracted_at").isNotNull())
+    if keys is not None:
+        rows = rows.join(keys, "complaint_id", "left_semi")
     order_key = F.struct(F.col("filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
     per_load = rows.withColumn("_o", order_key)
     # best delivery of each key within each load (a load has one stamp, so order by the rest)
@@ -238,11 +240,6 @@ def history_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_integrity_of(history_backfill(complaint_tables(spark, base_dir).raw))
 
 
-def single_snapshot(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One snapshot run over every raw row (every key gets one open version)."""
-    return snapshot_run(None, complaint_tables(spark, base_dir).raw, as_of)
-
-
 def status_dwell_of(history: DataFrame) -> DataFrame:
     """Hours complaints spend in each (raw) status, from consecutive history versions.
 

@@ -31,10 +31,6 @@ from civicpulse.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
 
-# Schema problems that stop a table from being published in the scheduled run. NULLs in
-# declared NOT NULL columns are reported with the run instead (see the run log).
-SHAPE_PROBLEMS = {"missing", "extra", "type"}
-
 
 class RunStopped(RuntimeError):
     """An error-severity check failed; later steps did not run."""
@@ -60,7 +56,7 @@ def _gate(name: str, results: DataFrame, run: RunLog) -> None:
 
 def _publish(store: TableStore, name: str, df: DataFrame, contract: Q.TableContract, run: RunLog,
              partition_by: str | None = None, replace: list[str] | None = None) -> None:
-    result = checked_publish(store, df, contract, name, partition_by, replace, block=SHAPE_PROBLEMS)
+    result = checked_publish(store, df, contract, name, partition_by, replace)
     run.contract_notes[name] = result.violations
     if not result.published:
         run.stopped_at = name

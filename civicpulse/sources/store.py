@@ -112,6 +112,12 @@ class TableStore:
         paths = written.new_paths if new_only else [p for _, p, _ in written.parts]
         return self._read_paths(paths, schema)
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write rows that several steps of a run read, so that they are computed once."""
+        path = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def write_version(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | Column | None = None,
                       replace: Sequence[str] | None = None) -> Written:
         """Write ``df`` as the next version without publishing it.
@@ -137,12 +143,9 @@ class TableStore:
             return Written(name, version, path, schema_json, None, None, [path])
         keyed = df.withColumn(PART_DIR, part_value.cast("string"))
         keyed.hint("rebalance", PART_DIR).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
-        try:
-            # one row per partition written, with its row count (answered from Parquet footers)
-            counts = [(r[0], r[1]) for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
-                      .groupBy(PART_DIR).count().collect()]
-        except AnalysisException:
-            counts = []  # nothing was written
+        # one row per partition written, with its row count (answered from Parquet footers)
+        counts = [(r[0], r[1]) for r in self.spark.read.schema(f"{PART_DIR} string").parquet(path)
+                  .groupBy(PART_DIR).count().collect()]
         fresh = [(v, f"{path}/{PART_DIR}={v if v is not None else '__HIVE_DEFAULT_PARTITION__'}", n)
                  for v, n in counts]
         kept = []

@@ -1,15 +1,17 @@
 """Refreshing the gold tables and the history whenever a raw load completes.
 
-The raw table is read as a stream; each micro-batch brings the rows of one or
-more completed loads (a load writes all its rows at once). For every load
-stamp not refreshed yet, in stamp order, the refresh does what one scheduled
-run does: the fact takes the load's new latest deliveries (merged by id),
-the dimensions and the daily summary are rebuilt, and the history gets one
-snapshot run. Loads arriving together are applied in one pass that equals
-running them one at a time. A progress table of refreshed stamps, written
-after the tables are published, makes a replayed batch a no-op and lets a
-restart resume after the last completed refresh. ``foreachBatch`` runs one
-batch at a time, so refreshes never overlap.
+The raw table is read as a stream; each micro-batch brings rows of one or more
+loads. A load may arrive in several files, in different batches, and an older
+load may arrive after a newer one. So a refresh takes the complaints that the new
+files deliver and replays all of their loads up to the newest stamp: their fact
+rows and history versions replace the stored ones, and the dimensions and the
+daily summary are rebuilt. The tables then equal one scheduled run for each load,
+in stamp order, whatever the order of arrival.
+
+A progress table of refreshed files and stamps, written after the tables are
+published, makes a replayed batch a no-op and lets a restart resume after the
+last completed refresh. A refresh that stopped half-way is done again, with the
+same result. ``foreachBatch`` runs one batch at a time, so refreshes never overlap.
 """
 
 from __future__ import annotations
@@ -19,102 +21,97 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from civicpulse.operators.columns import clean_payload
 from civicpulse.plans import models as M
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
-from civicpulse.plans.facts import checked_publish, fact_as_of_runs, merge_into_fact, replay_deltas
-from civicpulse.plans.history import (
-    HISTORY_COLUMNS, history_backfill, opened_month, raw_state_rows, snapshot_into_store,
-)
+from civicpulse.plans.facts import checked_publish, fact_as_of_runs, merge_into_fact, plan_merge, replay_deltas
+from civicpulse.plans.history import HISTORY_COLUMNS, history_backfill, opened_month, raw_state_rows
 from civicpulse.session import new_work_dir
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
 from civicpulse.sources.store import TableStore
 from civicpulse.sources.tables import RAW_SCHEMA, table_path
 from civicpulse.streaming.raw_stream import raw_stream
 
-PROGRESS_SCHEMA = "stamp timestamp_ntz, batch_id bigint"
+PROGRESS_SCHEMA = "file_path string, extracted_at timestamp_ntz"
 HOUR = dt.timedelta(hours=1)
 
 
 class LoadRefresher:
-    """Applies completed loads to the tables of one store, remembering which it applied."""
+    """Applies arriving loads to the tables of one store, remembering which files it applied."""
 
-    def __init__(self, spark: SparkSession, raw: DataFrame, boroughs: DataFrame, types: DataFrame,
+    def __init__(self, spark: SparkSession, raw_path: str, boroughs: DataFrame, types: DataFrame,
                  store: TableStore):
         self.spark = spark
-        self.raw = raw
+        self.raw_path = raw_path
         self.boroughs = boroughs
         self.types = types
         self.store = store
         self.progress_path = f"{store.root}/_refreshed_loads"
 
-    def last_refreshed(self) -> dt.datetime | None:
+    def progress(self) -> DataFrame:
         try:
-            progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-        except AnalysisException:
-            return None
-        return progress.agg(F.max("stamp")).first()[0]
+            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.last_refreshed()
-        pending = batch.where(F.col("extracted_at").isNotNull())
-        if last is not None:
-            pending = pending.where(F.col("extracted_at") > F.lit(last))
-        # one row per completed load in this batch
-        stamps = [r[0] for r in pending.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-        if not stamps:
+        """Refresh for the stamped rows of ``batch`` (raw columns and ``file_path``) not applied yet."""
+        done = self.progress()
+        arrivals = self.store.stage(batch.where(F.col("extracted_at").isNotNull())
+                                    .select("file_path", "extracted_at").distinct()
+                                    .join(done, ["file_path", "extracted_at"], "left_anti"))
+        newest = arrivals.agg(F.max("extracted_at")).first()[0]
+        if newest is None:
             return
-        self.refresh(stamps, last)
-        done = self.spark.createDataFrame([(s, batch_id) for s in stamps], PROGRESS_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(self.progress_path)
+        earlier = done.agg(F.max("extracted_at")).first()[0]
+        self.refresh(batch.join(arrivals, ["file_path", "extracted_at"], "left_semi"), max(newest, earlier or newest))
+        arrivals.write.mode("append").parquet(self.progress_path)
 
-    def refresh(self, stamps: list[dt.datetime], last: dt.datetime | None) -> None:
-        upto = stamps[-1]
+    def refresh(self, arrived: DataFrame, upto: dt.datetime) -> None:
+        """Bring the complaints of ``arrived`` up to the loads stamped no later than ``upto``."""
         as_of = upto + HOUR
-        visible = self.raw.where(F.col("extracted_at") <= F.lit(upto))
-        since = F.lit(last) if last is not None else None
-        # fact: the new loads' winning deliveries replace rows by id
-        deltas = fact_as_of_runs(replay_deltas(visible, since))
+        # listed anew at each refresh, as a DataFrame does not see files added after it was made
+        raw = self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).where(F.col("extracted_at") <= F.lit(upto))
         if self.store.exists("fct_complaints"):
-            merge_into_fact(self.store, deltas)
+            keys = self._keys(clean_payload(M.base_complaints(arrived)))
+            merge_into_fact(self.store, fact_as_of_runs(replay_deltas(raw, keys)), keys=keys).require()
         else:
-            checked_publish(self.store, deltas, FCT_COMPLAINTS, partition_by="created_month")
+            checked_publish(self.store, fact_as_of_runs(replay_deltas(raw)), FCT_COMPLAINTS,
+                            partition_by="created_month").require()
         # dimensions from current staging, summary from the stored fact
-        staged = M.staged_complaints(visible)
-        dim_b = M.dim_borough(staged, self.boroughs, as_of)
-        dim_t = M.dim_complaint_type(staged, self.types, as_of)
-        checked_publish(self.store, dim_b, DIM_BOROUGH)
-        checked_publish(self.store, dim_t, DIM_COMPLAINT_TYPE)
+        staged = M.staged_complaints(raw)
+        checked_publish(self.store, M.dim_borough(staged, self.boroughs, as_of), DIM_BOROUGH).require()
+        checked_publish(self.store, M.dim_complaint_type(staged, self.types, as_of), DIM_COMPLAINT_TYPE).require()
         summary = M.daily_summary(self.store.read("fct_complaints"), self.store.read("dim_borough"),
                                   self.store.read("dim_complaint_type"), as_of)
-        checked_publish(self.store, summary, DASHBOARD_DAILY_SUMMARY)
-        # history: one snapshot run per load; a single new load only re-states the keys it
-        # delivered and rewrites only the months it touches
-        if len(stamps) == 1 and self.store.exists("complaint_history"):
-            delivered = raw_state_rows(visible.where(F.col("extracted_at") == F.lit(upto))) \
-                .select("complaint_id").distinct()
-            snapshot_into_store(self.store, visible, as_of, keys=delivered)
+        checked_publish(self.store, summary, DASHBOARD_DAILY_SUMMARY).require()
+        if self.store.exists("complaint_history"):
+            keys = self._keys(raw_state_rows(arrived))
+            versions = history_backfill(raw, keys).select(*HISTORY_COLUMNS)
+            plan = plan_merge(self.store, versions, "complaint_history", part=opened_month(), keys=keys)
+            self.store.publish("complaint_history", plan.rewritten, partition_by=opened_month(), replace=plan.touched)
         else:
-            self.store.publish("complaint_history", history_backfill(visible).select(*HISTORY_COLUMNS),
+            self.store.publish("complaint_history", history_backfill(raw).select(*HISTORY_COLUMNS),
                                partition_by=opened_month())
 
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return self.store.stage(rows.select("complaint_id").where(F.col("complaint_id").isNotNull()).distinct())
+
 
 def refresh_on_arrival(spark: SparkSession, raw_path: str, boroughs: DataFrame, types: DataFrame,
                        store: TableStore, checkpoint: str) -> TableStore:
     """Run (or resume) the refresh stream over the raw table at ``raw_path``."""
-    refresher = LoadRefresher(spark, read_raw_at(spark, raw_path), boroughs, types, store)
-    raw_stream(spark, raw_path).writeStream.foreachBatch(refresher) \
+    refresher = LoadRefresher(spark, raw_path, boroughs, types, store)
+    raw_stream(spark, raw_path).select("*", "_metadata.file_path").writeStream.foreachBatch(refresher) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     return store
 
 
-def read_raw_at(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-
-
 def refresh_on_arrival_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "refresh")
     store = TableStore(spark, f"{work}/tables")
     refresh_on_arrival(spark, table_path(base_dir, "complaints_raw"), read_seed(spark, base_dir, BOROUGH_SEED),
                        read_seed(spark, base_dir, COMPLAINT_TYPE_SEED), store, f"{work}/checkpoint")
     return store.read("fct_complaints")
-
