@@ -9,7 +9,7 @@ counts reaches the driver, and only when a caller asks whether to publish.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -38,6 +38,11 @@ class Check:
     other: DataFrame | None = field(default=None, compare=False)  # parent, lookup or peer table
     other_column: str | None = None
     severity: str = "error"
+    where: str | None = None             # SQL condition; only rows that meet it are checked
+
+    def only(self, where: str) -> "Check":
+        """This check, limited to the rows that meet a SQL condition."""
+        return replace(self, where=where)
 
 
 def not_null(col: str, name: str | None = None, severity: str = "error") -> Check:
@@ -78,6 +83,11 @@ def equal_rowcount(peer: DataFrame, name: str = "equal_rowcount", severity: str
 
 
 def _row_failure(check: Check) -> Column:
+    failed = _breach(check)
+    return failed if check.where is None else F.coalesce(F.expr(check.where), F.lit(False)) & failed
+
+
+def _breach(check: Check) -> Column:
     if check.kind == NOT_NULL:
         return F.col(check.columns[0]).isNull()
     if check.kind == ACCEPTED:
@@ -92,6 +102,8 @@ def failing_rows(df: DataFrame, check: Check) -> DataFrame:
     """The rows (or repeated values, or count pair) that make ``check`` fail."""
     if check.kind in ROW_LEVEL:
         return df.where(_row_failure(check))
+    if check.where is not None:
+        df = df.where(check.where)
     if check.kind in (UNIQUE, UNIQUE_COMBINATION):
         cols = list(check.columns)
         keyed = df.where(F.col(cols[0]).isNotNull()) if check.kind == UNIQUE else df
@@ -150,11 +162,6 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table_name: str | None =
     return result
 
 
-def blocking_failures(results: DataFrame) -> list[str]:
-    """Names of failed error-severity checks (collects at most one row per check)."""
-    return [r.check_name for r in results.where(F.col("status") == "fail").select("check_name").collect()]
-
-
 # ---- declared schemas -------------------------------------------------------------------------
 
 @dataclass(frozen=True)

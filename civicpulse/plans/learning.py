@@ -5,13 +5,14 @@ cluster and their model tables stay small (one row per feature combination
 or per category and weekday).
 
 Response time: the target is scored by absolute error of ``ln(1 + hours)``,
-which the median minimises, so the model is a back-off table of medians of
-``ln(1 + hours)``: the most specific feature combination with enough
-training rows answers, falling back to coarser ones and finally to the
-global median.
-
-Volume: per category a recent level (mean daily count) times a weekday
-profile, over a zero-filled calendar so quiet days count.
+which the median minimises, so the model is a set of tables of medians of
+``ln(1 + hours)`` for feature combinations. A prediction starts at the global
+median and moves, from coarse to specific combinations, towards each one's
+median by the weight of its row count.
+
+Volume: per category a level (mean daily count) times a weekday profile, over
+the whole history and a zero-filled calendar so quiet days count. Each day's
+weight halves with a fixed age.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from civicpulse.plans.inputs import complaint_tables
 
 FEATURES = ("complaint_type", "borough", "agency_code", "submission_channel", "created_hour",
             "created_day_of_week")
-# Feature combinations tried from most to least specific.
+# Feature combinations from most to least specific.
 BACKOFF_LEVELS: tuple[tuple[str, ...], ...] = (
     ("complaint_type", "agency_code", "created_hour"),
     ("complaint_type", "agency_code", "submission_channel"),
@@ -35,7 +36,7 @@ BACKOFF_LEVELS: tuple[tuple[str, ...], ...] = (
     ("complaint_type",),
     ("agency_code",),
 )
-MIN_SUPPORT = 25
+PRIOR_ROWS = 25   # a combination with this many training rows weighs as much as the coarser estimate
 SPLIT_AT = "2025-06-01 00:00:00"
 NULL_TOKEN = "∅"
 
@@ -50,27 +51,29 @@ def timed_resolved(enriched: DataFrame) -> DataFrame:
 
 
 def fit_response_model(train: DataFrame, levels: Sequence[Sequence[str]] = BACKOFF_LEVELS,
-                       min_support: int = MIN_SUPPORT, accuracy: int = 10000) -> dict[str, DataFrame | float]:
-    """Median of ln(1 + hours) per feature combination with at least ``min_support`` rows."""
+                       accuracy: int = 10000) -> dict[str, DataFrame | float]:
+    """Median of ln(1 + hours) and row count per feature combination."""
     rows = _features(train).withColumn("_y", F.log1p(F.col("response_time_hours").cast("double")))
     tables: dict[str, DataFrame | float] = {}
     for i, cols in enumerate(levels):
         tables[f"level{i}"] = rows.groupBy(*cols).agg(
-            F.percentile_approx("_y", 0.5, accuracy).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n")) \
-            .where(F.col("_n") >= min_support).drop("_n")
+            F.percentile_approx("_y", 0.5, accuracy).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
     tables["global"] = float(rows.agg(F.percentile_approx("_y", 0.5, accuracy)).first()[0])
     return tables
 
 
 def predict_response(model: dict[str, DataFrame | float], rows: DataFrame,
-                     levels: Sequence[Sequence[str]] = BACKOFF_LEVELS) -> DataFrame:
-    """Predicted hours (>= 0) for each row: the first level whose feature combination is known."""
+                     levels: Sequence[Sequence[str]] = BACKOFF_LEVELS, prior_rows: float = PRIOR_ROWS) -> DataFrame:
+    """Predicted hours (>= 0) for each row, from the medians of all its feature combinations."""
     scored = _features(rows)
     for i, cols in enumerate(levels):
         scored = scored.join(model[f"level{i}"], list(cols), "left")
-    log_pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))], F.lit(model["global"]))
+    scored = scored.withColumn("_log", F.lit(model["global"]))
+    for i in reversed(range(len(levels))):
+        shrunk = (F.col(f"_n{i}") * F.col(f"_m{i}") + prior_rows * F.col("_log")) / (F.col(f"_n{i}") + prior_rows)
+        scored = scored.withColumn("_log", F.coalesce(shrunk, "_log"))
     return scored.select("complaint_id", F.col("response_time_hours").alias("actual_hours"),
-                         F.greatest(F.expm1(log_pred), F.lit(0.0)).alias("predicted_hours"))
+                         F.greatest(F.expm1("_log"), F.lit(0.0)).alias("predicted_hours"))
 
 
 def log_error(pred: Column, actual: Column) -> Column:
@@ -101,8 +104,8 @@ def resolution_time_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- daily volume forecast ------------------------------------------------------------------------
 
 HORIZON_DAYS = 14
-LEVEL_DAYS = 28
-PROFILE_WEEKS = 8
+LEVEL_HALF_LIFE = 14     # days after which a day's weight in the level halves
+PROFILE_HALF_LIFE = 42   # the same for the weekday profile
 
 
 def daily_category_counts(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
@@ -112,25 +115,31 @@ def daily_category_counts(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
 
 
 def forecast_volume(counts: DataFrame, origin: dt.date, horizon: int = HORIZON_DAYS,
-                    level_days: int = LEVEL_DAYS, profile_weeks: int = PROFILE_WEEKS) -> DataFrame:
-    """Forecast per category for the ``horizon`` days after ``origin`` from days up to ``origin``."""
-    start = origin - dt.timedelta(days=profile_weeks * 7 - 1)
-    # every day of the window for every category, so days without complaints count as zero
-    calendar = counts.select("category").distinct() \
-        .select("category", F.explode(F.sequence(F.lit(start), F.lit(origin))).alias("created_date"))
-    window = calendar.join(counts.where(F.col("created_date").between(F.lit(start), F.lit(origin))),
-                           ["category", "created_date"], "left") \
-        .withColumn("complaints", F.coalesce("complaints", F.lit(0)).cast("double")) \
-        .withColumn("dow", F.dayofweek("created_date"))
-    level_from = origin - dt.timedelta(days=level_days - 1)
-    stats = window.groupBy("category").agg(
-        F.avg(F.when(F.col("created_date") >= F.lit(level_from), F.col("complaints"))).alias("level"),
-        F.avg("complaints").alias("overall"))
-    profile = window.groupBy("category", "dow").agg(F.avg("complaints").alias("dow_mean"))
+                    level_half_life: float = LEVEL_HALF_LIFE,
+                    profile_half_life: float = PROFILE_HALF_LIFE) -> DataFrame:
+    """Forecast per category for the ``horizon`` days after ``origin`` from all days up to ``origin``."""
+    past = counts.where(F.col("created_date") <= F.lit(origin))
+    # every day since a category's first one, so days without complaints count as zero
+    calendar = past.groupBy("category").agg(F.min("created_date").alias("_first")) \
+        .select("category", F.explode(F.sequence("_first", F.lit(origin))).alias("created_date"))
+    age = F.date_diff(F.lit(origin), F.col("created_date"))
+    days = calendar.join(past, ["category", "created_date"], "left").select(
+        "category", F.dayofweek("created_date").alias("dow"),
+        F.coalesce("complaints", F.lit(0)).cast("double").alias("complaints"),
+        F.pow(F.lit(0.5), age / level_half_life).alias("_recent"),
+        F.pow(F.lit(0.5), age / profile_half_life).alias("_steady"))
+
+    def mean(weight: str) -> Column:
+        # a weight so old that it rounds to zero leaves nothing to divide by
+        return F.try_divide(F.sum(F.col(weight) * F.col("complaints")), F.sum(weight))
+
+    stats = days.groupBy("category").agg(mean("_recent").alias("level"), mean("_steady").alias("overall"))
+    profile = days.groupBy("category", "dow").agg(mean("_steady").alias("dow_mean"))
     ahead = F.sequence(F.lit(origin + dt.timedelta(days=1)), F.lit(origin + dt.timedelta(days=horizon)))
     grid = stats.select("*", F.explode(ahead).alias("forecast_date")) \
         .withColumn("dow", F.dayofweek("forecast_date")).join(profile, ["category", "dow"], "left")
-    factor = F.when(F.col("overall") > 0, F.col("dow_mean") / F.col("overall")).otherwise(F.lit(1.0))
+    # a weekday that a category's short history lacks gets the level itself
+    factor = F.coalesce(F.when(F.col("overall") > 0, F.col("dow_mean") / F.col("overall")), F.lit(1.0))
     return grid.select("category", "forecast_date",
                        (F.col("level") * factor).alias("forecast_complaints"))
 

@@ -6,18 +6,22 @@ remembers which files were offered, and every micro-batch is recorded in a
 Files already present in the raw table, or loaded by an earlier batch, are
 skipped; unreadable files are quarantined with a reason instead of failing
 the load. Rerunning or restarting appends nothing twice.
+
+The delivered raw table is never rewritten. Appended rows are stored beside it,
+and :func:`raw_with_loads` is the raw table as all later jobs read it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicpulse.operators.columns import as_of_literal
 from civicpulse.plans.audits import raw_load_report_of
-from civicpulse.session import new_work_dir
+from civicpulse.session import shared_dir
 from civicpulse.sources.landing import is_one_json_value, parse_page
 from civicpulse.sources.tables import LANDED_SCHEMA, read_raw, table_path
 from civicpulse.streaming.ledger import BatchLedger
@@ -79,6 +83,11 @@ def appended_rows(ledger: BatchLedger) -> DataFrame:
     return ledger.read("rows", APPENDED_SCHEMA).drop("_batch_id")
 
 
+def raw_with_loads(raw: DataFrame, ledger: BatchLedger) -> DataFrame:
+    """The raw table with the rows that the loader appended."""
+    return raw.unionByName(appended_rows(ledger))
+
+
 def quarantined_files(ledger: BatchLedger) -> DataFrame:
     return ledger.read("quarantine", QUARANTINE_SCHEMA).drop("_batch_id")
 
@@ -89,9 +98,14 @@ def load_report(ledger: BatchLedger) -> DataFrame:
 
 
 def landing_load_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the landing table's unloaded pages into the raw table; returns the appended rows."""
+    """Load the landing table's unloaded pages into the raw table; returns the appended rows.
+
+    Progress is kept in the shared folder under the name of the source folder, so
+    that a second run, also in a later session, loads only files that are new.
+    """
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
     ledger = load_landing(spark, table_path(base_dir, "landed_files"), read_raw(spark, base_dir),
-                          new_work_dir(spark, "landing-load"))
+                          f"{shared_dir(spark)}/landing-load/{source}")
     for row in load_report(ledger).collect():  # one row per load stamp
         log.info("loaded %s rows from %s files at %s", row.rows_loaded, row.files_loaded, row.extracted_at)
     for row in quarantined_files(ledger).groupBy("reason").count().collect():  # one row per reason

@@ -114,3 +114,13 @@ def test_landing_folder_listing_skips_file_bodies(spark, sf001):
     assert listing.columns == ["path", "size_bytes", "modified_at"]
     assert listing.count() == written.count()
     assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:80]
+
+
+def test_checks_can_be_limited_to_some_rows(spark):
+    rows = spark.createDataFrame([("open", None), ("closed", None), ("closed", 1), ("closed", 1), (None, 1)],
+                                 "status string, hours int")
+    closed = "status = 'closed'"
+    results = Q.run_checks(rows, [Q.not_null("hours").only(closed), Q.unique("hours").only("status is null"),
+                                  Q.unique("hours", "unique_closed").only(closed)])
+    assert {r.check_name: r.failures for r in results.collect()} == \
+        {"not_null_hours": 1, "unique_hours": 0, "unique_closed": 1}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from civicpulse.plans import learning
+from civicpulse.plans import facts, learning
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.plans.landing import raw_file_quality_of
 from civicpulse.session import new_work_dir
@@ -61,6 +61,24 @@ def test_landing_loader_loads_each_file_once(spark, sf001):
     assert report.rows_loaded == sum(rows.values()) and report.files_loaded == len(appended_files)
 
 
+def test_loaded_pages_reach_the_fact(spark, sf001):
+    raw = read_raw(spark, sf001)
+    page = json.dumps([{"unique_key": "made-up-1", "created_date": "2025-07-01T10:00:00", "status": "Open"}])
+    folder = new_work_dir(spark, "landed")   # one page, made up for the test
+    spark.createDataFrame([("landing/2025-07-02/page.json", page)], "path string, content string") \
+        .selectExpr("*", "1L size_bytes", "timestamp_ntz'2025-07-02 04:00:00' modified_at").write.parquet(f"{folder}/files")
+    ledger = landing_loader.load_landing(spark, f"{folder}/files", raw, f"{folder}/work")
+    fact = facts.fact_build(landing_loader.raw_with_loads(raw, ledger))
+    assert fact.where("complaint_id = 'made-up-1'").count() == 1
+    assert fact.count() == facts.fact_build(raw).count() + 1
+
+
+def test_landing_job_loads_nothing_twice(spark, sf001):
+    first = landing_loader.landing_load_to_raw(spark, sf001)
+    assert first.count() > 0
+    assert rows_of_spark(landing_loader.landing_load_to_raw(spark, sf001)) == rows_of_spark(first)
+
+
 class FakeTransport:
     """Answers from a list of scripted outcomes (exceptions or page bodies); made up for the test."""
 
@@ -121,7 +139,6 @@ def test_volume_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
 
 
 def test_refresh_stream_equals_daily_replay(spark, sf001):
-    from civicpulse.plans import facts
     from civicpulse.streaming import refresh
     assert rows_of_spark(refresh.refresh_on_arrival_stream(spark, sf001)) == \
         rows_of_spark(facts.fact_complaints_daily_replay(spark, sf001))
