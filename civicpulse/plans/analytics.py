@@ -14,7 +14,7 @@ from civicpulse.operators.relational import (
     exact_quantiles, newest_records, order_report, percent_rate, rank_with_ties,
 )
 from civicpulse.plans.inputs import complaint_tables
-from civicpulse.plans.models import star
+from civicpulse.plans.models import UNKNOWN_MEMBER
 
 DASHBOARD_MEASURES = ("complaints", "resolved", "open", "emergency")
 
@@ -68,29 +68,27 @@ def monthly_resolution_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_resolution_trend_report(complaint_tables(spark, base_dir).summary)
 
 
-def complaints_per_capita_report(fact: DataFrame, dim_borough: DataFrame) -> DataFrame:
+def complaints_per_capita_report(labelled: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Complaints per 100,000 residents for boroughs with a known population, highest first."""
-    members = dim_borough.where(F.col("population_2020").isNotNull()) \
-        .select("borough_sk", "borough_name", "population_2020")
-    counts = fact.groupBy("borough_sk").agg(F.count(F.lit(1)).alias("total_complaints"))
-    joined = counts.join(members, "borough_sk", "inner")
+    members = boroughs.where(F.col("population_2020").isNotNull() & (F.col("borough_name") != UNKNOWN_MEMBER)) \
+        .select("borough_name", F.col("population_2020").cast("bigint").alias("population_2020"))
+    counts = labelled.groupBy("borough_name").agg(F.count(F.lit(1)).alias("total_complaints"))
+    joined = counts.join(members, "borough_name", "inner")
     per_100k = F.round(F.col("total_complaints").cast("decimal(38,6)") * 100000
                        / F.col("population_2020").cast("decimal(38,6)"), 2).cast("decimal(18,2)")
-    report = joined.select("borough_name", F.col("population_2020").cast("bigint").alias("population_2020"),
+    report = joined.select("borough_name", "population_2020",
                            "total_complaints", per_100k.alias("complaints_per_100k"))
     return order_report(report, "complaints_per_100k", tie_break=["borough_name"])
 
 
 def complaints_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
     t = complaint_tables(spark, base_dir)
-    return complaints_per_capita_report(t.fact, t.dim_borough)
+    return complaints_per_capita_report(t.labelled, t.boroughs)
 
 
-def median_response_by_category_report(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
+def median_response_by_category_report(labelled: DataFrame) -> DataFrame:
     """Resolved complaints and their unrounded median hours per category, slowest first."""
-    resolved = fact.where(F.col("is_resolved")).select("complaint_type_sk", "response_time_hours")
-    joined = resolved.join(dim_type.select("complaint_type_sk", "category"), "complaint_type_sk", "inner")
-    agg = joined.groupBy("category").agg(
+    agg = labelled.where(F.col("is_resolved")).groupBy("category").agg(
         F.count(F.lit(1)).alias("complaints"),
         *exact_quantiles("response_time_hours", [0.5], ["median_hours"]),
     )
@@ -98,8 +96,7 @@ def median_response_by_category_report(fact: DataFrame, dim_type: DataFrame) ->
 
 
 def median_response_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = complaint_tables(spark, base_dir)
-    return median_response_by_category_report(t.fact, t.dim_complaint_type)
+    return median_response_by_category_report(complaint_tables(spark, base_dir).labelled)
 
 
 def agency_workload_report(enriched: DataFrame) -> DataFrame:
@@ -177,12 +174,10 @@ def geo_grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo_grid_report(complaint_tables(spark, base_dir).enriched)
 
 
-def response_time_by_borough_month_report(fact: DataFrame, dim_borough: DataFrame) -> DataFrame:
+def response_time_by_borough_month_report(labelled: DataFrame) -> DataFrame:
     """Resolved complaints with hours per borough and month: count, median, p90, maximum."""
-    timed = fact.where(F.col("is_resolved") & F.col("response_time_hours").isNotNull()) \
-        .select("borough_sk", "created_month", "response_time_hours")
-    joined = timed.join(dim_borough.select("borough_sk", "borough_name"), "borough_sk", "inner")
-    return joined.groupBy("borough_name", "created_month").agg(
+    timed = labelled.where(F.col("is_resolved") & F.col("response_time_hours").isNotNull())
+    return timed.groupBy("borough_name", "created_month").agg(
         F.count(F.lit(1)).alias("resolved_with_hours"),
         *exact_quantiles("response_time_hours", [0.5, 0.9], ["median_hours", "p90_hours"]),
         F.max("response_time_hours").cast("decimal(18,2)").alias("max_hours"),
@@ -190,8 +185,7 @@ def response_time_by_borough_month_report(fact: DataFrame, dim_borough: DataFram
 
 
 def response_time_by_borough_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = complaint_tables(spark, base_dir)
-    return response_time_by_borough_month_report(t.fact, t.dim_borough)
+    return response_time_by_borough_month_report(complaint_tables(spark, base_dir).labelled)
 
 
 def newest_complaints_report(staged: DataFrame, n: int = 1000, offset: int = 0) -> DataFrame:
@@ -206,10 +200,9 @@ def newest_complaints(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest_complaints_report(complaint_tables(spark, base_dir).staged)
 
 
-def star_view_report(fact: DataFrame, dim_borough: DataFrame, dim_type: DataFrame) -> DataFrame:
+def star_view_report(labelled: DataFrame) -> DataFrame:
     """Fact rows with the names and flags of both dimension members."""
-    joined = star(fact, dim_borough, dim_type)
-    return joined.select(
+    return labelled.select(
         "complaint_id", "created_date", "created_month", "borough_name", "borough_code",
         F.col("type_name").alias("complaint_type"), "category",
         F.col("type_is_quality_of_life").alias("is_quality_of_life"),
@@ -219,37 +212,32 @@ def star_view_report(fact: DataFrame, dim_borough: DataFrame, dim_type: DataFram
 
 
 def complaints_star_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = complaint_tables(spark, base_dir)
-    return star_view_report(t.fact, t.dim_borough, t.dim_complaint_type)
+    return star_view_report(complaint_tables(spark, base_dir).labelled)
 
 
-def weekly_volume_report(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
+def weekly_volume_report(labelled: DataFrame) -> DataFrame:
     """Complaints, resolved, emergency and resolution rate per Monday-start week and category."""
-    joined = fact.select("complaint_type_sk", "created_week", "is_resolved") \
-        .join(dim_type.select("complaint_type_sk", "category", "is_emergency"), "complaint_type_sk", "inner")
-    agg = joined.groupBy("created_week", "category").agg(
+    agg = labelled.groupBy("created_week", "category").agg(
         F.count(F.lit(1)).alias("complaints"),
         F.count_if(F.col("is_resolved")).alias("resolved"),
-        F.count_if(F.col("is_emergency")).alias("emergency"),
+        F.count_if(F.col("type_is_emergency")).alias("emergency"),
     )
     return agg.withColumn("pct_resolved", percent_rate(F.col("resolved"), F.col("complaints")))
 
 
 def weekly_volume_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = complaint_tables(spark, base_dir)
-    return weekly_volume_report(t.fact, t.dim_complaint_type)
+    return weekly_volume_report(complaint_tables(spark, base_dir).labelled)
 
 
-def unmatched_types_report(staged: DataFrame, dim_type: DataFrame) -> DataFrame:
+def unmatched_types_report(staged: DataFrame, types: DataFrame) -> DataFrame:
     """Complaint types missing from the lookup, with their staged volume."""
-    missing = dim_type.where(F.col("is_missing_metadata")).select("complaint_type")
     volume = staged.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("staged_rows"))
-    return volume.join(missing, "complaint_type", "inner")
+    return volume.where(F.col("complaint_type") != UNKNOWN_MEMBER).join(types, "complaint_type", "left_anti")
 
 
 def unmatched_complaint_types(spark: SparkSession, base_dir: str) -> DataFrame:
     t = complaint_tables(spark, base_dir)
-    return unmatched_types_report(t.staged, t.dim_complaint_type)
+    return unmatched_types_report(t.staged, t.complaint_types)
 
 
 def approx_distinct_by_day_report(base: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -270,16 +258,14 @@ def approx_distinct_complaints_by_day(spark: SparkSession, base_dir: str) -> Dat
     return approx_distinct_by_day_report(complaint_tables(spark, base_dir).base)
 
 
-def approx_quantiles_report(fact: DataFrame, dim_type: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_quantiles_report(labelled: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 response hours per category (rank error about 1/accuracy)."""
-    timed = fact.where(F.col("response_time_hours").isNotNull()).select("complaint_type_sk", "response_time_hours")
-    joined = timed.join(dim_type.select("complaint_type_sk", "category"), "complaint_type_sk", "inner")
+    timed = labelled.where(F.col("response_time_hours").isNotNull())
     q = F.percentile_approx(F.col("response_time_hours").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    agg = joined.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    agg = timed.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
 
 
 def approx_response_quantiles_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = complaint_tables(spark, base_dir)
-    return approx_quantiles_report(t.fact, t.dim_complaint_type)
+    return approx_quantiles_report(complaint_tables(spark, base_dir).labelled)

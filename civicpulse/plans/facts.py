@@ -254,6 +254,7 @@ def full_refresh(store: TableStore, t: ComplaintTables) -> None:
     All four tables are written and checked first. If one is blocked, an error
     is raised and none of them changes.
     """
+    t = t.store_staged()
     written = [
         checked_write(store, t.dim_borough, DIM_BOROUGH),
         checked_write(store, t.dim_complaint_type, DIM_COMPLAINT_TYPE),

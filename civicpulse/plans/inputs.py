@@ -1,10 +1,10 @@
 """Lazily built model chain over one folder of source tables.
 
 A job that needs several models asks one :class:`ComplaintTables` for them,
-so every branch is built from the same definitions. Each branch of a query
-(the fact and the two dimensions, say) still scans and deduplicates the raw
-rows itself, because each prunes different columns; jobs that feed many
-branches at scale write the staged rows once instead (see the nightly run).
+so every branch is built from the same definitions. Reports read the labelled
+facts, which take one pass over the raw rows. A job that feeds several branches
+(the fact and the two dimensions, say) first calls ``store_staged``; otherwise
+each branch would parse and deduplicate the raw rows itself.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.plans import models as M
+from civicpulse.session import written_once
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
 from civicpulse.sources.tables import read_landed, read_raw
 
@@ -65,9 +66,19 @@ class ComplaintTables:
     def fact(self) -> DataFrame:
         return M.fact_rows(self.enriched, self.as_of)
 
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return M.labelled_facts(self.enriched, self.boroughs, self.complaint_types, self.as_of)
+
     @cached_property
     def summary(self) -> DataFrame:
-        return M.daily_summary(self.fact, self.dim_borough, self.dim_complaint_type, self.as_of)
+        return M.summary_of(self.labelled, self.as_of)
+
+    def store_staged(self) -> "ComplaintTables":
+        """The same tables, with the staged rows written once for all models built from them."""
+        stored = ComplaintTables(self.spark, self.base_dir, self.as_of)
+        stored.staged = written_once(self.staged, "staged")
+        return stored
 
 
 def complaint_tables(spark: SparkSession, base_dir: str, as_of: str = M.DEFAULT_AS_OF) -> ComplaintTables:

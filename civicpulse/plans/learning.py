@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicpulse.plans.inputs import complaint_tables
+from civicpulse.session import written_once
 
 FEATURES = ("complaint_type", "borough", "agency_code", "submission_channel", "created_hour",
             "created_day_of_week")
@@ -80,23 +81,27 @@ def log_error(pred: Column, actual: Column) -> Column:
     return F.abs(F.log1p(pred) - F.log1p(actual.cast("double")))
 
 
-def response_model_report(enriched: DataFrame, split_at: str = SPLIT_AT) -> tuple[DataFrame, dict]:
-    """Predictions for complaints created from ``split_at`` on, learned from those before it,
-    and the mean log error of the model and of the global-median baseline."""
-    timed = timed_resolved(enriched)
+def split_by_time(enriched: DataFrame, split_at: str = SPLIT_AT) -> tuple[DataFrame, DataFrame]:
+    """Resolved complaints with hours created before ``split_at``, and those from then on; written once,
+    as every feature combination reads them."""
+    timed = written_once(timed_resolved(enriched).select("complaint_id", "created_at", "response_time_hours", *FEATURES), "timed")
     cut = F.lit(split_at).cast("timestamp_ntz")
-    train, test = timed.where(F.col("created_at") < cut), timed.where(F.col("created_at") >= cut)
-    model = fit_response_model(train)
-    predictions = predict_response(model, test)
+    return timed.where(F.col("created_at") < cut), timed.where(F.col("created_at") >= cut)
+
+
+def response_model_scores(train: DataFrame, predictions: DataFrame) -> dict[str, float]:
+    """The mean log error of predictions and of the training rows' global median."""
     baseline = float(train.agg(F.percentile(F.col("response_time_hours").cast("double"), 0.5)).first()[0])
     scores = predictions.agg(
         F.avg(log_error(F.col("predicted_hours"), F.col("actual_hours"))).alias("model"),
         F.avg(log_error(F.lit(baseline), F.col("actual_hours"))).alias("baseline")).first()
-    return predictions, {"model": scores.model, "baseline": scores.baseline, "baseline_hours": baseline}
+    return {"model": scores.model, "baseline": scores.baseline, "baseline_hours": baseline}
 
 
 def resolution_time_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    predictions, _ = response_model_report(complaint_tables(spark, base_dir).enriched)
+    """Predicted hours of complaints created from the split on, learned from those before it."""
+    train, test = split_by_time(complaint_tables(spark, base_dir).enriched)
+    predictions = predict_response(fit_response_model(train), test)
     return predictions.select("complaint_id", F.col("actual_hours").cast("bigint").alias("actual_hours"),
                               "predicted_hours")
 
@@ -108,10 +113,8 @@ LEVEL_HALF_LIFE = 14     # days after which a day's weight in the level halves
 PROFILE_HALF_LIFE = 42   # the same for the weekday profile
 
 
-def daily_category_counts(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
-    joined = fact.select("complaint_type_sk", "created_date") \
-        .join(dim_type.select("complaint_type_sk", "category"), "complaint_type_sk", "inner")
-    return joined.groupBy("category", "created_date").agg(F.count(F.lit(1)).alias("complaints"))
+def daily_category_counts(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("category", "created_date").agg(F.count(F.lit(1)).alias("complaints"))
 
 
 def forecast_volume(counts: DataFrame, origin: dt.date, horizon: int = HORIZON_DAYS,
@@ -144,14 +147,14 @@ def forecast_volume(counts: DataFrame, origin: dt.date, horizon: int = HORIZON_D
                        (F.col("level") * factor).alias("forecast_complaints"))
 
 
-def daily_volume_forecast_report(fact: DataFrame, dim_type: DataFrame, as_of: str) -> DataFrame:
+def daily_volume_forecast_report(labelled: DataFrame, as_of: str) -> DataFrame:
     """Two-week forecast from the last day before ``as_of`` that has staged complaints."""
     as_of_date = dt.datetime.fromisoformat(as_of).date()
-    counts = daily_category_counts(fact, dim_type).where(F.col("created_date") < F.lit(as_of_date))
+    counts = written_once(daily_category_counts(labelled).where(F.col("created_date") < F.lit(as_of_date)), "daily-counts")
     origin = counts.agg(F.max("created_date")).first()[0]
     return forecast_volume(counts, origin)
 
 
 def daily_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     t = complaint_tables(spark, base_dir)
-    return daily_volume_forecast_report(t.fact, t.dim_complaint_type, t.as_of)
+    return daily_volume_forecast_report(t.labelled, t.as_of)

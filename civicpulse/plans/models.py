@@ -126,12 +126,14 @@ def dim_complaint_type(staged: DataFrame, types: DataFrame,
     return dim.withColumn("dim_loaded_at", as_of_literal(as_of))
 
 
-def fact_rows(enriched: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+def fact_rows(enriched: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_OF,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows from enriched complaints: surrogate keys, decimal measures and the load stamp.
 
     A dimension key is the MD5 of its natural key and every observed value is
     a member, so the foreign keys are computed directly rather than looked up;
-    a missing borough or type points at the ``Unknown`` member.
+    a missing borough or type points at the ``Unknown`` member. ``keep`` names
+    columns carried through after them.
     """
     as_of_col = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
     return enriched.select(
@@ -146,7 +148,7 @@ def fact_rows(enriched: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_A
         F.col("response_time_days").cast("decimal(18,2)").alias("response_time_days"),
         "days_since_created", "is_resolved", "is_open", "has_geolocation", "has_borough",
         "complaint_age_bucket", "resolution_description", "extracted_at",
-        as_of_col.alias("fct_loaded_at"),
+        as_of_col.alias("fct_loaded_at"), *keep,
     )
 
 
@@ -159,11 +161,39 @@ def star(fact: DataFrame, dim_b: DataFrame, dim_t: DataFrame) -> DataFrame:
     return fact.join(b, "borough_sk", "inner").join(t, "complaint_type_sk", "inner")
 
 
+def labelled_facts(enriched: DataFrame, boroughs: DataFrame, types: DataFrame,
+                   as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The rows of :func:`star`, straight from enriched complaints and the two curated lookups.
+
+    Every observed value is a dimension member, so its attributes follow from
+    the value itself. That spares a report the two dimensions, each of which
+    takes another pass over the raw rows. The fixed lookups are broadcast while
+    under Spark's size threshold; the fact then isn't shuffled on its few keys.
+    """
+    named = enriched.withColumns({"borough_name": F.coalesce("borough", F.lit(UNKNOWN_MEMBER)),
+                                  "type_name": F.coalesce("complaint_type", F.lit(UNKNOWN_MEMBER))})
+    b = boroughs.where(F.col("borough_name") != UNKNOWN_MEMBER).select("borough_name", "borough_code")
+    t = types.where(F.col("complaint_type") != UNKNOWN_MEMBER).select(
+        F.col("complaint_type").alias("type_name"), "category", F.col("is_quality_of_life").alias("type_is_quality_of_life"),
+        F.col("is_emergency").alias("type_is_emergency"))
+    joined = fact_rows(named, as_of, keep=("borough_name", "type_name")).join(b, "borough_name", "left").join(t, "type_name", "left")
+    return joined.withColumns({
+        "borough_code": F.when(F.col("borough_name") == UNKNOWN_MEMBER, "UN").otherwise(F.col("borough_code")),
+        "category": F.coalesce("category", F.lit("Other")),
+        "type_is_quality_of_life": F.coalesce("type_is_quality_of_life", F.lit(False)),
+        "type_is_emergency": F.coalesce("type_is_emergency", F.lit(False)),
+    })
+
+
 def daily_summary(fact: DataFrame, dim_b: DataFrame, dim_t: DataFrame,
                   as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily summary of stored gold tables."""
+    return summary_of(star(fact, dim_b, dim_t), as_of)
+
+
+def summary_of(labelled: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Counts, resolution rate and response-time median, p90 and maximum per date, borough, category."""
-    joined = star(fact, dim_b, dim_t)
-    grouped = joined.groupBy("created_date", "borough_name", "category").agg(
+    grouped = labelled.groupBy("created_date", "borough_name", "category").agg(
         *count_flags({
             "resolved_complaints": F.col("is_resolved"),
             "open_complaints": F.col("is_open"),

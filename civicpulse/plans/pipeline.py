@@ -151,5 +151,5 @@ def fact_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     from civicpulse.plans.facts import fact_complaints_incremental_merge
     from civicpulse.plans.inputs import complaint_tables
     fact = fact_complaints_incremental_merge(spark, base_dir)
-    t = complaint_tables(spark, base_dir)
+    t = complaint_tables(spark, base_dir).store_staged()
     return Q.run_checks(fact, C.fact_suite(t.dim_borough, t.dim_complaint_type, t.enriched))

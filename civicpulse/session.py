@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,3 +73,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that several readers don't compute it again."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

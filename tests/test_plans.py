@@ -1,6 +1,6 @@
 """Physical plan properties the jobs rely on at scale."""
 
-from civicpulse.plans import analytics, models as M
+from civicpulse.plans import analytics, checks, models as M
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.sources.tables import read_raw
 
@@ -38,7 +38,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_small_dimensions_are_broadcast_at_run_time(spark, sf001):
     t = complaint_tables(spark, sf001)
-    plan = executed_plan(analytics.complaints_per_capita_report(t.fact, t.dim_borough))
+    plan = executed_plan(analytics.complaints_per_capita_report(t.labelled, t.boroughs))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
@@ -48,3 +48,24 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     assert "content" not in listing
     report = physical_plan(audits.raw_load_report(spark, sf001))
     assert "raw_data" not in report and "ReadSchema: struct<filename:string,extracted_at:timestamp_ntz>" in report
+
+
+def test_reports_scan_the_raw_table_once_and_keep_facts_off_label_shuffles(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")   # below the size of the raw table
+    try:
+        reports = [complaint_tables(spark, sf001).summary] + [job(spark, sf001) for job in (
+            analytics.dashboard_measures_by_borough, analytics.dashboard_overall_kpis, analytics.monthly_resolution_trend,
+            analytics.complaints_per_capita, analytics.median_response_by_category, analytics.complaints_star_view,
+            analytics.weekly_volume_by_category, analytics.response_time_by_borough_month)]
+        for df in reports:
+            plan = physical_plan(df)
+            assert plan.count("complaints_raw.parquet") == 1
+            assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_check_suites_read_a_table_written_once(spark, sf001):
+    for job in (checks.staging_checks, checks.enriched_checks, checks.dimension_checks, checks.summary_checks):
+        assert "complaints_raw.parquet" not in physical_plan(job(spark, sf001))

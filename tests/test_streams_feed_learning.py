@@ -116,14 +116,16 @@ def test_page_plan_caps_the_last_page():
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_response_model_beats_median_baseline(spark, data_root, folder):
     t = complaint_tables(spark, os.path.join(data_root, folder))
-    predictions, scores = learning.response_model_report(t.enriched)
+    train, test = learning.split_by_time(t.enriched)
+    predictions = learning.predict_response(learning.fit_response_model(train), test)
+    scores = learning.response_model_scores(train, predictions)
     assert scores["model"] <= 0.85 * scores["baseline"]
     assert predictions.where("predicted_hours < 0").count() == 0
 
 
 def test_volume_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
     t = complaint_tables(spark, os.path.join(data_root, "sf0.1"))
-    counts = learning.daily_category_counts(t.fact, t.dim_complaint_type).cache()
+    counts = learning.daily_category_counts(t.labelled).cache()
     origin = counts.where("created_date < date'2025-06-15'").agg(F.max("created_date")).first()[0]
     history = counts.where(F.col("created_date") <= F.lit(origin))
     forecast = learning.forecast_volume(history, origin)
