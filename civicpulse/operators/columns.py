@@ -71,12 +71,16 @@ def json_text_fields(raw: Column, keys: Iterable[str]) -> Column:
 
 def flatten_payload(raw: DataFrame, raw_col: str = "raw_data",
                     fields: Sequence[tuple[str, str, str]] = FEED_FIELDS,
-                    keep: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence[str] = (), parse_once: bool = False) -> DataFrame:
     """Typed, uncleaned columns from the JSON payload plus the lineage columns; one row per input row.
 
     ``keep`` names raw columns carried through unchanged after the lineage columns.
+    With ``parse_once``, the record comes out of a generator. Filters on its
+    columns stay above that; otherwise Spark moves them below the parse and
+    parses the record again for each condition.
     """
-    parsed = raw.select(json_text_fields(F.col(raw_col), [k for _, k, _ in fields]).alias("_p"),
+    record = json_text_fields(F.col(raw_col), [k for _, k, _ in fields])
+    parsed = raw.select((F.explode(F.array(record)) if parse_once else record).alias("_p"),
                         "extracted_at", F.col("filename").alias("source_filename"), "source_relation",
                         *keep)
     out = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from civicpulse.functions.keys import md5_hex
 from civicpulse.operators.columns import (
-    LINEAGE_COLUMNS, PAYLOAD_COLUMNS, age_bucket, as_of_literal, calendar_parts, clean_payload,
+    FEED_FIELDS, LINEAGE_COLUMNS, PAYLOAD_COLUMNS, age_bucket, as_of_literal, calendar_parts, clean_payload,
     density, flatten_payload, lifecycle_flags, presence_flags, response_time,
 )
 from civicpulse.operators.relational import (
@@ -63,10 +63,16 @@ def base_complaints(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def staged_complaints(raw: DataFrame) -> DataFrame:
     """Cleaned complaints, one per id: the latest delivered row, dropped when its id or
-    creation time is missing (an older valid row never replaces it)."""
-    cleaned = clean_payload(base_complaints(raw, keep=("raw_data",)))
-    latest = latest_per_key(cleaned, ["complaint_id"], latest_row_order(), drop_null_keys=True)
-    return latest.where(F.col("created_at").isNotNull()).select(*BASE_COLUMNS)
+    creation time is missing (an older valid row never replaces it).
+
+    Only these two fields are parsed to find the latest rows, so the shuffle
+    carries raw rows; the whole record is parsed for the rows that remain.
+    """
+    deciding = [field for field in FEED_FIELDS if field[0] in ("complaint_id", "created_at")]
+    keyed = flatten_payload(raw, fields=deciding, keep=("raw_data",)).withColumn("complaint_id", F.trim("complaint_id"))
+    latest = latest_per_key(keyed, ["complaint_id"], latest_row_order(), drop_null_keys=True) \
+        .where(F.col("created_at").isNotNull()).withColumnRenamed("source_filename", "filename")
+    return clean_payload(flatten_payload(latest, parse_once=True)).select(*BASE_COLUMNS)
 
 
 def enriched_complaints(staged: DataFrame, as_of: str | dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:

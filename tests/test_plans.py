@@ -14,9 +14,13 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_parses_json_once_and_limits_groups_before_the_shuffle(spark, sf001):
-    plan = physical_plan(M.staged_complaints(read_raw(spark, sf001)))
-    assert plan.count("from_json(") == 1
+def test_staging_shuffles_raw_rows_and_limits_groups_before_the_shuffle(spark, sf001):
+    staged = M.staged_complaints(read_raw(spark, sf001))
+    for df in (staged, staged.where("status = 'Closed' and closed_at > created_at")):
+        plan = physical_plan(df)
+        assert plan.count("from_json(") == 2   # two fields of every row, then the whole record of the latest rows
+        below_shuffle = plan[plan.find("Exchange hashpartitioning(complaint_id"):]
+        assert below_shuffle.count("from_json(") == 1 and "agency_code" not in below_shuffle
     partial = plan.find("WindowGroupLimit")
     exchange = plan.find("Exchange hashpartitioning(complaint_id")
     assert "Partial" in plan and -1 < exchange < plan.rfind("WindowGroupLimit")
