@@ -60,18 +60,6 @@ def append_sentinel(dim: DataFrame, row: Mapping[str, Column]) -> DataFrame:
     return dim.unionByName(one)
 
 
-def resolve_foreign_key(fact: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,
-                        sentinel_key: Column) -> DataFrame:
-    """Fetch a dimension's surrogate key by natural key; unmatched rows get the sentinel's key.
-
-    The dimension side is joined with a left join (AQE picks broadcast when it
-    is small); the sentinel key is a literal, so no cross join is needed.
-    """
-    keys = dim.select(F.col(natural_key).alias("_nk"), F.col(surrogate).alias("_sk"))
-    joined = fact.join(keys, fact[natural_key].eqNullSafe(keys["_nk"]), "left")
-    return joined.withColumn(surrogate, F.coalesce("_sk", sentinel_key)).drop("_nk", "_sk")
-
-
 def count_flags(flags: Mapping[str, Column], total: str | None = "total") -> list[Column]:
     """Aggregate expressions: ``count(*)`` and one ``count_if`` per flag."""
     out = [F.count(F.lit(1)).alias(total)] if total else []

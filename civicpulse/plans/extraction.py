@@ -36,13 +36,17 @@ def page_profiles(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return profile_elements(elements, "path")
 
 
-def run_totals(profiles: DataFrame, skipped_pages: DataFrame | None = None) -> DataFrame:
-    """One row: pages landed, records and the summed quality counters (plus skipped pages)."""
+def lost_pages(records: DataFrame) -> DataFrame:
+    """Offsets of the pages that the feed did not deliver; a read with ``on_error="skip"`` marks them."""
+    return records.where(F.col("position") < 0).select("page_offset")
+
+
+def run_totals(profiles: DataFrame, records: DataFrame, started: dt.datetime) -> DataFrame:
+    """One row: pages landed, records, the summed quality counters, pages lost and seconds since ``started``."""
     totals = profiles.agg(F.count(F.lit(1)).alias("files"),
                           *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in PROFILE_COLUMNS])
-    if skipped_pages is not None:
-        totals = totals.withColumn("skipped_pages", F.lit(skipped_pages.count()).cast("bigint"))
-    return totals
+    return totals.withColumns({"lost_pages": F.lit(lost_pages(records).count()).cast("bigint"),
+                               "duration_seconds": F.lit((dt.datetime.now() - started).total_seconds())})
 
 
 def extract_to_landing(records: DataFrame, landing_root: str, run_ts: dt.datetime) -> DataFrame:

@@ -98,6 +98,12 @@ def landed_file_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_listing_of(t.landed, t.raw)
 
 
+def arrow_uri(root: str) -> str:
+    """A folder as Arrow names it: the Hadoop schemes ``s3a`` and ``s3n`` are ``s3`` there."""
+    scheme, colon, rest = root.partition("://")
+    return f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else root
+
+
 def _write_files(root: str):
     """A ``mapInPandas`` function writing records sorted by ``path`` as one JSON array file per path.
 
@@ -152,17 +158,12 @@ def land_records(records: DataFrame, root: str, order: list | None = None) -> Da
     file is written by one task in one sequential pass. Files are written
     through Arrow's file systems, so any URI they support works.
     """
+    root = arrow_uri(root)
     sort_cols = ["path", *(order or [])]
     ordered = records.repartition("path").sortWithinPartitions(*sort_cols).select("path", "record")
     return ordered.mapInPandas(_write_files(root), "path string, records bigint")
 
 
-def land_pages(pages: DataFrame, root: str) -> DataFrame:
-    """Write pages ``(path, records: array<string>)`` already grouped into arrays (small pages)."""
-    rows = pages.select("path", F.posexplode("records").alias("_pos", "record"))
-    return land_records(rows, root, order=["_pos"])
-
-
 def pages_from_raw(raw: DataFrame, relation: str = "S3") -> DataFrame:
     """Stand-in pages: raw rows of file loads, one record per row, repeats kept, keyed by file name."""
     return raw.where(F.col("source_relation") == relation) \
