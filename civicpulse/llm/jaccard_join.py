@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from civicpulse.llm.blocks import QUESTIONS, aligned, answered, by_bucket, in_blocks, opened, pack_arrays, questions, unpack_arrays
 from civicpulse.llm.components import connected_components
@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 SET_BUCKET_BYTES, SHINGLE_BUCKET_BYTES = 256 << 20, 16 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 PROFILE = ("doc_id long, n_shingles long, set_id long, n_shared int, centrality double, "
-           "rarest array<bigint>, lowest array<bigint>, shared binary, sketch array<bigint>")
+           "rarest array<bigint>, lowest array<bigint>, shared binary, sketch array<bigint>, block int, place int")
 SKETCH_LONGS = 16
 #: Two sets of a and b shingles are similar if 7 * common >= 3 * (a + b), which is common / union >= 3 / 4.
 SIMILAR = "7 * {common} >= 3 * ({a} + {b})"
@@ -78,7 +78,7 @@ def _holders(bucket: pa.Table) -> pa.Table:
 
 def profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: size and fingerprint of its set and, once for each set that may have a partner,
-    the shingles that it shares with others and its prefixes under both orders."""
+    the shingles that it shares with others and its prefixes under both orders. ``block`` and ``place`` name the row."""
     blocks = in_blocks(docs, id_col, text_col)
     set_buckets, shingle_buckets = blocks.buckets(SET_BUCKET_BYTES), blocks.buckets(SHINGLE_BUCKET_BYTES)
 
@@ -104,7 +104,7 @@ def profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int32()), "bucket": pa.array(asked, pa.int32()),
                          "body": pa.array([dealt[first[b]:first[b + 1]].tobytes() for b in asked], pa.binary())})
 
-    def profile(block, answers):
+    def profile(key, block, answers):
         ids, sets, prints = sets_of(block) if block.num_rows else ([], [], [])
         kinds = answers.column("bucket").to_numpy()
         mine = first_sets(prints, answers.filter(pa.array(kinds >= 0)))
@@ -114,16 +114,17 @@ def profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         for bucket, body in zip(kinds, answers.column("body"), strict=True):
             if bucket < 0:
                 holders[order[first[-1 - bucket]:first[-bucket]]] = unpack_arrays(body.as_py(), np.uint16)[0]
-        rows = [[i, len(s), int(p.view(np.int64)[0]) if len(p) else None, None, None, None, None, None, None] for i, s, p in zip(ids, sets, prints, strict=True)]
+        rows = [[i, len(s), int(p.view(np.int64)[0]) if len(p) else None, *[None] * 6, key[0].as_py(), place]
+                for place, (i, s, p) in enumerate(zip(ids, sets, prints, strict=True))]
         for i, held in zip(mine, np.split(holders, np.cumsum([len(sets[i]) for i in mine])[:-1]), strict=False):
             n, shared = len(sets[i]), held > 1
             common = sets[i][shared]
             prefix = n - -(-3 * n // 4) + 1 - (n - len(common))  # what single shingles leave of it
             if 4 * len(common) >= 3 * n and prefix > 0:
                 by_rarity = common[np.lexsort((common, held[shared]))]
-                rows[i][3:] = [len(common), len(common) / n + float(np.log1p(held[shared]).mean()) / 1000, by_rarity[:prefix].view(np.int64).tolist(),
-                               common[:prefix].view(np.int64).tolist(), common.tobytes(), parity_sketch(sets[i]).tolist()]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
+                rows[i][3:9] = [len(common), len(common) / n + float(np.log1p(held[shared]).mean()) / 1000, by_rarity[:prefix].view(np.int64).tolist(),
+                                common[:prefix].view(np.int64).tolist(), common.tobytes(), parity_sketch(sets[i]).tolist()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int32()]
         names = [c.split()[0] for c in PROFILE.split(", ")]
         return pa.table({n: pa.array([r[k] for r in rows], t) for k, (n, t) in enumerate(zip(names, types, strict=True))})
 
@@ -180,14 +181,8 @@ def _pairs_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return under("rarest").join(under("lowest"), ["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar documents.
-
-    Words are separated by ASCII white space and compared in ASCII lower case.
-    Null and blank texts have an empty set and are similar to nothing. Rows with
-    equal ids count as one document for ``component_id``; a document without an
-    id gets the smallest id of its group, or null.
-    """
+def _grouped_sets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The stored profiles, and for each set its group (``component``) and its ``first`` row: smallest id, null ids last."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "shingle-sets")
     profiles(docs, id_col, text_col).write.parquet(folder)
@@ -198,14 +193,54 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     central = spark.read.parquet(f"{folder}-central")
     between = similar_pairs(_pairs_between(sets, connected_components(central)), sets)
     groups = connected_components(central.union(between))
-    members = (stored.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "block", "place")).alias("first")
+    members = (stored.where("set_id is not null").groupBy("set_id").agg(first)
                .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    smallest = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    return stored, members
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar documents.
+
+    Words are separated by ASCII white space and compared in ASCII lower case.
+    Null and blank texts have an empty set and are similar to nothing. Rows with
+    equal ids count as one document for ``component_id``; a document without an
+    id gets the smallest id of its group, or null.
+    """
+    stored, members = _grouped_sets(docs, id_col, text_col)
+    smallest = members.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = members.join(smallest, "component").select("set_id", "component_id")
     return (stored.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
             .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``docs`` with exactly one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by their place, not by their id: of a row given twice
+    one stays, also without an id, and rows that share an id but not a text are
+    judged each for itself. Null and blank texts all stay.
+    """
+    stored, members = _grouped_sets(docs, id_col, text_col)
+    chosen = (members.groupBy("component").agg(F.min("first").alias("first")).select("first.block", "first.place")
+              .union(stored.where("set_id is null").select("block", "place")))
+    names = docs.columns
+    blocks = in_blocks(docs, id_col, text_col, names)
+
+    def keep(key, block, chosen):
+        if not block.num_rows:
+            return pa.table({c: [] for c in names})
+        places = np.sort(chosen.column("place").to_numpy())
+        rows, ids, texts = opened(block)
+        out = {id_col: pa.array([ids[i] for i in places], pa.int64()), text_col: pa.array([texts[i] for i in places], pa.binary())}
+        rows = rows.take(pa.array(places, pa.int64()))
+        return pa.table({c: out[c] if c in out else rows.column(c) for c in names})
+
+    binary = T.StructType([T.StructField(f.name, {id_col: T.LongType(), text_col: T.BinaryType()}.get(f.name, f.dataType)) for f in docs.schema])
+    kept = blocks.grouped().cogroup(chosen.groupBy("block")).applyInArrow(keep, binary)
+    return kept.withColumn(text_col, F.col(text_col).cast("string"))
+
+
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates of each document."""
     return near_duplicate_groups(scan_table(spark, base_dir, "documents", ["doc_id", "text"]))

@@ -32,10 +32,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Documents without an id stay."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, the one with the smallest id."""
+    return jaccard_join.remove_near_duplicates(docs)
 
 
 def repeated_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from civicpulse.llm import (blocks, chat_examples, chunked_bpe, decontamination, earlier_copies, hidden_markov,
                             jaccard_join, quality_rules, substring_dedup, token_counts, token_files)
 from civicpulse.llm.encoding import tokenizer_path
@@ -266,3 +267,12 @@ def test_null_ids_and_repeated_rows(spark, texts):
     assert sorted(groups, key=str) == sorted([(None, None), (None, None), (4, 4), (4, 4), (5, 4)], key=str)
     assert chunked_bpe.encode_texts(table, tokenizer_path()).count() == 5
     assert hashlib.sha256(b"").hexdigest()  # digests of empty results are defined
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, texts, tmp_path):
+    a, b, c = (texts[i] for i in (0, 2, 4))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, a), (2, c), (3, None)], "doc_id long, text string")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:  # all but the encoding
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, a), (None, b), (2, c)], key=str)
