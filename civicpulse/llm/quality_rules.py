@@ -22,7 +22,7 @@ RULES = {
     "too_few_words": "n_words < 20",
     "repeated_windows": "100 * n_repeat_words > 30 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * dup_line_chars > 3 * line_chars",
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "few_distinct_words": "n_words >= 50 and 10 * n_distinct_words < n_words",
 }
@@ -42,7 +42,7 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_few_words", "repeated_windows"))
-STANDARD = Policy("standard", 1, tuple(RULES))
+STANDARD = Policy("standard", 2, tuple(RULES))
 
 
 def _repeated_window_words(words: Column) -> Column:
@@ -76,8 +76,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` and the measurements that the rules use.
 
     Words are separated by ASCII white space. A repeated line equals an earlier
-    line that has a word. A null text has no words. Input columns with a
-    measurement's name are replaced.
+    line that has a word; ``dup_line_chars`` counts its characters, of ``line_chars``. A
+    null text has no words. Input columns with a measurement's name are replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # Arrays leave the row before it is returned: only counts are kept.
@@ -89,12 +89,16 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
             F.coalesce(_repeated_window_words(w), F.lit(0)).cast("long").alias("n_repeat_words"))).alias("w"),
         _let(lines, lambda x: F.struct(
-            F.size(x).cast("long").alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
+            F.size(x).cast("long").alias("n_lines"), F.length(F.array_join(x, "")).cast("long").alias("line_chars"),
+            _let(F.array_distinct(x), lambda once: F.struct(
+                (F.size(x) - F.size(once)).cast("long").alias("n"),
+                (F.length(F.array_join(x, "")) - F.length(F.array_join(once, ""))).cast("long").alias("chars"))).alias("dup"))).alias("l"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
-    taken = {"n_words", "word_chars", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols"}
+    taken = {"n_words", "word_chars", "n_distinct_words", "n_repeat_words", "n_lines", "line_chars", "n_dup_lines", "dup_line_chars", "n_symbols"}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken]
-    return docs.select(*kept, F.explode(F.array(counts)).alias("_counts")).select(*kept, "_counts.w.*", "_counts.l.*", "_counts.n_symbols")
+    return docs.select(*kept, F.explode(F.array(counts)).alias("_counts")).select(
+        *kept, "_counts.w.*", "_counts.l.n_lines", "_counts.l.line_chars", F.col("_counts.l.dup.n").alias("n_dup_lines"),
+        F.col("_counts.l.dup.chars").alias("dup_line_chars"), "_counts.n_symbols")
 
 
 def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -96,9 +96,20 @@ def test_quality_measurements(docs, texts):
         lines = [x for x in (text or "").split("\n") if WORD.search(x)]
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words) == (len(w), sum(map(len, w)), len(again))
         assert rows[i].n_dup_lines == len(lines) - len(set(lines))
+        assert rows[i].dup_line_chars == sum(map(len, lines)) - sum(map(len, set(lines)))
         assert bool(rows[i].failed_rules & 1) == (len(w) < 20)
 
 
+def failed(spark, text):
+    mask = quality_rules.ledger(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().failed_rules
+    return {rule for bit, rule in enumerate(quality_rules.RULES) if mask >> bit & 1}
+
+
+def test_repeated_lines_weigh_by_their_text(spark, texts):
+    assert failed(spark, f"Chapter\n{texts[2]}\nChapter") == set()
+    assert "repeated_lines" in failed(spark, f"{texts[2]}\nChapter\n{texts[2]}")
+
+
 def test_ablation_counts(docs):
     entries = quality_rules.ledger(docs).select("failed_rules")
     masks = [r.failed_rules for r in entries.collect()]
