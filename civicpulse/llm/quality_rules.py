@@ -16,6 +16,7 @@ from civicpulse.sources.tables import scan_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+PIECE_WORDS = 500
 
 # Rule name -> condition of failing, over the measurements. The place in this list is the rule's bit.
 RULES = {
@@ -24,7 +25,7 @@ RULES = {
     "many_symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * dup_line_chars > 3 * line_chars",
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
-    "few_distinct_words": "n_words >= 50 and 10 * n_distinct_words < n_words",
+    "few_distinct_words": "n_words >= 50 and 10 * piece_distinct_words < n_words",
 }
 
 
@@ -42,7 +43,7 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_few_words", "repeated_windows"))
-STANDARD = Policy("standard", 2, tuple(RULES))
+STANDARD = Policy("standard", 3, tuple(RULES))
 
 
 def _repeated_window_words(words: Column) -> Column:
@@ -67,6 +68,12 @@ def _repeated_window_words(words: Column) -> Column:
     return _let(prints, lambda p: F.when(F.size(F.array_distinct(p)) < F.size(p), count(p)).otherwise(0))
 
 
+def _piece_distinct_words(words: Column) -> Column:
+    """Distinct words, counted anew in every 500 words: the share of distinct words falls as a text grows, this one doesn't."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PIECE_WORDS))
+    return F.aggregate(F.transform(starts, lambda i: F.size(F.array_distinct(F.slice(words, i, PIECE_WORDS)))), F.lit(0), lambda total, x: total + x)
+
+
 def _let(value: Column, body) -> Column:
     """``body`` over a value that is computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -87,6 +94,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         _let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
+            _piece_distinct_words(w).cast("long").alias("piece_distinct_words"),
             F.coalesce(_repeated_window_words(w), F.lit(0)).cast("long").alias("n_repeat_words"))).alias("w"),
         _let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"), F.length(F.array_join(x, "")).cast("long").alias("line_chars"),
@@ -94,7 +102,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 (F.size(x) - F.size(once)).cast("long").alias("n"),
                 (F.length(F.array_join(x, "")) - F.length(F.array_join(once, ""))).cast("long").alias("chars"))).alias("dup"))).alias("l"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
-    taken = {"n_words", "word_chars", "n_distinct_words", "n_repeat_words", "n_lines", "line_chars", "n_dup_lines", "dup_line_chars", "n_symbols"}
+    taken = {"n_words", "word_chars", "n_distinct_words", "piece_distinct_words", "n_repeat_words",
+             "n_lines", "line_chars", "n_dup_lines", "dup_line_chars", "n_symbols"}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken]
     return docs.select(*kept, F.explode(F.array(counts)).alias("_counts")).select(
         *kept, "_counts.w.*", "_counts.l.n_lines", "_counts.l.line_chars", F.col("_counts.l.dup.n").alias("n_dup_lines"),

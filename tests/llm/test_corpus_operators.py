@@ -97,6 +97,7 @@ def test_quality_measurements(docs, texts):
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words) == (len(w), sum(map(len, w)), len(again))
         assert rows[i].n_dup_lines == len(lines) - len(set(lines))
         assert rows[i].dup_line_chars == sum(map(len, lines)) - sum(map(len, set(lines)))
+        assert rows[i].piece_distinct_words == sum(len(set(w[j:j + 500])) for j in range(0, len(w), 500))
         assert bool(rows[i].failed_rules & 1) == (len(w) < 20)
 
 
@@ -110,6 +111,13 @@ def test_repeated_lines_weigh_by_their_text(spark, texts):
     assert "repeated_lines" in failed(spark, f"{texts[2]}\nChapter\n{texts[2]}")
 
 
+def test_long_texts_may_repeat_their_words(spark):
+    rng = np.random.default_rng(4)
+    said = lambda n_words, n: " ".join(rng.choice([f"word{i}" for i in range(n_words)], n))
+    assert failed(spark, said(400, 12_000)) == set()
+    assert failed(spark, said(30, 12_000)) == {"few_distinct_words"}
+
+
 def test_ablation_counts(docs):
     entries = quality_rules.ledger(docs).select("failed_rules")
     masks = [r.failed_rules for r in entries.collect()]
