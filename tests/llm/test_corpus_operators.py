@@ -73,7 +73,9 @@ def test_untouched_texts_keep_their_white_space(docs, texts):
             assert len(WORD.findall(row.text)) == row.n_words - row.n_removed
 
 
-def test_earlier_copies(docs, texts):
+@pytest.mark.parametrize("common", [2, 3, 4096])
+def test_earlier_copies(docs, texts, monkeypatch, common):
+    monkeypatch.setattr(earlier_copies, "COMMON_ANCHOR", common)
     rows = {r.doc_id: r for r in earlier_copies.remove_earlier_copies(docs).collect()}
     first = {}
     for i, text in texts.items():
@@ -87,6 +89,11 @@ def test_earlier_copies(docs, texts):
         assert bytes(rows[i].kept) == bytes(x for x, g in zip(data, gone) if not g)
 
 
+def test_a_common_window_is_sent_once():
+    prints, ids = np.array([7, 9, 7, 7], np.uint64), np.array([5, 1, 3, 8])
+    assert [x.tolist() for x in earlier_copies.distinct_windows(prints, ids, ids)] == [[7, 9], [3, 1], [8, 1]]
+
+
 def test_quality_measurements(docs, texts):
     rows = {r.doc_id: r for r in quality_rules.ledger(docs).collect()}
     for i, text in texts.items():
