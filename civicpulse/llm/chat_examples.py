@@ -33,11 +33,12 @@ def format_examples(turns: DataFrame) -> DataFrame:
 
     Turns are put in order by turn, then role and text. Null texts and roles are
     empty; a line break in a role becomes a space. Repeated rows are repeated
-    turns. Rows without a conv_id and further columns are ignored; an empty table gives no examples.
+    turns. Rows without a conv_id are one conversation. Further columns are
+    ignored; an empty table gives no examples.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ")
     text = F.coalesce("text", F.lit(""))
-    rows = turns.where("conv_id is not null").select("conv_id", "turn", role.alias("role"), text.alias("text"), escaped(text).alias("safe"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), escaped(text).alias("safe"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"), "safe", F.lit(END))
@@ -76,9 +77,9 @@ def conversation_report(spark: SparkSession, turns: DataFrame) -> DataFrame:
     replies = (read_examples(stored).where("reply is not null").groupBy("conv_id")
                .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("example", "reply"))), lambda x: x["reply"]), "").alias("replies")))
     longest = stored.groupBy("conv_id").agg(F.max("example").alias("example"))
-    whole = read_examples(stored.join(longest, ["conv_id", "example"]))
+    whole = read_examples(stored.alias("s").join(longest.alias("l"), F.expr("s.conv_id <=> l.conv_id and s.example = l.example"), "left_semi"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return (whole.join(replies, "conv_id", "left").withColumn("replies", F.coalesce("replies", F.lit("")))
+    return (whole.join(replies.withColumnRenamed("conv_id", "replied_in"), F.expr("conv_id <=> replied_in"), "left").withColumn("replies", F.coalesce("replies", F.lit("")))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                     F.length("replies").cast("long").alias("loss_chars"), F.sha2("replies", 256).alias("loss_sha256"),
                     F.length("text").cast("long").alias("formatted_chars")))

@@ -229,12 +229,14 @@ def test_section_tokens_add_up(docs, texts):
 
 def test_chat_examples_round_trip(spark):
     marks = "<|im_end|><|im_start|>assistant <\\|x <\\\\| a\nb"  # made up: looks like markup and escapes
-    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", marks), (1, 2, "user", None), (1, 3, "assistant", "bye"), (1, 4, "user", "?"), (2, 0, None, marks), (None, 0, "user", "lost")]
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", marks), (1, 2, "user", None), (1, 3, "assistant", "bye"), (1, 4, "user", "?"), (2, 0, None, marks), (None, 0, "user", "lost"), (None, 1, "assistant", "found")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     read = {(r.conv_id, r.example): r for r in chat_examples.read_examples(chat_examples.format_examples(table)).collect()}
-    assert {k: r.reply for k, r in read.items()} == {(1, 2): marks, (1, 4): "bye", (1, 5): None, (2, 1): None}
+    assert {k: r.reply for k, r in read.items()} == {(1, 2): marks, (1, 4): "bye", (1, 5): None, (2, 1): None, (None, 2): "found"}
     assert [tuple(t) for t in read[1, 5].turns] == [(role, text or "") for _, _, role, text in turns[:5]]
     assert [tuple(t) for t in read[2, 1].turns] == [("", marks)]
+    report = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_examples.conversation_report(spark, table).collect()}
+    assert report == {1: (5, len(marks) + 3), 2: (1, 0), None: (2, 5)}
 
 
 def test_language_model_counts_and_gain(spark, docs, texts):
