@@ -29,8 +29,7 @@ LONGEST = 5
 MIN_COUNT = 100
 SAMPLE = 0.1
 BUFFER_BYTES = 8 << 20      # text counted at a time in a task; a longer text takes several pieces
-FILTER_BITS = 27            # 16 MB, whatever the size of the corpus
-SLICE_BITS = 16
+LEAST_BITS, MOST_BITS = 16, 27  # size of a filter: 16 bits for each member, and never more than 16 MB
 BREAK = b"\xff"             # no byte of UTF-8 text
 UPPER, LOWER, ENDS = bytes(range(65, 91)), bytes(range(97, 123)), b".,;:!?\n\x0b\x0c\r"
 FOLDED = bytes.maketrans(UPPER + ENDS + b"\t", LOWER + BREAK * len(ENDS) + b" ")
@@ -71,43 +70,46 @@ def _longer(prints: np.ndarray, last: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _bits(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The two places of a fingerprint in a filter."""
-    shift = np.uint64(64 - FILTER_BITS)
+    shift = np.uint64(64 - bits)
     return prints >> shift, (prints * np.uint64(0xD6E8FEB86659FD93)) >> shift
 
 
 class Filter:
     """A set of fingerprints as bits: always true for members, rarely for others."""
 
-    def __init__(self, slices: list[tuple[int, bytes]]):
-        self.body = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-        size = 1 << SLICE_BITS - 3
+    def __init__(self, bits: int, slices: list[tuple[int, bytes]]):
+        self.bits = bits
+        self.body = np.zeros(1 << bits - 3, np.uint8)
+        size = 1 << LEAST_BITS - 3
         for number, body in slices:
             self.body[number * size:(number + 1) * size] = np.frombuffer(body, np.uint8)
 
     def holds(self, prints: np.ndarray) -> np.ndarray:
         found = np.ones(len(prints), bool)
-        for place in _bits(prints):
+        for place in _places(prints, self.bits):
             found &= (self.body[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         return found
 
 
 def filter_of(prints: DataFrame) -> Filter:
-    """The filter of a column ``print``, put together from packed slices: at most its fixed size reaches the driver."""
+    """The filter of a column ``print``, put together from packed slices: at most 16 MB reach the driver."""
+    prints = written_once(prints.select("print"), "proposed")
+    bits = min(max((16 * prints.count()).bit_length(), LEAST_BITS), MOST_BITS)
+
     def places(batches):
         for batch in batches:
-            both = np.unique(np.concatenate(_bits(batch.column(0).to_numpy().view(np.uint64)))).astype(np.int64)
-            yield pa.record_batch({"slice": pa.array((both >> SLICE_BITS).astype(np.int32)), "place": pa.array((both & (1 << SLICE_BITS) - 1).astype(np.int32))})
+            both = np.unique(np.concatenate(_places(batch.column(0).to_numpy().view(np.uint64), bits))).astype(np.int64)
+            yield pa.record_batch({"slice": pa.array((both >> LEAST_BITS).astype(np.int32)), "place": pa.array((both & (1 << LEAST_BITS) - 1).astype(np.int32))})
 
     def packed(group: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << SLICE_BITS, np.uint8)
-        bits[group.column("place").to_numpy()] = 1
-        return pa.table({"slice": group.column("slice")[:1], "body": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+        held = np.zeros(1 << LEAST_BITS, np.uint8)
+        held[group.column("place").to_numpy()] = 1
+        return pa.table({"slice": group.column("slice")[:1], "body": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
 
-    slices = (prints.select("print").mapInArrow(places, "slice int, place int").distinct()
-              .groupBy("slice").applyInArrow(packed, "slice int, body binary"))
-    return Filter([(r["slice"], r["body"]) for r in slices.collect()])
+    slices = prints.mapInArrow(places, "slice int, place int").distinct().groupBy("slice").applyInArrow(packed, "slice int, body binary")
+    return Filter(bits, [(r["slice"], r["body"]) for r in slices.collect()])
 
 
 def _buffers(batches, buffer_bytes: int) -> Iterator[tuple[str, Words]]:
@@ -220,6 +222,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         latest = written_once(
             counted.groupBy("lang", "phrase", "length", "proposed", "print").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrases")
+        shared.destroy()
         missed = latest.where(F.col("length").between(1, LONGEST - 1))
         missed = missed.where(~F.col("proposed")) if grown is None else missed.join(found, ["lang", "phrase"], "left_anti")
         found = latest if found is None else found.union(latest)
