@@ -1,14 +1,15 @@
 """Phrases that hold together: words that follow each other more often than chance, found by Toivonen's method.
 
 A sample of the documents proposes phrases that may be frequent. One pass over
-all documents then counts exactly the proposed phrases and their negative
-border: phrases that were not proposed although both parts that leave out one
-end word were. A phrase of the border that turns out frequent shows what the
-sample missed, so another pass counts what may grow from it, until nothing new
+all documents then counts the proposed phrases and their negative border:
+phrases that were not proposed although both parts that leave out one end word
+were. A phrase of the border that turns out frequent shows what the sample
+missed, so another pass counts what may grow from it, until nothing new
 appears. The sample decides how much is counted, never the result.
 
-Tasks learn of proposed phrases through a bit filter of fixed size. It may
-propose too much, which costs a few more exact counts, and never too little.
+These passes count fingerprints, which can only make a phrase look more frequent
+than it is. A last pass counts the words themselves of all phrases that are left.
+Tasks learn of a set of phrases through a bit filter, which never misses a member.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LONGEST = 5
 MIN_COUNT = 100
 SAMPLE = 0.1
 BUFFER_BYTES = 8 << 20      # text counted at a time in a task; a longer text takes several pieces
+BUCKET_BYTES = 16 << 20      # text whose phrases one task adds up
 LEAST_BITS, MOST_BITS = 16, 27  # size of a filter: 16 bits for each member, and never more than 16 MB
 BREAK = b"\xff"             # no byte of UTF-8 text
 UPPER, LOWER, ENDS = bytes(range(65, 91)), bytes(range(97, 123)), b".,;:!?\n\x0b\x0c\r"
@@ -49,7 +51,7 @@ class Words:
         self.ids = numbered.indices.to_numpy().astype(np.int64)
         known = numbered.dictionary.to_pylist()
         seed = xxhash.xxh64_intdigest(lang.encode())
-        self.prints = np.array([xxhash.xxh64_intdigest(w, seed) for w in known], np.uint64)
+        self.prints = _of_length(np.array([xxhash.xxh64_intdigest(w, seed) for w in known], np.uint64), 1)
         self.real = np.array([w != BREAK + b" " for w in known], bool)
 
     def pieces(self, size: int) -> Iterator[tuple[int, int, int]]:
@@ -62,12 +64,16 @@ class Words:
         return self.spaced[self.bounds[at]:self.bounds[at + length] - 1]
 
 
-def _longer(prints: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Fingerprints of phrases from those without the last word and those of the last words."""
+def _longer(prints: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of phrases from those without the last word and those of the last words; three bits hold the length."""
     x = prints * np.uint64(0x9E3779B97F4A7C15) + last
     x ^= x >> np.uint64(29)
     x *= np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+    return _of_length(x ^ (x >> np.uint64(32)), length)
+
+
+def _of_length(prints: np.ndarray, length: int) -> np.ndarray:
+    return prints & ~np.uint64(7) | np.uint64(length)
 
 
 def _places(prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,77 +133,114 @@ def _buffers(batches, buffer_bytes: int) -> Iterator[tuple[str, Words]]:
     yield from ((lang, Words(lang, texts)) for lang, texts in held.items())
 
 
-def _sample_counts(batches, buffer_bytes: int):
-    """Fingerprints of all phrases with their number, for the sample."""
+def _dealt(prints: list[np.ndarray], n_buckets: int) -> pa.RecordBatch:
+    """Fingerprints with their number, one packed row for each bucket: first those that occur once."""
+    every = np.concatenate(prints) if prints else np.zeros(0, np.uint64)
+    codes, once = pd.factorize(every)
+    n = np.bincount(codes, minlength=len(once))
+    order = np.lexsort((n > 1, once % np.uint64(n_buckets)))
+    once, n = once[order], n[order]
+    bounds = np.searchsorted(once % np.uint64(n_buckets), np.arange(n_buckets + 1))
+    buckets = np.flatnonzero(np.diff(bounds))
+    parts = [(once[bounds[i]:bounds[i + 1]], n[bounds[i]:bounds[i + 1]]) for i in buckets]
+    return pa.record_batch({"bucket": pa.array(buckets.astype(np.int32)), "prints": pa.array([p.tobytes() for p, _ in parts], pa.binary()),
+                            "more": pa.array([c[c > 1].astype(np.uint32).tobytes() for _, c in parts], pa.binary())})
+
+
+PACKED = "bucket int, prints binary, more binary"
+
+
+def _frequent(least: int):
+    """Fingerprints of a bucket that occur ``least`` times or more, with the phrase's length."""
+    def summed(bucket: pa.Table) -> pa.Table:
+        prints, numbers = [], []
+        for body, more in zip(bucket.column("prints").to_pylist(), bucket.column("more").to_pylist()):
+            prints.append(np.frombuffer(body, np.uint64))
+            more = np.frombuffer(more, np.uint32)
+            numbers.append(np.concatenate((np.ones(len(prints[-1]) - len(more), np.uint32), more)))
+        codes, once = pd.factorize(np.concatenate(prints))
+        found = once[np.bincount(codes, weights=np.concatenate(numbers)) >= least]
+        return pa.table({"print": pa.array(found.view(np.int64)), "length": pa.array((found & np.uint64(7)).astype(np.int32))})
+    return lambda counted: counted.groupBy("bucket").applyInArrow(summed, "print bigint, length int")
+
+
+def _sample_phrases(batches, buffer_bytes: int, n_buckets: int):
+    """All phrases of the sample."""
     for _, words in _buffers(batches, buffer_bytes):
         for start, stop, reach in words.pieces(buffer_bytes // 4):
-            ids = words.ids[start:reach]
-            last, real = words.prints[ids], words.real[ids]
-            prints, whole = last, real
+            last, real = words.prints[words.ids[start:reach]], words.real[words.ids[start:reach]]
+            prints, whole, out = last, real, []
             for length in range(1, LONGEST + 1):
                 if length > 1:
-                    prints = _longer(prints[:-1], last[length - 1:])
+                    prints = _longer(prints[:-1], last[length - 1:], length)
                     whole = whole[:-1] & real[length - 1:]
-                own = prints[:stop - start][whole[:stop - start]]
-                codes, once = pd.factorize(own)
-                yield pa.record_batch({"print": pa.array(once.view(np.int64)), "n": pa.array(np.bincount(codes, minlength=len(once)))})
+                out.append(prints[:stop - start][whole[:stop - start]])
+            yield _dealt(out, n_buckets)
 
 
-def _border_counts(proposed: Filter, grown: Filter | None, buffer_bytes: int):
-    """A task that counts phrases whose longest proper parts are all proposed.
+def _border_phrases(batches, proposed: Filter, grown: Filter | None, buffer_bytes: int, n_buckets: int):
+    """All words, and phrases whose longest proper parts are both proposed.
 
-    With ``grown`` it counts only those of which a part is in that filter, too.
-    Phrases are told apart by their words, not by fingerprints. One row without
-    a phrase has the number of words.
+    With ``grown``: only phrases of which one such part is in that filter, too.
     """
-    def counted(batches):
-        for lang, words in _buffers(batches, buffer_bytes):
-            known = proposed.holds(words.prints) & words.real
-            fresh = grown.holds(words.prints) & words.real if grown else None
-            if grown is None:
-                n = np.bincount(words.ids, minlength=len(known))
-                first = np.full(len(known), -1)
-                first[words.ids[::-1]] = np.arange(len(words.ids))[::-1]
-                yield _rows(lang, words, 1, first[words.real], n[words.real], known[words.real], words.prints[words.real])
-                yield _rows(lang, words, 0, np.zeros(1, np.int64), n[words.real].sum(keepdims=True), np.ones(1, bool), np.zeros(1, np.uint64))
-            for start, stop, reach in words.pieces(buffer_bytes // 4):
-                ids = words.ids[start:reach]
-                last = words.prints[ids]
-                own, prints, member = ids, last, known[ids]
-                new = fresh[ids] if grown else None
-                for length in range(2, LONGEST + 1):
-                    at = np.flatnonzero(member[:-1] & member[1:])   # both parts are proposed
+    for _, words in _buffers(batches, buffer_bytes):
+        known = proposed.holds(words.prints) & words.real
+        fresh = grown.holds(words.prints) & words.real if grown else None
+        for start, stop, reach in words.pieces(buffer_bytes // 4):
+            ids = words.ids[start:reach]
+            last = words.prints[ids]
+            prints, member, new = last, known[ids], fresh[ids] if grown else None
+            out = [] if grown else [last[:stop - start][words.real[ids[:stop - start]]]]
+            for length in range(2, LONGEST + 1):
+                at = np.flatnonzero(member[:-1] & member[1:])
+                if not len(at):
+                    break
+                longer = _longer(prints[at], last[at + length - 1], length)
+                counts = at < stop - start
+                if grown:
+                    counts &= new[at] | new[at + 1]
+                    new = np.zeros(len(member) - 1, bool)
+                    new[at] = grown.holds(longer)
+                out.append(longer[counts])
+                prints, member = np.zeros(len(member) - 1, np.uint64), np.zeros(len(member) - 1, bool)
+                prints[at], member[at] = longer, proposed.holds(longer)
+            yield _dealt(out, n_buckets)
+
+
+def _counted_phrases(batches, found: Filter, buffer_bytes: int):
+    """Phrases in a filter with their words and their number, and the number of all words as the phrase of length 0."""
+    for lang, words in _buffers(batches, buffer_bytes):
+        known = found.holds(words.prints) & words.real
+        yield _rows(lang, words, 0, np.zeros(1, np.int64), words.real[words.ids].sum(keepdims=True))
+        for start, stop, reach in words.pieces(buffer_bytes // 4):
+            ids = words.ids[start:reach]
+            last, member = words.prints[ids], known[ids]
+            own, prints, at = ids, last, np.flatnonzero(member)
+            for length in range(1, LONGEST + 1):
+                if length > 1:
+                    at = np.flatnonzero(member[:-1] & member[1:])
                     if not len(at):
                         break
-                    codes, once = pd.factorize(own[at] * len(known) + ids[at + length - 1])
-                    longer = _longer(prints[at], last[at + length - 1])
-                    size = len(member) - 1
-                    # the parts of the next length: their own numbers, fingerprints and whether they are proposed
-                    own, prints, before = np.zeros(size, np.int64), np.zeros(size, np.uint64), new
-                    own[at], prints[at], member = codes, longer, np.zeros(size, bool)
-                    member[at] = proposed.holds(longer)
-                    counts = at < stop - start
-                    if grown:
-                        counts &= before[at] | before[at + 1]
-                        new = np.zeros(size, bool)
-                        new[at] = grown.holds(longer)
-                    n = np.bincount(codes[counts], minlength=len(once))
-                    first = np.zeros(len(once), np.int64)
-                    first[codes[::-1]] = np.arange(len(at))[::-1]
-                    first = first[n > 0]
-                    yield _rows(lang, words, length, at[first] + start, n[n > 0], member[at[first]], longer[first])
-    return counted
-
-
-COUNTS = "lang string, phrase binary, length int, proposed boolean, print bigint, n bigint"
-
-
-def _rows(lang: str, words: Words, length: int, at: np.ndarray, n: np.ndarray, proposed: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+                    longer = _longer(prints[at], last[at + length - 1], length)
+                    held = found.holds(longer)
+                    at, longer, size = at[held], longer[held], len(member) - 1
+                    # phrases are told apart by the number of their first words and their last word
+                    codes = pd.factorize(own[at] * len(known) + ids[at + length - 1])[0]
+                    own, prints, member = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, bool)
+                    own[at], prints[at], member[at] = codes, longer, True
+                here = at[at < stop - start]
+                _, first, n = np.unique(own[here], return_index=True, return_counts=True)
+                yield _rows(lang, words, length, here[first] + start, n)
+
+
+COUNTS = "lang string, phrase binary, length int, n bigint"
+
+
+def _rows(lang: str, words: Words, length: int, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     ends = words.bounds[at + length] - 1 if length else words.bounds[at]
     phrases = [words.spaced[a:b] for a, b in zip(words.bounds[at].tolist(), ends.tolist())]
     return pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "phrase": pa.array(phrases, pa.binary()),
-                            "length": pa.array(np.full(len(at), length, np.int32)), "proposed": pa.array(proposed),
-                            "print": pa.array(prints.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+                            "length": pa.array(np.full(len(at), length, np.int32)), "n": pa.array(n.astype(np.int64))})
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
@@ -211,24 +254,44 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = max(1, -(-n_bytes // BUCKET_BYTES))
     expected = min_count * sample
     least = max(1, math.floor(expected - 2 * math.sqrt(expected)))
-    proposals = (texts.sample(sample, seed=1).mapInArrow(lambda batches: _sample_counts(batches, buffer_bytes), "print bigint, n bigint")
-                 .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    proposed, grown, found = filter_of(proposals), None, None
+    proposed = filter_of(_frequent(least)(texts.sample(sample, seed=1).mapInArrow(
+        lambda batches: _sample_phrases(batches, buffer_bytes, n_buckets), PACKED)))
+    grown, found = None, None
     while True:
         shared = spark.sparkContext.broadcast((proposed, grown))
-        counted = texts.mapInArrow(lambda batches, shared=shared: _border_counts(*shared.value, buffer_bytes)(batches), COUNTS)
-        latest = written_once(
-            counted.groupBy("lang", "phrase", "length", "proposed", "print").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrases")
+        latest = written_once(_frequent(min_count)(texts.mapInArrow(
+            lambda batches, shared=shared: _border_phrases(batches, *shared.value, buffer_bytes, n_buckets), PACKED)), "phrases")
         shared.destroy()
-        missed = latest.where(F.col("length").between(1, LONGEST - 1))
-        missed = missed.where(~F.col("proposed")) if grown is None else missed.join(found, ["lang", "phrase"], "left_anti")
+        missed = _outside(latest, proposed) if found is None else latest.join(found, "print", "left_anti")
+        missed = missed.where(F.col("length") < LONGEST)
         found = latest if found is None else found.union(latest)
+        proposed = filter_of(found)
         if missed.isEmpty():
-            return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "length", "n").distinct()
-        proposed, grown = filter_of(found.where("length > 0")), filter_of(missed)
+            break
+        grown = filter_of(missed)
+    shared = spark.sparkContext.broadcast(proposed)
+    counts = written_once(
+        texts.mapInArrow(lambda batches: _counted_phrases(batches, shared.value, buffer_bytes), COUNTS)
+        .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrases")
+    shared.destroy()
+    return counts.withColumn("phrase", F.col("phrase").cast("string"))
+
+
+def _outside(phrases: DataFrame, proposed: Filter) -> DataFrame:
+    """Frequent phrases that the sample did not propose."""
+    shared = phrases.sparkSession.sparkContext.broadcast(proposed)
+
+    def kept(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(~shared.value.holds(batch.column("print").to_numpy().view(np.uint64))))
+
+    outside = written_once(phrases.mapInArrow(kept, phrases.schema), "missed")
+    shared.destroy()
+    return outside
 
 
 def _joined(words, start, length):
