@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -207,11 +208,11 @@ def _border_phrases(batches, proposed: Filter, grown: Filter | None, buffer_byte
             yield _dealt(out, n_buckets)
 
 
-def _counted_phrases(batches, found: Filter, buffer_bytes: int):
+def _counted_phrases(batches, found: Filter, buffer_bytes: int, n_buckets: int):
     """Phrases in a filter with their words and their number, and the number of all words as the phrase of length 0."""
     for lang, words in _buffers(batches, buffer_bytes):
         known = found.holds(words.prints) & words.real
-        yield _rows(lang, words, 0, np.zeros(1, np.int64), words.real[words.ids].sum(keepdims=True))
+        yield _in_buckets(lang, [b""], np.zeros(1, np.uint64), words.real[words.ids].sum(keepdims=True), n_buckets)
         for start, stop, reach in words.pieces(buffer_bytes // 4):
             ids = words.ids[start:reach]
             last, member = words.prints[ids], known[ids]
@@ -230,17 +231,35 @@ def _counted_phrases(batches, found: Filter, buffer_bytes: int):
                     own[at], prints[at], member[at] = codes, longer, True
                 here = at[at < stop - start]
                 _, first, n = np.unique(own[here], return_index=True, return_counts=True)
-                yield _rows(lang, words, length, here[first] + start, n)
+                first = here[first]
+                bounds = zip(words.bounds[first + start].tolist(), (words.bounds[first + start + length] - 1).tolist())
+                yield _in_buckets(lang, [words.spaced[a:b] for a, b in bounds], prints[first], n, n_buckets)
 
 
-COUNTS = "lang string, phrase binary, length int, n bigint"
+COUNTS = "lang string, bucket int, phrases array<binary>, prints array<bigint>, n array<bigint>"
 
 
-def _rows(lang: str, words: Words, length: int, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    ends = words.bounds[at + length] - 1 if length else words.bounds[at]
-    phrases = [words.spaced[a:b] for a, b in zip(words.bounds[at].tolist(), ends.tolist())]
-    return pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "phrase": pa.array(phrases, pa.binary()),
-                            "length": pa.array(np.full(len(at), length, np.int32)), "n": pa.array(n.astype(np.int64))})
+def _in_buckets(lang: str, phrases: list[bytes], prints: np.ndarray, n: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Counted phrases, one row for each bucket."""
+    bucket = (prints % np.uint64(n_buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    listed = lambda values: pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), values.take(pa.array(order)))
+    return pa.record_batch({"lang": pa.array([lang] * len(used), pa.string()), "bucket": pa.array(used, pa.int32()), "phrases": listed(pa.array(phrases, pa.binary())),
+                            "prints": listed(pa.array(prints.view(np.int64))), "n": listed(pa.array(n.astype(np.int64)))})
+
+
+def _added_up(least: int):
+    """The phrases of a bucket that occur ``least`` times or more, and the numbers of words."""
+    def summed(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.combine_chunks()
+        rows = pa.table({"lang": bucket.column("lang").take(pc.list_parent_indices(bucket.column("phrases"))), "phrase": pc.list_flatten(bucket.column("phrases")),
+                         "print": pc.list_flatten(bucket.column("prints")), "n": pc.list_flatten(bucket.column("n"))})
+        sums = rows.group_by(["lang", "phrase", "print"]).aggregate([("n", "sum")])
+        length = pc.bit_wise_and(sums.column("print"), 7)
+        out = pa.table({"lang": sums.column("lang"), "phrase": sums.column("phrase").cast(pa.string()), "length": length.cast(pa.int32()), "n": sums.column("n_sum")})
+        return out.filter(pc.or_(pc.equal(length, 0), pc.greater_equal(sums.column("n_sum"), least)))
+    return lambda counted: counted.groupBy("bucket").applyInArrow(summed, "lang string, phrase string, length int, n bigint")
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
@@ -274,11 +293,10 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
             break
         grown = filter_of(missed)
     shared = spark.sparkContext.broadcast(proposed)
-    counts = written_once(
-        texts.mapInArrow(lambda batches: _counted_phrases(batches, shared.value, buffer_bytes), COUNTS)
-        .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("length") == 0)), "phrases")
+    counts = written_once(_added_up(min_count)(texts.mapInArrow(
+        lambda batches: _counted_phrases(batches, shared.value, buffer_bytes, n_buckets), COUNTS)), "phrases")
     shared.destroy()
-    return counts.withColumn("phrase", F.col("phrase").cast("string"))
+    return counts
 
 
 def _outside(phrases: DataFrame, proposed: Filter) -> DataFrame:
