@@ -36,17 +36,23 @@ def page_profiles(records: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return profile_elements(elements, "path")
 
 
-def lost_pages(records: DataFrame) -> DataFrame:
-    """Offsets of the pages that the feed did not deliver; a read with ``on_error="skip"`` marks them."""
-    return records.where(F.col("position") < 0).select("page_offset")
+def page_outcomes(records: DataFrame) -> DataFrame:
+    """One row per page: the requests it took, whether it arrived, and its records."""
+    return records.groupBy("page_offset").agg(
+        F.max("attempts").alias("attempts"), (F.max("position") >= 0).alias("landed"),
+        F.count_if(F.col("position") >= 0).cast("bigint").alias("records"))
 
 
 def run_totals(profiles: DataFrame, records: DataFrame, started: dt.datetime) -> DataFrame:
-    """One row: pages landed, records, the summed quality counters, pages lost and seconds since ``started``."""
+    """One row: pages landed, records, the summed quality counters, pages lost with their offsets, seconds since ``started``.
+
+    Pages that the feed did not deliver are those that a read with ``on_error="skip"`` marks.
+    """
     totals = profiles.agg(F.count(F.lit(1)).alias("files"),
                           *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in PROFILE_COLUMNS])
-    return totals.withColumns({"lost_pages": F.lit(lost_pages(records).count()).cast("bigint"),
-                               "duration_seconds": F.lit((dt.datetime.now() - started).total_seconds())})
+    lost = records.where(F.col("position") < 0).agg(F.count(F.lit(1)).alias("lost_pages"),
+                                                    F.sort_array(F.collect_set("page_offset")).alias("lost_offsets"))
+    return totals.join(lost).withColumn("duration_seconds", F.lit((dt.datetime.now() - started).total_seconds()))
 
 
 def extract_to_landing(records: DataFrame, landing_root: str, run_ts: dt.datetime) -> DataFrame:
@@ -55,3 +61,16 @@ def extract_to_landing(records: DataFrame, landing_root: str, run_ts: dt.datetim
     written = land_records(fetched_records(records, run_ts), landing_root, order=["position"]) \
         .withColumnRenamed("records", "written_records")
     return page_profiles(records, run_ts).join(written, "path", "inner")
+
+
+def extraction_run(records: DataFrame, folder: str, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """A whole run over a feed that may lose pages: every page that arrives is landed as one file under ``folder``.
+
+    Returns the outcome of each page and the run's totals. The fetched records
+    are stored first, because the feed moves between two reads.
+    """
+    started = dt.datetime.now()
+    records.write.parquet(f"{folder}/fetched")
+    kept = records.sparkSession.read.parquet(f"{folder}/fetched")
+    extract_to_landing(kept, f"{folder}/landing", run_ts).write.parquet(f"{folder}/report")
+    return page_outcomes(kept), run_totals(records.sparkSession.read.parquet(f"{folder}/report"), kept, started)

@@ -1,17 +1,18 @@
 """Reading the complaints feed: a paged JSON API read as a Spark data source.
 
 The feed serves records newest first through ``$limit``, ``$offset`` and
-``$order`` parameters. Instead of a serial page loop, the reader plans
-``ceil(max_records / page_size)`` pages up front and spreads them over
-``concurrency`` input partitions, so pages are fetched by executors while the
-number of simultaneous requests stays capped. Within a partition pages are
-fetched in order with a pause between requests.
+``$order`` parameters. Pages are planned up front and spread over
+``concurrency`` input partitions, so executors fetch them while the number of
+simultaneous requests stays capped. Within a partition pages are fetched in
+order with a pause between requests. Without ``max_records`` the whole feed is
+read: the planner first searches for its last page, so all partitions agree on
+where the feed ends, whichever pages fail.
 
 Timeouts and connection errors are retried (``attempts`` tries, ``delay``
 seconds apart); HTTP errors and malformed JSON are not. With
 ``on_error="fail"`` (default) such a page fails the job; with ``"skip"`` it
-yields one marker row (``position = -1``, no payload) so callers can report
-the lost offsets. An empty page means the feed is exhausted.
+yields one marker row (``position = -1``, no payload) and the run goes on.
+Every row says how many requests its page took.
 
 The transport is pluggable: subclass :class:`ComplaintFeedSource` and
 override :meth:`ComplaintFeedSource.transport`.
@@ -33,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-FEED_SCHEMA = "page_offset bigint, position int, payload string"
+FEED_SCHEMA = "page_offset bigint, position int, payload string, attempts int"
 DEFAULT_ORDER = "created_date DESC"
 
 
@@ -75,25 +76,77 @@ class HttpTransport:
             raise FeedConnectionError(str(exc.reason)) from exc
 
 
-def fetch_page(transport, offset: int, limit: int, order: str = DEFAULT_ORDER, attempts: int = 3,
-               delay: float = 5.0, sleep: Callable[[float], None] = time.sleep) -> list:
-    """One page of records; retries only timeouts and connection errors."""
+FEED_ERRORS = (FeedTimeout, FeedConnectionError, FeedHTTPError, FeedJSONError)
+
+
+@dataclass(frozen=True)
+class Answer:
+    """What became of a page: its records or the error it ended with, and the number of requests."""
+
+    records: list | None
+    attempts: int
+    error: Exception | None = None
+
+
+def request_page(transport, offset: int, limit: int, order: str = DEFAULT_ORDER, attempts: int = 3,
+                 delay: float = 5.0, sleep: Callable[[float], None] = time.sleep) -> Answer:
+    """Ask for one page; retries only timeouts and connection errors."""
     params = {"$limit": str(limit), "$offset": str(offset), "$order": order}
     for attempt in range(1, attempts + 1):
         try:
-            body = transport.get(params)
-            break
-        except (FeedTimeout, FeedConnectionError):
-            if attempt == attempts:
-                raise
-            sleep(delay)
-    try:
-        page = json.loads(body)
-    except ValueError as exc:
-        raise FeedJSONError(f"offset {offset}: {exc}") from exc
-    if not isinstance(page, list):
-        raise FeedJSONError(f"offset {offset}: expected a JSON array")
-    return page
+            page = json.loads(transport.get(params))
+        except (FeedTimeout, FeedConnectionError) as exc:
+            error = exc
+            if attempt < attempts:
+                sleep(delay)
+            continue
+        except FeedHTTPError as exc:
+            return Answer(None, attempt, exc)
+        except ValueError as exc:
+            return Answer(None, attempt, FeedJSONError(f"offset {offset}: {exc}"))
+        if not isinstance(page, list):
+            return Answer(None, attempt, FeedJSONError(f"offset {offset}: expected a JSON array"))
+        return Answer(page, attempt)
+    return Answer(None, attempts, error)
+
+
+def fetch_page(transport, offset: int, limit: int, order: str = DEFAULT_ORDER, attempts: int = 3,
+               delay: float = 5.0, sleep: Callable[[float], None] = time.sleep) -> list:
+    """The records of one page, or its error."""
+    answer = request_page(transport, offset, limit, order, attempts, delay, sleep)
+    if answer.error:
+        raise answer.error
+    return answer.records
+
+
+def count_pages(holds_records: Callable[[int], bool | None]) -> int:
+    """The number of pages of a feed whose requests may fail.
+
+    ``holds_records`` tells whether a page holds records, or None if the feed
+    doesn't answer. Doubling steps find a page beyond the end, halving steps
+    the last page; where a page doesn't answer, its neighbours are asked. Pages
+    at the end of which nothing can be learned count as holding records.
+    """
+    last, end, page = -1, None, 0
+    while end is None:
+        held = holds_records(page)
+        if held:
+            last = page
+        elif held is False:
+            end = page
+        elif page > 1 << 40:
+            raise FeedConnectionError("the feed answers no request")
+        page = 2 * page + 1
+    while end - last > 1:
+        middle = (last + end) // 2
+        for page in itertools.chain(range(middle, end), range(middle - 1, last, -1)):
+            held = holds_records(page)
+            if held is not None:
+                break
+        else:
+            return end
+        last, end = (page, end) if held else (last, page)
+    return end
 
 
 @dataclass(frozen=True)
@@ -108,28 +161,12 @@ def plan_pages(max_records: int, page_size: int) -> list[PagePlan]:
     return [PagePlan(i * page_size, min(page_size, max_records - i * page_size)) for i in range(pages)]
 
 
-@dataclass(frozen=True)
-class PagesUntilEmpty:
-    """Every ``step``-th page from ``first`` on; the reader stops at the first empty one."""
-
-    first: int
-    step: int
-    page_size: int
-
-    def __iter__(self) -> Iterator[PagePlan]:
-        return (PagePlan(i * self.page_size, self.page_size) for i in itertools.count(self.first, self.step))
-
-
 class FeedPartition(InputPartition):
-    def __init__(self, pages: list[PagePlan] | PagesUntilEmpty):
+    def __init__(self, pages: list[PagePlan]):
         super().__init__(pages)
         self.pages = pages
 
 
-# With on_error="skip", a feed that is down would otherwise be asked for ever more pages.
-MOST_LOST_IN_A_ROW = 20
-
-
 class ComplaintFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str], transport):
         self.transport = transport
@@ -143,31 +180,38 @@ class ComplaintFeedReader(DataSourceReader):
         self.concurrency = max(1, int(options.get("concurrency", 4)))
         self.on_error = options.get("on_error", "fail")
 
+    def _request(self, offset: int, limit: int) -> Answer:
+        return request_page(self.transport, offset, limit, self.order, self.attempts, self.delay)
+
+    def _holds_records(self, page: int) -> bool | None:
+        """Whether the feed has the first record of a page; if that request fails, as the last record of an earlier stretch."""
+        first = page * self.page_size
+        answer = self._request(first, 1)
+        if answer.records is not None:
+            return bool(answer.records)
+        before = min(first, self.page_size - 1)
+        answer = self._request(first - before, before + 1) if before else answer
+        return None if answer.records is None else len(answer.records) > before
+
     def partitions(self) -> list[FeedPartition]:
         if self.max_records is None:
-            return [FeedPartition(PagesUntilEmpty(i, self.concurrency, self.page_size)) for i in range(self.concurrency)]
-        pages = plan_pages(self.max_records, self.page_size)
-        groups = [pages[i::self.concurrency] for i in range(self.concurrency)]
-        return [FeedPartition(g) for g in groups if g]
+            pages = plan_pages(count_pages(self._holds_records) * self.page_size, self.page_size)
+        else:
+            pages = plan_pages(self.max_records, self.page_size)
+        return [FeedPartition(pages[i::self.concurrency]) for i in range(min(self.concurrency, len(pages)))] or [FeedPartition([])]
 
     def read(self, partition: FeedPartition) -> Iterator[tuple]:
-        lost = 0
         for i, page in enumerate(partition.pages):
             if i:
                 time.sleep(self.pause)
-            try:
-                records = fetch_page(self.transport, page.offset, page.limit, self.order, self.attempts, self.delay)
-            except (FeedTimeout, FeedConnectionError, FeedHTTPError, FeedJSONError):
-                lost += 1
-                if self.on_error != "skip" or lost > MOST_LOST_IN_A_ROW:
-                    raise
-                yield (page.offset, -1, None)
+            answer = self._request(page.offset, page.limit)
+            if answer.error:
+                if self.on_error != "skip":
+                    raise answer.error
+                yield (page.offset, -1, None, answer.attempts)
                 continue
-            lost = 0
-            if not records:
-                return  # the feed is exhausted; later pages of this partition are empty too
-            for position, record in enumerate(records):
-                yield (page.offset, position, json.dumps(record, ensure_ascii=False))
+            for position, record in enumerate(answer.records):
+                yield (page.offset, position, json.dumps(record, ensure_ascii=False), answer.attempts)
 
 
 class ComplaintFeedSource(DataSource):
