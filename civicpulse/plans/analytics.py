@@ -15,6 +15,7 @@ from civicpulse.operators.relational import (
 )
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.plans.models import UNKNOWN_MEMBER
+from civicpulse.sources.tables import scan_table
 
 DASHBOARD_MEASURES = ("complaints", "resolved", "open", "emergency")
 
@@ -269,3 +270,20 @@ def approx_quantiles_report(labelled: DataFrame, accuracy: int = 10000) -> DataF
 
 def approx_response_quantiles_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_quantiles_report(complaint_tables(spark, base_dir).labelled)
+
+
+def resolution_targets_report(labelled: DataFrame, targets: DataFrame) -> DataFrame:
+    """Resolved complaints per agency, category and month, and how many met their category's target hours.
+
+    Categories without a target are left out. The fixed targets are broadcast
+    while under Spark's size threshold, so the facts are only counted, not moved.
+    """
+    timed = labelled.where(F.col("is_resolved") & F.col("response_time_hours").isNotNull()).join(targets, "category")
+    counts = timed.groupBy("agency_code", "category", "created_month", "target_hours").agg(
+        F.count(F.lit(1)).alias("resolved"), F.count_if(F.col("response_time_hours") <= F.col("target_hours")).alias("within_target"))
+    return counts.withColumn("within_target_pct", percent_rate(F.col("within_target"), F.col("resolved")))
+
+
+def agency_resolution_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    targets = scan_table(spark, base_dir, "resolution_targets", ["category", "target_hours"])
+    return resolution_targets_report(complaint_tables(spark, base_dir).labelled, targets)

@@ -51,8 +51,9 @@ def run_totals(profiles: DataFrame, records: DataFrame, started: dt.datetime) ->
     totals = profiles.agg(F.count(F.lit(1)).alias("files"),
                           *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in PROFILE_COLUMNS])
     lost = records.where(F.col("position") < 0).agg(F.count(F.lit(1)).alias("lost_pages"),
-                                                    F.sort_array(F.collect_set("page_offset")).alias("lost_offsets"))
-    return totals.join(lost).withColumn("duration_seconds", F.lit((dt.datetime.now() - started).total_seconds()))
+                                                    F.sort_array(F.collect_set("page_offset")).alias("lost_offsets")).first()
+    return totals.withColumns({"lost_pages": F.lit(lost.lost_pages).cast("bigint"), "lost_offsets": F.lit(lost.lost_offsets).cast("array<bigint>"),
+                               "duration_seconds": F.lit((dt.datetime.now() - started).total_seconds())})
 
 
 def extract_to_landing(records: DataFrame, landing_root: str, run_ts: dt.datetime) -> DataFrame:

@@ -23,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from civicpulse.functions.casts import strict_timestamp
-from civicpulse.operators.columns import as_of_literal, json_text_fields
+from civicpulse.functions.text import blank_to_null, clean_title
+from civicpulse.operators.columns import as_of_literal, json_text_fields, lifecycle_flags
 from civicpulse.operators.incremental import scd2_snapshot, version_id
 from civicpulse.operators.relational import latest_per_key
 from civicpulse.plans.inputs import complaint_tables
@@ -259,3 +260,36 @@ def status_dwell_of(history: DataFrame) -> DataFrame:
 
 def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_dwell_of(history_backfill(complaint_tables(spark, base_dir).raw))
+
+
+def open_backlog_of(history: DataFrame, run_times: DataFrame) -> DataFrame:
+    """Open complaints per agency at each of ``run_times`` (one column, ``snapshot_at``), as recorded then.
+
+    Versions become events, +1 where an open one begins and -1 where it ends,
+    added up by agency and time before they are put in order. An agency's count
+    holds until its next event, so each count is repeated for the run times up
+    to there; versions are never joined to run times.
+    """
+    is_open = lifecycle_flags("_status")["is_open"]
+    versions = history.withColumn("_status", clean_title(F.col("status"))).where(is_open) \
+        .select(blank_to_null(F.col("agency_code")).alias("agency_code"), "valid_from", "valid_to")
+    events = versions.select("agency_code", F.explode(F.array(
+        F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("change")))).alias("e")).where(F.col("e.at").isNotNull())
+    changes = events.groupBy("agency_code", F.col("e.at").alias("at")).agg(F.sum("e.change").alias("change"))
+    # one row for each scheduled run, whatever the size of the tables
+    runs = run_times.distinct().withColumns({"run": F.row_number().over(Window.orderBy("snapshot_at")),
+                                             "last": F.count(F.lit(1)).over(Window.partitionBy()).cast("int")})
+    by_agency = Window.partitionBy("agency_code").orderBy("run")
+    counts = changes.join(runs, F.col("at") == F.col("snapshot_at")).select(
+        "agency_code", "run", "last", F.sum("change").over(by_agency).alias("open_complaints"), F.lead("run").over(by_agency).alias("next"))
+    held = counts.where(F.col("open_complaints") > 0).select(
+        "agency_code", "open_complaints", F.explode(F.sequence(F.col("run"), F.coalesce(F.col("next") - 1, F.col("last")))).alias("run"))
+    return held.join(runs, "run").select("snapshot_at", "agency_code", "open_complaints")
+
+
+def open_backlog_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The backlog at every past load, from the complaint history."""
+    raw = complaint_tables(spark, base_dir).raw
+    stamps = raw.select("extracted_at").where(F.col("extracted_at").isNotNull()).distinct()
+    return open_backlog_of(history_backfill(raw), stamps.select(run_time(F.col("extracted_at")).alias("snapshot_at")))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("complaints_raw", "landed_files", "borough_lookup", "complaint_type_lookup")
+TABLES = ("complaints_raw", "landed_files", "borough_lookup", "complaint_type_lookup", "resolution_targets")
 
 
 def duck(sf_dir: str):
