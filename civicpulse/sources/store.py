@@ -5,7 +5,9 @@ one row to the root's version log; readers take the newest logged version. A
 reader therefore never sees a half-written table, a job can read a table and
 publish its successor in one plan (Spark refuses to overwrite a path it is
 reading), and nothing is ever deleted: a failed check simply never logs its
-version. One writer per root is assumed, as with any nightly batch.
+version. Versions committed inside :meth:`TableStore.together` enter the log in
+one file, so that a run's tables change all at once or not at all. One writer
+per root is assumed, as with any nightly batch.
 
 A table published with a partition column keeps a manifest of partition
 folders in its log row. A later version may replace only some partitions
@@ -19,11 +21,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from civicpulse.session import new_work_dir
@@ -52,6 +55,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
         self._cached_log: list | None = None  # the log's rows; this store is the only writer
+        self._open: list | None = None        # log rows of a run that commits its tables together
 
     @classmethod
     def for_session(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -61,14 +65,16 @@ class TableStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a failed read doesn't mean that nothing is published
+                raise
             return None
 
     def _entries(self, name: str) -> list:
         if self._cached_log is None:
             log = self._log()
             self._cached_log = [] if log is None else log.collect()  # one row per published version
-        return sorted((r for r in self._cached_log if r.table_name == name), key=lambda r: r.version)
+        return sorted((r for r in self._cached_log + (self._open or []) if r.table_name == name), key=lambda r: r.version)
 
     def versions(self, name: str) -> list[tuple[int, str]]:
         return [(r.version, r.path) for r in self._entries(name)]
@@ -162,13 +168,32 @@ class TableStore:
             parts = None
         else:  # partition counts are known from the write; carried-over ones from the manifest
             rows = sum(n for _, _, n in written.parts)
-            parts = [{"value": v, "path": p, "rows": n} for v, p, n in written.parts]
-        entry = self.spark.createDataFrame(
-            [(written.name, written.version, written.path, dt.datetime.now().replace(microsecond=0), rows,
-              written.schema_json, written.part_col, parts)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+            parts = [Row(value=v, path=p, rows=n) for v, p, n in written.parts]
+        entry = Row(table_name=written.name, version=written.version, path=written.path, published_at=dt.datetime.now().replace(microsecond=0),
+                    row_count=rows, schema_json=written.schema_json, part_col=written.part_col, parts=parts)
+        if self._open is None:
+            self._append([entry])
+        else:
+            self._open.append(entry)
+
+    def _append(self, entries: list[Row]) -> None:
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._cached_log = None
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Versions committed inside become current for other readers at the end, all at once.
+
+        Inside, this store already reads them. If the run stops, none of them becomes current.
+        """
+        self._open = []
+        try:
+            yield
+            if self._open:
+                self._append(self._open)
+        finally:
+            self._open = None
+
     def publish(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | Column | None = None,
                 replace: Sequence[str] | None = None) -> str:
         written = self.write_version(name, df, partition_by, replace)

@@ -28,7 +28,9 @@ class BatchLedger:
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a failed read doesn't mean that nothing is recorded
+                raise
             return None
 
     def done(self, batch_id: int) -> bool:
