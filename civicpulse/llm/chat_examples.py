@@ -23,8 +23,18 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
+def one_line(role: Column) -> Column:
+    """A role without line breaks; ``from_one_line`` brings them back."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def from_one_line(role: Column) -> Column:
+    parts = F.split(role, r"\\\\", -1)  # every backslash of the role itself was doubled
+    return F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def format_examples(turns: DataFrame) -> DataFrame:
-    """Examples from the columns conv_id, turn, role and text, one for each assistant turn.
+    r"""Examples from the columns conv_id, turn, role and text, one for each assistant turn.
 
     Returns ``conv_id``, ``example`` (the number of turns it holds), ``text``,
     and ``loss_start`` and ``loss_chars``, the place of the trainable reply in
@@ -32,16 +42,16 @@ def format_examples(turns: DataFrame) -> DataFrame:
     more example that trains nothing (``loss_chars`` null).
 
     Turns are put in order by turn, then role and text. Null texts and roles are
-    empty; a line break in a role becomes a space. Repeated rows are repeated
+    empty; a line break in a role is written as ``\n``. Repeated rows are repeated
     turns. Rows without a conv_id are one conversation. Further columns are
     ignored; an empty table gives no examples.
     """
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ")
+    role = F.coalesce("role", F.lit(""))
     text = F.coalesce("text", F.lit(""))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), escaped(text).alias("safe"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rendered = F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"), "safe", F.lit(END))
+    rendered = F.concat(F.lit(START), escaped(one_line(F.col("role"))), F.lit("\n"), "safe", F.lit(END))
     numbered = rows.select(
         "conv_id", "role", "safe", F.row_number().over(order).alias("example"), F.lead("role").over(order).isNull().alias("last"),
         F.collect_list(rendered).over(so_far).alias("turns"))
@@ -60,7 +70,7 @@ def read_examples(examples: DataFrame) -> DataFrame:
     def turn(part: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
         text = F.substring(part, F.length(role) + 2, F.length(part) - F.length(role) - 1 - len(END))
-        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+        return F.struct(from_one_line(unescaped(role)).alias("role"), unescaped(text).alias("text"))
 
     turns = F.transform(parts, turn)
     return examples.select("*", turns.alias("turns"), unescaped(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_chars"))).alias("reply"))

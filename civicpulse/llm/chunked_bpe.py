@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from civicpulse.llm.blocks import QUESTIONS, answered, by_bucket, in_blocks, opened, questions, without
 from civicpulse.llm.encoding import tokenizer_path, word_encoder
 from civicpulse.llm.fingerprints import Stretches
+from civicpulse.llm.names import reserving
 from civicpulse.sources.tables import scan_table
 
 ROLLING_BYTES = 16
@@ -101,6 +102,7 @@ def delivered(bucket: pa.Table) -> pa.Table:
     return bucket.set_column(at, "body", pa.array([bodies[c] for c in bucket.column("chunk").to_pylist()], pa.binary()))
 
 
+@reserving("_id", "_block", "_packed_text")
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
     """The columns of ``docs`` with each text's token ids, as little-endian unsigned 32-bit integers.
 

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from civicpulse.llm.blocks import without
 from civicpulse.llm.fingerprints import Stretches, covered, spaced_words, word_bounds
+from civicpulse.llm.names import reserving
 from civicpulse.sources.tables import scan_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+NO_ITEM = np.iinfo(np.int64).min  # stands for an item without an id
 BLOCK_WINDOWS = 500_000  # about 60 MB in each executor process
 #: ASCII letters in lower case, digits and all other characters are words; the rest of ASCII separates them.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -73,7 +75,7 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 spaced = spaced_words(text, LETTERS)
                 starts, ends = word_bounds(spaced)
-                if not len(starts) or item is None:
+                if not len(starts):
                     continue
                 size = min(WINDOW_WORDS, len(starts))
                 k = min(SHINGLE_WORDS, size)
@@ -104,10 +106,11 @@ def _blocks(windows: DataFrame, n_blocks: int):
         rows = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(n_blocks)) == block).collect()
         by_length: dict[int, list] = {}
         for r in rows:
-            by_length.setdefault(r.length, []).append((r.prefix % (1 << 64), r.offset, r.window % (1 << 64), bytes(r.words), r.item))
+            by_length.setdefault(r.length, []).append((r.prefix % (1 << 64), r.offset, r.window % (1 << 64), bytes(r.words), NO_ITEM if r.item is None else r.item))
         yield [_Windows(length, found) for length, found in by_length.items()]
 
 
+@reserving("_spans")
 def find_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text", mask: str | None = None) -> DataFrame:
     """The columns of ``docs`` with the benchmark passages that each text holds.
@@ -116,8 +119,8 @@ def find_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
     (sorted ids); input columns of these names are replaced. With ``mask`` the
     hit words are cut out of the text, each run replaced by ``mask``.
 
-    Null and empty texts hold nothing. Items without words or without an id are
-    ignored, as are repeated ones. An empty benchmark hits nothing.
+    Null and empty texts hold nothing. Items without words are ignored, as are
+    repeated ones. Passages of items without an id count, too; only ``hit_items`` can't name them. An empty benchmark hits nothing.
     """
     windows = with_prefix(item_windows(items, item_id_col, item_text_col)).persist()
     n_blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
@@ -159,7 +162,7 @@ def _searcher(index: list[_Windows], text_col: str, mask: str | None, finish: bo
                     hit |= covered(np.array([s[0] for s in spans if s[1] == length]), length, len(starts))
                 n_words.append(len(starts))
                 n_hit.append(int(hit.sum()))
-                items.append(sorted({s[2] for s in spans}))
+                items.append(sorted({s[2] for s in spans} - {NO_ITEM}))
                 texts.append(_masked(text, hit, mask) if mask is not None and hit.any() else text)
             columns = {f.name: batch.column(i) for i, f in enumerate(batch.schema) if f.name != "_spans"}
             if not finish:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from civicpulse.llm.blocks import QUESTIONS, aligned, answered, by_bucket, in_blocks, opened, pack_arrays, questions, unpack_arrays
 from civicpulse.llm.fingerprints import Stretches, covered
+from civicpulse.llm.names import reserving
 from civicpulse.sources.tables import scan_table
 
 COPY_BYTES = 50
@@ -160,6 +161,7 @@ def _copied_windows(texts: list[bytes | None], ids: list[int | None], prints: np
     return np.concatenate(found)
 
 
+@reserving("_id", "_block", "_packed_text")
 def remove_earlier_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = COPY_BYTES) -> DataFrame:
     """What is left of each document without byte strings that a document with a smaller id holds.
 

@@ -1,17 +1,21 @@
 """64-bit fingerprints of words, word windows and byte windows, computed with numpy.
 
-A stretch of bytes is hashed as a polynomial modulo 2**64 with a random weight
-per byte value. Cumulative sums make the fingerprint of any stretch two
-lookups, so all windows of a text cost a few array operations.
+A stretch of bytes is hashed as a polynomial over its bytes, with a random weight
+per byte value, modulo the prime 2**31 - 1 and for two bases; both results make one
+fingerprint. Modulo a power of two, patterned texts could be equal by construction.
+Cumulative sums make the fingerprint of any stretch two lookups, so all windows of a
+text cost a few array operations.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
+_PRIME = np.uint64((1 << 31) - 1)
+_SHIFT = np.uint64(31)
+_BASES = (1_103_515_245, 1_812_433_253)
 _SPACE = 32
+_STRIDE = 1 << 15  # places worked on at a time, so that they stay in the processor's cache
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -21,17 +25,34 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_WEIGHTS = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9))
-_powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
+def _folded(x: np.ndarray) -> np.ndarray:
+    """The same values modulo the prime, 31 bits shorter or nearly below the prime. Changes ``x``."""
+    high = x >> _SHIFT
+    x &= _PRIME
+    x += high
+    return x
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Values below 2**63 modulo the prime. Changes ``x``."""
+    x = _folded(_folded(x))
+    x += np.uint64(1)  # the prime itself becomes zero
+    x = _folded(x)
+    x -= np.uint64(1)
+    return x
+
+
+_WEIGHTS = [_reduced(_mixed(np.arange(start, start + 256, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(2)) for start in (1, 1001)]
+_powers: dict[int, np.ndarray] = {}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 17), base & _MASK, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+    """base**0 .. base**(n-1) modulo the prime, kept for the next call."""
+    known = _powers.get(base, np.ones(1, np.uint64))
+    while len(known) < n:
+        known = np.concatenate((known, _reduced(known * np.uint64(pow(base, len(known), int(_PRIME))))))
+    _powers[base] = known
+    return known[:n]
 
 
 class Stretches:
@@ -39,18 +60,29 @@ class Stretches:
 
     def __init__(self, data: bytes):
         codes = np.frombuffer(data, np.uint8)
-        self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_WEIGHTS[codes] * _powers_of(_BASE, len(codes)), out=self.sums[1:])
+        self.sums = [np.zeros(len(codes) + 1, np.uint64) for _ in _BASES]
+        for sums, base, weights in zip(self.sums, _BASES, _WEIGHTS):
+            powers = _powers_of(base, len(codes))
+            for i in range(0, len(codes), _STRIDE):
+                sums[i + 1:i + 1 + _STRIDE] = _folded(weights[codes[i:i + _STRIDE]] * powers[i:i + _STRIDE])
+            np.cumsum(sums, out=sums)
+        self.back = [_powers_of(pow(base, -1, int(_PRIME)), len(codes) + 1) for base in _BASES]
+
+    def _of(self, starts: slice | np.ndarray, ends: slice | np.ndarray) -> np.ndarray:
+        """Fingerprints from the sums over stretches, brought to the start of the text."""
+        first, second = (_reduced(_folded(sums[ends] - sums[starts]) * back[starts]) for sums, back in zip(self.sums, self.back))
+        return _mixed(first << _SHIFT | second)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        inverse = _powers_of(pow(_BASE, -1, 1 << 64), len(self.sums))
-        return _mixed((self.sums[ends] - self.sums[starts]) * inverse[starts])
+        return self._of(starts, ends)
 
     def windows(self, size: int) -> np.ndarray:
         """Fingerprints of all windows of ``size`` bytes, by start."""
-        n = max(0, len(self.sums) - size)
-        inverse = _powers_of(pow(_BASE, -1, 1 << 64), len(self.sums))
-        return _mixed((self.sums[size:size + n] - self.sums[:n]) * inverse[:n])
+        out = np.empty(max(0, len(self.sums[0]) - size), np.uint64)
+        for i in range(0, len(out), _STRIDE):
+            stop = min(i + _STRIDE, len(out))
+            out[i:stop] = self._of(slice(i, stop), slice(i + size, stop + size))
+        return out
 
 
 def spaced_words(text: bytes | None, letters: bytes | None = None) -> bytes:

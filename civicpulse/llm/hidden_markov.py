@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civicpulse.llm.blocks import QUESTIONS, answered, by_bucket, in_blocks, opened, pack_arrays, unpack_arrays
 from civicpulse.llm.fingerprints import Stretches, spaced_words, word_bounds
+from civicpulse.llm.names import reserving
 from civicpulse.session import new_work_dir
 from civicpulse.sources.tables import scan_table
 
@@ -246,6 +247,7 @@ def word_shares(encoded: DataFrame) -> tuple[int, int, np.ndarray]:
     return int(tokens.sum()), int(words.sum()), np.log10(tokens + 0.5 * (words + 1))
 
 
+@reserving("_id", "_block", "_packed_text")
 def score_texts(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on four fifths of the documents and score all: log10 probabilities of whole texts.
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from civicpulse.llm.blocks import QUESTIONS, aligned, answered, by_bucket, in_blocks, opened, pack_arrays, questions, unpack_arrays
 from civicpulse.llm.components import connected_components
 from civicpulse.llm.fingerprints import Stretches, spaced_words, word_windows
+from civicpulse.llm.names import reserving
 from civicpulse.session import new_work_dir
 from civicpulse.sources.tables import scan_table
 
@@ -199,6 +200,7 @@ def _grouped_sets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
     return stored, members
 
 
+@reserving("_id", "_block", "_packed_text")
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar documents.
 
@@ -214,6 +216,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select(F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+@reserving("_id", "_block", "_packed_text")
 def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` with exactly one row of each group of near duplicates, the one with the smallest id.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from civicpulse.llm.names import reserving
 from civicpulse.sources.tables import scan_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -79,6 +80,7 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+@reserving("_counts")
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` and the measurements that the rules use.
 

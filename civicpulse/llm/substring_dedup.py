@@ -1,10 +1,9 @@
 """Removal of long word sequences that occur more than once in a corpus.
 
-The corpus is read as a De Bruijn graph: every window of ``size`` words is an
-edge from its first words to its last ones. A shuffle by edge finds those with
-several occurrences. Neighbouring repeated edges of a source share all words
-but one; joined back to their source they compact into one path, whose
-coordinates say which words go. Edges that occur once never leave their bucket.
+Every window of ``size`` words is an edge of a De Bruijn graph. A shuffle by the
+edge's fingerprint tells each document which of its edges stand elsewhere, too.
+Back at their source, neighbouring repeated edges join into one stretch, and
+the words that it covers go.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from civicpulse.llm.blocks import BLOCK, PACKED, aligned, answered, in_blocks, opened, questions, without, QUESTIONS
+from civicpulse.llm.blocks import QUESTIONS, aligned, answered, found_before, found_twice, in_blocks, opened, questions, without
 from civicpulse.llm.fingerprints import covered, spaced_words, word_windows
+from civicpulse.llm.names import reserving
 from civicpulse.sources.tables import scan_table
 
 EDGE_WORDS = 35
@@ -42,14 +42,15 @@ def _cut(text: bytes | None, spaced: bytes, gone: np.ndarray, respace: bool) ->
     return codes[(word < 0) | ~gone[np.maximum(word, 0)]].tobytes()
 
 
+@reserving("_id", "_block", "_packed_text")
 def remove_repeated_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                              size: int = EDGE_WORDS, respace: bool = False) -> DataFrame:
+                              size: int = EDGE_WORDS, respace: bool = False, keep_first: bool = False) -> DataFrame:
     """Documents without the words covered by a repeated window of ``size`` words.
 
     Returns the columns of ``docs`` with the changed text, plus ``n_words`` and
     ``n_removed`` (input columns of these names are replaced). Windows are
-    judged on the input: all copies go, the first included, and a window may
-    repeat within one document. With ``respace`` the kept words are joined by
+    judged on the input: all copies go, the first included unless ``keep_first``,
+    and a window may repeat within one document. With ``respace`` the kept words are joined by
     single spaces; otherwise untouched texts stay as they are.
 
     Null texts stay null and have no words; texts shorter than a window lose
@@ -80,7 +81,7 @@ def remove_repeated_sequences(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     binary = T.StructType([T.StructField(f.name, {id_col: T.LongType(), text_col: T.BinaryType()}.get(f.name, f.dataType)) for f in fields]
                           + [T.StructField(n, t) for n, t in RESULT])
-    answers = answered(blocks.grouped().applyInArrow(ask, QUESTIONS))
+    answers = answered(blocks.grouped().applyInArrow(ask, QUESTIONS), found_before if keep_first else found_twice)
     out = blocks.grouped().cogroup(answers.groupBy("block")).applyInArrow(compact, binary)
     return out.withColumn(text_col, F.col(text_col).cast("string"))
 

@@ -157,7 +157,7 @@ def test_benchmark_passages(spark, docs, texts, monkeypatch):
     windows = collections.defaultdict(set)
     for item, text in items:
         w = pattern.findall(lower(text))
-        for j in range(max(1, len(w) - 9) if w and item else 0):
+        for j in range(max(1, len(w) - 9) if w else 0):
             windows[tuple(w[j:j + 10])].add(item)
     for row in found.collect():
         w = pattern.findall(lower(texts[row.doc_id]))
@@ -167,7 +167,7 @@ def test_benchmark_passages(spark, docs, texts, monkeypatch):
                 if tuple(w[j:j + n]) in windows:
                     hit |= set(range(j, j + n))
                     by |= windows[tuple(w[j:j + n])]
-        assert (row.n_words, row.n_hit, row.hit_items) == (len(w), len(hit), sorted(by))
+        assert (row.n_words, row.n_hit, row.hit_items) == (len(w), len(hit), sorted(by - {None}))
         assert len(pattern.findall(lower(row.text))) <= len(w) - len(hit) + 1
 
 
@@ -304,3 +304,58 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, texts, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:  # all but the encoding
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, a), (None, b), (2, c)], key=str)
+
+
+def patterned(first, second):
+    """Made-up text whose letters follow the parity of the ones in their place: a pattern that defeats sums of powers."""
+    return "".join(first if i.bit_count() % 2 == 0 else second for i in range(1024))
+
+
+def test_patterned_texts_are_told_apart(spark):
+    ab, ba = patterned("a", "b"), patterned("b", "a")
+    words = lambda text: " ".join(text[i:i + 16] for i in range(0, 1024, 16))
+    texts = {1: ab, 2: ba, 3: words(ab), 4: words(ba), 5: f"{ab} one two", 6: f"{ba} one two"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # both patterns have the same five-word shingles of 16 letters each; all other texts differ
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6}
+    assert {r.doc_id: bytes(r.decoded).decode() for r in chunked_bpe.encode_texts(docs, tokenizer_path()).collect()}[4].replace(" ", "") == texts[4].replace(" ", "")
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_sequences(docs).collect()}
+    count = collections.Counter(tuple(w[j:j + 35]) for w in (t.split() for t in texts.values()) for j in range(len(w) - 34))
+    assert {i for i, n in removed.items() if n} == {i for i, t in texts.items() if any(count[tuple(t.split()[j:j + 35])] > 1 for j in range(len(t.split()) - 34))}
+    scores = {r.doc_id: r for r in hidden_markov.score_texts(docs, new_work_dir(spark, "model")).collect()}
+    known = {w for i, t in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1 for w in t.split()}
+    assert {i: r.n_known for i, r in scores.items()} == {i: sum(w in known for w in t.split()) + 1 for i, t in texts.items()}
+
+
+def test_columns_with_the_operators_own_names_survive(spark, texts):
+    rows = [(i, t, 1, "b", "p", 4, "s") for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "_id long, text string, id int, _block string, _packed_text string, _counts int, _spans string")
+    items = spark.createDataFrame([(1, "no such passage")], "item_id long, text string")
+    for out in (substring_dedup.remove_repeated_sequences(docs, "_id"), jaccard_join.remove_near_duplicates(docs, id_col="_id"),
+                chunked_bpe.encode_texts(docs, tokenizer_path(), "_id"),
+                quality_rules.ledger(docs), decontamination.find_passages(docs, items)):
+        row = out.orderBy("_id").first()
+        assert (row._id, row._block, row._packed_text, row._counts, row._spans) == (0, "b", "p", 4, "s")
+    assert earlier_copies.remove_earlier_copies(docs, "_id").where("_id = 0").count() == 1
+
+
+def test_one_copy_of_a_repeated_sequence_can_stay(docs, texts):
+    kept = [WORD.findall(r.text or "") for r in substring_dedup.remove_repeated_sequences(docs, keep_first=True).collect()]
+    held = collections.Counter(tuple(w[j:j + 35]) for w in kept for j in range(len(w) - 34))
+    assert max(held.values()) == 1
+    shared = WORD.findall(texts[1])[:60]
+    assert held[tuple(shared[10:45])] == 1
+
+
+def test_passages_of_items_without_an_id_count(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing here")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    assert {r.doc_id: (r.n_hit, r.hit_items) for r in decontamination.find_passages(docs, items).collect()} == {1: (12, []), 2: (0, [])}
+
+
+def test_line_breaks_in_roles_are_read_back(spark):
+    roles = ["a\nb", "a\\nb", "\\\n\\", "", "\n", "<|x\n|>"]  # made-up roles
+    turns = spark.createDataFrame([(1, i, r, "t") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    read = chat_examples.read_examples(chat_examples.format_examples(turns)).collect()
+    assert [t.role for t in read[0].turns] == roles
