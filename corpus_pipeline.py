@@ -1,7 +1,7 @@
 """From raw documents to token ids: five stages, each stored before the next one reads it.
 
 Documents that fail the quality rules go; one document of each group of near
-duplicates stays; word sequences that occur more than once and benchmark
+duplicates stays; later copies of repeated word sequences and benchmark
 passages are cut out of the texts; what remains is encoded.
 
     from corpus_pipeline import run
@@ -32,23 +32,23 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest id."""
+    """One row of each group of near duplicates, the one with the smallest id. Null and blank texts all stay."""
     return jaccard_join.remove_near_duplicates(docs)
 
 
 def repeated_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without word sequences that occur more than once."""
-    return _measured(substring_dedup.remove_repeated_sequences(docs), docs.columns)
+    """All documents; of word sequences that occur more than once, one copy stays. Null and empty texts stay as they are."""
+    return _measured(substring_dedup.remove_repeated_sequences(docs, keep_first=True), docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of the benchmark table."""
+    """All documents, without passages of the benchmark table. Null and empty texts stay as they are."""
     items = scan_table(spark, sf_dir, "benchmark", ["item_id", "text"])
     return _measured(decontamination.find_passages(docs, items, mask=""), docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; none for null and empty texts."""
     return chunked_bpe.encode_texts(docs, tokenizer_path(), decode=False).drop("decoded", "text")
 
 
