@@ -318,7 +318,8 @@ def test_patterned_texts_are_told_apart(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     # both patterns have the same five-word shingles of 16 letters each; all other texts differ
     assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6}
-    assert {r.doc_id: bytes(r.decoded).decode() for r in chunked_bpe.encode_texts(docs, tokenizer_path()).collect()}[4].replace(" ", "") == texts[4].replace(" ", "")
+    ids = {r.doc_id: np.frombuffer(r.token_ids, np.uint32).tolist() for r in chunked_bpe.encode_texts(docs, tokenizer_path()).collect()}
+    assert ids == {i: library().encode(t, add_special_tokens=False).ids for i, t in texts.items()}
     removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_sequences(docs).collect()}
     count = collections.Counter(tuple(w[j:j + 35]) for w in (t.split() for t in texts.values()) for j in range(len(w) - 34))
     assert {i for i, n in removed.items() if n} == {i for i, t in texts.items() if any(count[tuple(t.split()[j:j + 35])] > 1 for j in range(len(t.split()) - 34))}
