@@ -59,7 +59,7 @@ def fit_response_model(train: DataFrame, levels: Sequence[Sequence[str]] = BACKO
     for i, cols in enumerate(levels):
         tables[f"level{i}"] = rows.groupBy(*cols).agg(
             F.percentile_approx("_y", 0.5, accuracy).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
-    tables["global"] = float(rows.agg(F.percentile_approx("_y", 0.5, accuracy)).first()[0])
+    tables["global"] = float(rows.agg(F.percentile_approx("_y", 0.5, accuracy)).first()[0] or 0)
     return tables
 
 
@@ -151,7 +151,7 @@ def daily_volume_forecast_report(labelled: DataFrame, as_of: str) -> DataFrame:
     """Two-week forecast from the last day before ``as_of`` that has staged complaints."""
     as_of_date = dt.datetime.fromisoformat(as_of).date()
     counts = written_once(daily_category_counts(labelled).where(F.col("created_date") < F.lit(as_of_date)), "daily-counts")
-    origin = counts.agg(F.max("created_date")).first()[0]
+    origin = counts.agg(F.max("created_date")).first()[0] or as_of_date - dt.timedelta(days=1)
     return forecast_volume(counts, origin)
 
 

@@ -81,7 +81,7 @@ class LoadRefresher:
             checked_publish(self.store, fact_as_of_runs(replay_deltas(raw)), FCT_COMPLAINTS,
                             partition_by="created_month").require()
         # dimensions from current staging, summary from the stored fact
-        staged = M.staged_complaints(raw)
+        staged = self.store.stage(M.staged_complaints(raw).select("borough", "complaint_type"))
         checked_publish(self.store, M.dim_borough(staged, self.boroughs, as_of), DIM_BOROUGH).require()
         checked_publish(self.store, M.dim_complaint_type(staged, self.types, as_of), DIM_COMPLAINT_TYPE).require()
         summary = M.daily_summary(self.store.read("fct_complaints"), self.store.read("dim_borough"),
@@ -114,4 +114,4 @@ def refresh_on_arrival_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     store = TableStore(spark, f"{work}/tables")
     refresh_on_arrival(spark, table_path(base_dir, "complaints_raw"), read_seed(spark, base_dir, BOROUGH_SEED),
                        read_seed(spark, base_dir, COMPLAINT_TYPE_SEED), store, f"{work}/checkpoint")
-    return store.read("fct_complaints")
+    return store.read("fct_complaints") if store.exists("fct_complaints") else spark.createDataFrame([], FCT_COMPLAINTS.schema)
