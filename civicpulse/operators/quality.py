@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -162,6 +163,39 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table_name: str | None =
     return result
 
 
+def failures_by_key(df: DataFrame, checks: Sequence[Check], row_key: Column) -> DataFrame:
+    """What stands behind each failed check: one row per check and ``row_key`` of its failing rows.
+
+    Columns are check_name, row_key, severity and failures (such rows). A repeated
+    value is its own key and counts once; several columns are joined by ``|``, NULL
+    as empty text. A difference in row counts has no key and is itself the number of
+    failures. So the failures of a check add up to what :func:`run_checks` reports.
+    All row-level checks share one pass over ``df``.
+    """
+    parts = []
+    row_level = [c for c in checks if c.kind in ROW_LEVEL]
+    if row_level:
+        failed = F.array_compact(F.array(*[F.when(_row_failure(c), F.lit(c.name)) for c in row_level]))
+        parts.append(df.select(F.explode(failed).alias("check_name"), row_key.cast("string").alias("row_key"), F.lit(1).alias("n")))
+    for c in checks:
+        if c.kind in ROW_LEVEL:
+            continue
+        key, n = row_key.cast("string"), F.lit(1)
+        if c.kind in (UNIQUE, UNIQUE_COMBINATION):
+            key = joined_key(*c.columns)
+        elif c.kind == EQUAL_ROWCOUNT:
+            key, n = F.lit(None).cast("string"), F.abs(F.col("rows") - F.col("peer_rows"))
+        parts.append(failing_rows(df, c).select(F.lit(c.name).alias("check_name"), key.alias("row_key"), n.alias("n")))
+    severity = F.create_map(*[F.lit(x) for c in checks for x in (c.name, c.severity)])
+    return reduce(DataFrame.unionByName, parts).groupBy("check_name", "row_key").agg(F.sum("n").cast("bigint").alias("failures")) \
+        .select("check_name", "row_key", severity[F.col("check_name")].alias("severity"), "failures")
+
+
+def joined_key(*cols: str) -> Column:
+    """The values of ``cols`` as one text, joined by ``|``, with nothing for NULL."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
 # ---- declared schemas -------------------------------------------------------------------------
 
 @dataclass(frozen=True)

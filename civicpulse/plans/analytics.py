@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from civicpulse.operators.columns import response_time
 from civicpulse.operators.relational import (
     exact_quantiles, newest_records, order_report, percent_rate, rank_with_ties,
 )
@@ -287,3 +288,26 @@ def resolution_targets_report(labelled: DataFrame, targets: DataFrame) -> DataFr
 def agency_resolution_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     targets = scan_table(spark, base_dir, "resolution_targets", ["category", "target_hours"])
     return resolution_targets_report(complaint_tables(spark, base_dir).labelled, targets)
+
+
+def time_to_close_report(labelled: DataFrame) -> DataFrame:
+    """Share of complaints still open after each hour, per category (Kaplan-Meier).
+
+    A complaint not closed yet counts as open for as long as it was watched, from
+    its creation to its last delivery; a median of response times leaves it out.
+    Rows are first counted by hour, so the running sums hold one row per category
+    and hour, however many complaints there are.
+    """
+    watched = response_time("created_at", "extracted_at")["response_time_hours"]
+    hours = F.coalesce(F.col("response_time_hours").cast("bigint"), F.when(F.col("closed_at").isNull(), watched))
+    by_hour = labelled.withColumn("hours", hours).where(F.col("hours").isNotNull()).groupBy("category", "hours").agg(
+        F.count(F.lit(1)).alias("n"), F.count("response_time_hours").alias("closed"))
+    later = Window.partitionBy("category").orderBy(F.col("hours").desc())
+    until = Window.partitionBy("category").orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    risk = by_hour.withColumn("at_risk", F.sum("n").over(later)).where(F.col("closed") > 0)
+    return risk.select("category", "hours", "at_risk", "closed",
+                       F.product(1 - F.col("closed") / F.col("at_risk")).over(until).alias("share_open"))
+
+
+def time_to_close_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return time_to_close_report(complaint_tables(spark, base_dir).labelled)
