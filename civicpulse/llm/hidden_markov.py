@@ -32,7 +32,8 @@ STATES, SYMBOL_BITS, PASSES = 6, 12, 8
 END_SYMBOL = 1 << SYMBOL_BITS
 SYMBOLS = END_SYMBOL + 1
 END_PRINT = np.uint64(0xE5D0F7E5D0F7E5D1)  # stands for the end token, which is no word
-PIECE, BATCH_TOKENS = 512, 1 << 18
+BATCH_TOKENS = 1 << 19
+ADDED_AT_ONCE = 64
 BUCKET_BYTES = 24 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 ENCODED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, symbols binary, new_symbols binary"
@@ -162,27 +163,49 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _forward(model: Model, emit: np.ndarray, symbols: np.ndarray, running: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled state shares after each step, and the scales. ``before`` holds the shares before the first step, None at a text's start."""
+    forward, scales = np.zeros((*symbols.shape, STATES)), np.ones(symbols.shape)
+    for step, n in enumerate(running):
+        state = np.repeat(model.start[None], n, axis=0) if before is None else before[:n] @ model.move
+        state *= emit[symbols[step, :n]]
+        scales[step, :n] = state.sum(axis=1)
+        state /= scales[step, :n, None]
+        forward[step, :n] = before = state
+    return forward, scales
+
+
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Expected starts, transitions and emissions of the sequences (longest first), in one vector."""
+    """Expected starts, transitions and emissions of the sequences (longest first), in one vector.
+
+    Long sequences are worked on in stretches, so that memory stays bounded. The
+    states before each stretch are kept, and what follows is carried back over it:
+    the counts are those of whole sequences.
+    """
     symbols, running = _padded(sequences)
     emit = np.ascontiguousarray(model.emit.T)
-    forward = np.zeros((*symbols.shape, STATES))
-    scales = np.ones(symbols.shape)
-    for step, n in enumerate(running):
-        state = (np.repeat(model.start[None], n, axis=0) if step == 0 else forward[step - 1, :n] @ model.move) * emit[symbols[step, :n]]
-        scales[step, :n] = state.sum(axis=1)
-        forward[step, :n] = state / scales[step, :n, None]
-    moves = np.zeros((STATES, STATES))
+    size = max(1, BATCH_TOKENS // len(sequences))
+    stretches, before = [], None
+    for at in range(0, len(running), size):
+        stretches.append((slice(at, at + size), before))
+        if at + size < len(running):
+            before = _forward(model, emit, symbols[at:at + size], running[at:at + size], before)[0][-1].copy()
+    moves, emissions = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
     backward = np.ones((len(sequences), STATES))
-    for step in range(len(running) - 1, 0, -1):
-        n = running[step]
-        seen = backward[:n] * emit[symbols[step, :n]] / scales[step, :n, None]
-        moves += forward[step - 1, :n].T @ seen
-        forward[step, :n] *= backward[:n]
-        backward[:n] = seen @ model.move.T
-    forward[0] *= backward
-    flat = symbols.ravel()
-    emissions = np.stack([np.bincount(flat, forward[:, :, k].ravel(), SYMBOLS) for k in range(STATES)])
+    for stretch, before in reversed(stretches):
+        seen_here, steps = symbols[stretch], running[stretch]
+        forward, scales = _forward(model, emit, seen_here, steps, before)
+        for step in range(len(steps) - 1, -1, -1):
+            n = steps[step]
+            earlier = forward[step - 1] if step else before
+            if earlier is not None:
+                seen = backward[:n] * emit[seen_here[step, :n]] / scales[step, :n, None]
+                moves += earlier[:n].T @ seen
+            forward[step, :n] *= backward[:n]
+            if earlier is not None:
+                backward[:n] = seen @ model.move.T
+        flat = seen_here.ravel()
+        emissions += np.stack([np.bincount(flat, forward[:, :, k].ravel(), SYMBOLS) for k in range(STATES)])
     return np.concatenate([forward[0].sum(axis=0), (moves * model.move).ravel(), emissions.ravel()])
 
 
@@ -197,7 +220,7 @@ def _batches(sequences: list[np.ndarray]):
 
 
 def train(encoded: DataFrame, passes: int = PASSES) -> Model:
-    """Baum-Welch over all training documents, which are cut into pieces of 512 tokens for it."""
+    """Baum-Welch over the whole texts of all training documents."""
     learned = encoded.where("not held_out").select("symbols")
 
     def summed(batches, model=None):
@@ -207,21 +230,24 @@ def train(encoded: DataFrame, passes: int = PASSES) -> Model:
             if model is None:
                 total[-SYMBOLS:] += np.bincount(np.concatenate([np.zeros(0, np.uint16), *texts]), minlength=SYMBOLS)
                 continue
-            pieces = [t[i:i + PIECE] for t in texts for i in range(0, len(t), PIECE)]
-            for some in _batches(pieces):
-                total += expected_counts(model, [pieces[i] for i in some])
+            for some in _batches(texts):
+                total += expected_counts(model, [texts[i] for i in some])
         yield pa.RecordBatch.from_pydict({"part": pa.array([0], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
+    last_part = learned.select(F.spark_partition_id().alias("part")).agg(F.max("part")).first()[0] or 0
+
     def gathered(step) -> np.ndarray:
-        """The sum over partitions, added up in groups of 64 until one vector is left to collect."""
+        """The sum over partitions, added up by about 64 at a time until at most 64 vectors are left to collect."""
         def add(table):
             return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array(
                 [sum(np.frombuffer(c.as_py()) for c in table.column("counts")).tobytes()], pa.binary())})
 
         kind = "part int, counts binary"
-        parts = learned.mapInArrow(step, kind).select(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part"), "counts")
-        rows = parts.groupBy("part").applyInArrow(add, kind).collect()
-        return sum((np.frombuffer(r.counts) for r in rows), np.zeros(STATES * (STATES + 1) + STATES * SYMBOLS))
+        parts, left = learned.mapInArrow(step, kind).select(F.spark_partition_id().alias("part"), "counts"), last_part + 1
+        while left > ADDED_AT_ONCE:
+            left = -(-left // ADDED_AT_ONCE)
+            parts = parts.withColumn("part", F.pmod("part", F.lit(left))).groupBy("part").applyInArrow(add, kind)
+        return sum((np.frombuffer(r.counts) for r in parts.collect()), np.zeros(STATES * (STATES + 1) + STATES * SYMBOLS))
 
     model = Model.untrained(gathered(summed)[-SYMBOLS:])
     for _ in range(passes):

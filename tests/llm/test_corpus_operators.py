@@ -270,6 +270,18 @@ def test_training_never_lowers_the_likelihood():
     assert scores == sorted(scores)
 
 
+def test_training_counts_are_those_of_whole_texts(monkeypatch):
+    rng = np.random.default_rng(5)
+    model = hidden_markov.Model.untrained(np.ones(hidden_markov.SYMBOLS))
+    texts = [rng.integers(0, hidden_markov.SYMBOLS, n) for n in (700, 300, 299, 5, 1)]
+    whole = hidden_markov.expected_counts(model, texts)
+    states = hidden_markov.STATES
+    assert whole[:states].sum() == pytest.approx(5) and whole[states:states * (states + 1)].sum() == pytest.approx(1300)
+    assert whole[states * (states + 1):].sum() == pytest.approx(1305)
+    monkeypatch.setattr(hidden_markov, "BATCH_TOKENS", 500)   # stretches of 100 steps
+    assert np.allclose(hidden_markov.expected_counts(model, texts), whole)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = tokenizer_path()
