@@ -32,7 +32,8 @@ STATES, SYMBOL_BITS, PASSES = 6, 12, 8
 END_SYMBOL = 1 << SYMBOL_BITS
 SYMBOLS = END_SYMBOL + 1
 END_PRINT = np.uint64(0xE5D0F7E5D0F7E5D1)  # stands for the end token, which is no word
-BATCH_TOKENS = 1 << 19
+BATCH_TOKENS = 1 << 18
+LONG_TEXT, PIECE = 2048, 512
 ADDED_AT_ONCE = 64
 BUCKET_BYTES = 24 << 20
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -163,50 +164,82 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _forward(model: Model, emit: np.ndarray, symbols: np.ndarray, running: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled state shares after each step, and the scales. ``before`` holds the shares before the first step, None at a text's start."""
+def expected_counts(model: Model, sequences: list[np.ndarray], entering: np.ndarray | None = None, onward: np.ndarray | None = None) -> np.ndarray:
+    """Expected starts, transitions and emissions of the sequences (longest first), in one vector.
+
+    A sequence may be a piece of a text. ``entering`` then holds the state shares that
+    the text before it leads to, and ``onward`` how well each next state explains the
+    text after it, zero where there is none. Starts are then not counted.
+    """
+    symbols, running = _padded(sequences)
+    emit = np.ascontiguousarray(model.emit.T)
     forward, scales = np.zeros((*symbols.shape, STATES)), np.ones(symbols.shape)
     for step, n in enumerate(running):
-        state = np.repeat(model.start[None], n, axis=0) if before is None else before[:n] @ model.move
-        state *= emit[symbols[step, :n]]
+        state = forward[step - 1, :n] @ model.move if step else np.repeat(model.start[None], n, axis=0) if entering is None else entering
+        state = state * emit[symbols[step, :n]]
         scales[step, :n] = state.sum(axis=1)
-        state /= scales[step, :n, None]
-        forward[step, :n] = before = state
-    return forward, scales
+        forward[step, :n] = state / scales[step, :n, None]
+    moves, backward = np.zeros((STATES, STATES)), np.ones((len(sequences), STATES))
+    if onward is not None:
+        goes_on = onward.any(axis=1)
+        last = forward[np.array([len(s) for s in sequences]) - 1, np.arange(len(sequences))][goes_on]
+        seen = onward[goes_on] / (last @ model.move * onward[goes_on]).sum(axis=1, keepdims=True)
+        moves += last.T @ seen
+        backward[goes_on] = seen @ model.move.T
+    for step in range(len(running) - 1, 0, -1):
+        n = running[step]
+        seen = backward[:n] * emit[symbols[step, :n]] / scales[step, :n, None]
+        moves += forward[step - 1, :n].T @ seen
+        forward[step, :n] *= backward[:n]
+        backward[:n] = seen @ model.move.T
+    forward[0] *= backward
+    flat = symbols.ravel()
+    emissions = np.stack([np.bincount(flat, forward[:, :, k].ravel(), SYMBOLS) for k in range(STATES)])
+    starts = forward[0].sum(axis=0) if entering is None else np.zeros(STATES)
+    return np.concatenate([starts, (moves * model.move).ravel(), emissions.ravel()])
+
+
+def _passages(model: Model, pieces: list[np.ndarray]) -> np.ndarray:
+    """For each piece (longest first) a matrix: how it takes the state shares before it to those after it, up to a factor."""
+    symbols, running = _padded(pieces)
+    emit = np.ascontiguousarray(model.emit.T)
+    out = np.repeat(np.eye(STATES)[None], len(pieces), axis=0)
+    for step, n in enumerate(running):
+        taken = ((out[:n] * emit[symbols[step, :n], None]).reshape(-1, STATES) @ model.move).reshape(n, STATES, STATES)
+        out[:n] = taken / taken.sum(axis=(1, 2), keepdims=True)
+    return out
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Expected starts, transitions and emissions of the sequences (longest first), in one vector.
+def counts_of_texts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
+    """Expected counts of whole texts of any length.
 
-    Long sequences are worked on in stretches, so that memory stays bounded. The
-    states before each stretch are kept, and what follows is carried back over it:
-    the counts are those of whole sequences.
+    Steps along a text can't run side by side, so a few very long texts would take
+    most of the time. They are cut into pieces that can. Each piece is first summed
+    up as a matrix; chained, these give the exact states at every cut.
     """
-    symbols, running = _padded(sequences)
-    emit = np.ascontiguousarray(model.emit.T)
-    size = max(1, BATCH_TOKENS // len(sequences))
-    stretches, before = [], None
-    for at in range(0, len(running), size):
-        stretches.append((slice(at, at + size), before))
-        if at + size < len(running):
-            before = _forward(model, emit, symbols[at:at + size], running[at:at + size], before)[0][-1].copy()
-    moves, emissions = np.zeros((STATES, STATES)), np.zeros((STATES, SYMBOLS))
-    backward = np.ones((len(sequences), STATES))
-    for stretch, before in reversed(stretches):
-        seen_here, steps = symbols[stretch], running[stretch]
-        forward, scales = _forward(model, emit, seen_here, steps, before)
-        for step in range(len(steps) - 1, -1, -1):
-            n = steps[step]
-            earlier = forward[step - 1] if step else before
-            if earlier is not None:
-                seen = backward[:n] * emit[seen_here[step, :n]] / scales[step, :n, None]
-                moves += earlier[:n].T @ seen
-            forward[step, :n] *= backward[:n]
-            if earlier is not None:
-                backward[:n] = seen @ model.move.T
-        flat = seen_here.ravel()
-        emissions += np.stack([np.bincount(flat, forward[:, :, k].ravel(), SYMBOLS) for k in range(STATES)])
-    return np.concatenate([forward[0].sum(axis=0), (moves * model.move).ravel(), emissions.ravel()])
+    total = np.zeros(STATES * (STATES + 1) + STATES * SYMBOLS)
+    short = [t for t in texts if len(t) <= LONG_TEXT]
+    for some in _batches(short):
+        total += expected_counts(model, [short[i] for i in some])
+    cut = [[t[i:i + PIECE] for i in range(0, len(t), PIECE)] for t in texts if len(t) > LONG_TEXT]
+    pieces = [p for parts in cut for p in parts]
+    passages, entering, onward = np.empty((len(pieces), STATES, STATES)), np.empty((len(pieces), STATES)), np.zeros((len(pieces), STATES))
+    for some in _batches(pieces):
+        passages[some] = _passages(model, [pieces[i] for i in some])
+    at = 0
+    for parts in cut:
+        state, after = model.start, np.ones(STATES)
+        for i in range(at, at + len(parts)):
+            entering[i] = state / state.sum()
+            state = entering[i] @ passages[i]
+        for i in range(at + len(parts) - 1, at, -1):
+            after = passages[i] @ after
+            after = onward[i - 1] = after / after.sum()
+        total[:STATES] += (starts := model.start * (passages[at] @ after)) / starts.sum()
+        at += len(parts)
+    for some in _batches(pieces):
+        total += expected_counts(model, [pieces[i] for i in some], entering[some], onward[some])
+    return total
 
 
 def _batches(sequences: list[np.ndarray]):
@@ -230,8 +263,7 @@ def train(encoded: DataFrame, passes: int = PASSES) -> Model:
             if model is None:
                 total[-SYMBOLS:] += np.bincount(np.concatenate([np.zeros(0, np.uint16), *texts]), minlength=SYMBOLS)
                 continue
-            for some in _batches(texts):
-                total += expected_counts(model, [texts[i] for i in some])
+            total += counts_of_texts(model, texts)
         yield pa.RecordBatch.from_pydict({"part": pa.array([0], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
     last_part = learned.select(F.spark_partition_id().alias("part")).agg(F.max("part")).first()[0] or 0

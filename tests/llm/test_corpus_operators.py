@@ -278,8 +278,9 @@ def test_training_counts_are_those_of_whole_texts(monkeypatch):
     states = hidden_markov.STATES
     assert whole[:states].sum() == pytest.approx(5) and whole[states:states * (states + 1)].sum() == pytest.approx(1300)
     assert whole[states * (states + 1):].sum() == pytest.approx(1305)
-    monkeypatch.setattr(hidden_markov, "BATCH_TOKENS", 500)   # stretches of 100 steps
-    assert np.allclose(hidden_markov.expected_counts(model, texts), whole)
+    monkeypatch.setattr(hidden_markov, "LONG_TEXT", 200)
+    monkeypatch.setattr(hidden_markov, "PIECE", 100)
+    assert np.allclose(hidden_markov.counts_of_texts(model, texts[::-1]), whole)
 
 
 def test_empty_tables(spark):
