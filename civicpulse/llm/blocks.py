@@ -117,17 +117,6 @@ def found_twice(bucket: pa.Table) -> pa.Table:
                      "body": pa.array([np.packbits(p).tobytes() for p in parts], pa.binary())})
 
 
-def found_before(bucket: pa.Table) -> pa.Table:
-    """For each fingerprint that a bucket was sent: whether it was sent before, by an earlier block or earlier in its own."""
-    bucket = bucket.take(pa.array(np.argsort(bucket.column("block").to_numpy(), kind="stable")))
-    bodies = [np.frombuffer(x, np.uint64) for x in bucket.column("body").to_pylist()]
-    every = np.concatenate(bodies)
-    again = np.ones(len(every), bool)
-    again[np.unique(every, return_index=True)[1]] = False
-    parts = np.split(again, np.cumsum([len(b) for b in bodies])[:-1])
-    return bucket.set_column(bucket.schema.get_field_index("body"), "body", pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()))
-
-
 def answered(asked: DataFrame, answer=found_twice) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, QUESTIONS)
 

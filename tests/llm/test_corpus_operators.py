@@ -54,7 +54,9 @@ def small_blocks(monkeypatch):
         monkeypatch.setattr(module, name, 9_000)
 
 
-def test_repeated_sequences(docs, texts):
+@pytest.mark.parametrize("bits", [64, 16])
+def test_repeated_sequences(docs, texts, monkeypatch, bits):
+    monkeypatch.setattr(substring_dedup, "FINGERPRINT_BITS", bits)  # with 16, many different windows have equal fingerprints
     rows = {r.doc_id: r for r in substring_dedup.remove_repeated_sequences(docs, respace=True).collect()}
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     count = collections.Counter(tuple(w[j:j + 35]) for w in words.values() for j in range(len(w) - 34))
