@@ -67,9 +67,22 @@ def only_neighbours(edges: np.ndarray, before: np.ndarray, after: np.ndarray) ->
     return out
 
 
+def packed_links(edges: np.ndarray, before: np.ndarray, after: np.ndarray) -> bytes:
+    """Edges in full and 48 bits of each neighbour, which are enough to tell neighbours apart."""
+    return b"".join([edges.tobytes(), *(np.ascontiguousarray(side).view(np.uint16).reshape(-1, 4)[:, :3].tobytes() for side in (before, after))])
+
+
+def unpacked_links(body: bytes) -> np.ndarray:
+    n = len(body) // 20
+    out = np.zeros((3, n), np.uint64)
+    out[0] = np.frombuffer(body, np.uint64, n)
+    out[1:].view(np.uint16).reshape(2, n, 4)[:, :, :3] = np.frombuffer(body, np.uint16, offset=8 * n).reshape(2, n, 3)
+    return out
+
+
 def branches(bucket: pa.Table) -> pa.Table:
     """For each edge that a bucket was sent with its neighbours: whether paths branch before it, then the same for after it."""
-    sent = [np.frombuffer(x, np.uint64).reshape(3, -1) for x in bucket.column("body").to_pylist()]
+    sent = [unpacked_links(x) for x in bucket.column("body").to_pylist()]
     edges, *sides = only_neighbours(*np.concatenate(sent, axis=1))
     bodies = [np.packbits(np.concatenate([side[np.searchsorted(edges, s[0])] == 0 for side in sides])).tobytes() for s in sent]
     return bucket.set_column(bucket.schema.get_field_index("body"), "body", pa.array(bodies, pa.binary()))
@@ -140,7 +153,7 @@ def remove_repeated_sequences(docs: DataFrame, id_col: str = "doc_id", text_col:
         order, first = by_bucket(sent[0], n_buckets)
         asked = [b for b in range(n_buckets) if first[b] < first[b + 1]]
         return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int32()), "bucket": pa.array([-1 - b for b in asked], pa.int32()),
-                         "body": pa.array([sent[:, order[first[b]:first[b + 1]]].tobytes() for b in asked], pa.binary())})
+                         "body": pa.array([packed_links(*sent[:, order[first[b]:first[b + 1]]]) for b in asked], pa.binary())})
 
     def compact(key, block, answers):
         """Each path of the block once, by the digest of its words, with the row, first word and number of words of each occurrence."""

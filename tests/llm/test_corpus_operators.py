@@ -67,6 +67,11 @@ def test_repeated_sequences(docs, texts, monkeypatch, bits):
         assert rows[i].body == "mine"
 
 
+def test_links_are_read_back():
+    links = np.array([[1 << 63, 5], [0, (1 << 48) - 1], [7, 1 << 40]], np.uint64)
+    assert (substring_dedup.unpacked_links(substring_dedup.packed_links(*links)) == links).all()
+
+
 def test_untouched_texts_keep_their_white_space(docs, texts):
     for row in substring_dedup.remove_repeated_sequences(docs).collect():
         if not row.n_removed:
