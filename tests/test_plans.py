@@ -1,7 +1,8 @@
 """Physical plan properties the jobs rely on at scale."""
 
-from civicpulse.plans import analytics, checks, models as M
+from civicpulse.plans import analytics, checks, facts, history, models as M
 from civicpulse.plans.inputs import complaint_tables
+from civicpulse.sources.store import TableStore
 from civicpulse.sources.tables import read_raw
 
 
@@ -73,3 +74,21 @@ def test_reports_scan_the_raw_table_once_and_keep_facts_off_label_shuffles(spark
 def test_check_suites_read_a_table_written_once(spark, sf001):
     for job in (checks.staging_checks, checks.enriched_checks, checks.dimension_checks, checks.summary_checks):
         assert "complaints_raw.parquet" not in physical_plan(job(spark, sf001))
+
+
+def shuffled_schemas(df) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    plan = df._jdf.queryExecution().executedPlan()
+    nodes, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_fact_replay_shuffles_each_record_once_and_unparsed(spark, sf001):
+    carried = shuffled_schemas(facts.replay_deltas(read_raw(spark, sf001)))
+    assert len(carried) == 2
+    assert all(columns.count("raw_data") == 1 and "agency_code" not in columns for columns in carried)
