@@ -1,6 +1,6 @@
 """Physical plan properties the jobs rely on at scale."""
 
-from civicpulse.plans import analytics, checks, facts, history, models as M
+from civicpulse.plans import analytics, checks, drift, facts, history, models as M
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.sources.store import TableStore
 from civicpulse.sources.tables import read_raw
@@ -92,3 +92,15 @@ def test_fact_replay_shuffles_each_record_once_and_unparsed(spark, sf001):
     carried = shuffled_schemas(facts.replay_deltas(read_raw(spark, sf001)))
     assert len(carried) == 2
     assert all(columns.count("raw_data") == 1 and "agency_code" not in columns for columns in carried)
+
+
+def test_drift_report_replays_unparsed_records(spark, sf001, monkeypatch):
+    carried, publish = {}, TableStore.publish
+
+    def recorded(store, name, df, *args, **options):
+        carried[name] = shuffled_schemas(df)
+        return publish(store, name, df, *args, **options)
+
+    monkeypatch.setattr(TableStore, "publish", recorded)
+    drift.fact_drift_report(spark, sf001)
+    assert [columns.count("raw_data") for columns in carried["fct_complaints_runs"]] == [1, 1]
