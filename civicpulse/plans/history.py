@@ -84,10 +84,10 @@ def history_backfill(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame
     rows = raw_state_rows(raw).where(F.col("extracted_at").isNotNull())
     if keys is not None:
         rows = rows.join(keys, "complaint_id", "left_semi")
-    order_key = F.struct(F.col("filename"), F.col("extracted_at"), F.col("raw_data"), F.col("source_relation"))
-    per_load = rows.withColumn("_o", order_key)
     # best delivery of each key within each load (a load has one stamp, so order by the rest)
-    per_load = latest_per_key(per_load, ["complaint_id", "extracted_at"], _delivery_order(), drop_null_keys=True)
+    per_load = latest_per_key(rows, ["complaint_id", "extracted_at"], _delivery_order(), drop_null_keys=True)
+    # stamps differ between loads, so the record texts are not needed to order them
+    per_load = per_load.withColumn("_o", F.struct("filename", "extracted_at"))
     w = Window.partitionBy("complaint_id").orderBy("extracted_at")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     prev_best = F.max("_o").over(before)

@@ -104,3 +104,8 @@ def test_drift_report_replays_unparsed_records(spark, sf001, monkeypatch):
     monkeypatch.setattr(TableStore, "publish", recorded)
     drift.fact_drift_report(spark, sf001)
     assert [columns.count("raw_data") for columns in carried["fct_complaints_runs"]] == [1, 1]
+
+
+def test_history_orders_loads_without_the_records(spark, sf001):
+    carried = shuffled_schemas(history.history_backfill(read_raw(spark, sf001)))
+    assert sorted(columns.count("raw_data") for columns in carried) == [0, 1]
