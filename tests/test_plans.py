@@ -109,3 +109,8 @@ def test_drift_report_replays_unparsed_records(spark, sf001, monkeypatch):
 def test_history_orders_loads_without_the_records(spark, sf001):
     carried = shuffled_schemas(history.history_backfill(read_raw(spark, sf001)))
     assert sorted(columns.count("raw_data") for columns in carried) == [0, 1]
+
+
+def test_status_transitions_shuffle_each_record_once(spark, sf001):
+    carried = shuffled_schemas(history.complaint_status_transitions(spark, sf001))
+    assert sum(columns.count("raw_data") for columns in carried) == 1
