@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civicpulse.operators.columns import clean_payload
 from civicpulse.plans import models as M
 from civicpulse.plans.contracts import DASHBOARD_DAILY_SUMMARY, DIM_BOROUGH, DIM_COMPLAINT_TYPE, FCT_COMPLAINTS
-from civicpulse.plans.facts import checked_publish, fact_as_of_runs, merge_into_fact, plan_merge, replay_deltas
+from civicpulse.plans.facts import checked_publish, fact_after_runs, merge_into_fact, plan_merge
 from civicpulse.plans.history import HISTORY_COLUMNS, history_backfill, opened_month, raw_state_rows
 from civicpulse.session import new_work_dir
 from civicpulse.sources.seeds import BOROUGH_SEED, COMPLAINT_TYPE_SEED, read_seed
@@ -76,9 +76,9 @@ class LoadRefresher:
         raw = self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).where(F.col("extracted_at") <= F.lit(upto))
         if self.store.exists("fct_complaints"):
             keys = self._keys(clean_payload(M.base_complaints(arrived)))
-            merge_into_fact(self.store, fact_as_of_runs(replay_deltas(raw, keys)), keys=keys).require()
+            merge_into_fact(self.store, fact_after_runs(raw, keys), keys=keys).require()
         else:
-            checked_publish(self.store, fact_as_of_runs(replay_deltas(raw)), FCT_COMPLAINTS,
+            checked_publish(self.store, fact_after_runs(raw), FCT_COMPLAINTS,
                             partition_by="created_month").require()
         # dimensions from current staging, summary from the stored fact
         staged = self.store.stage(M.staged_complaints(raw).select("borough", "complaint_type"))

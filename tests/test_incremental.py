@@ -92,6 +92,7 @@ def test_replay_equals_runs(spark, raw):
         fact = spark.createDataFrame(fact.collect(), fact.schema)
     replay = facts.fact_as_of_runs(facts.replay_deltas(raw))
     assert rows_of_spark(replay) == rows_of_spark(fact.select(*M.FACT_COLUMNS))
+    assert rows_of_spark(facts.fact_after_runs(raw)) == rows_of_spark(replay)
 
 
 def test_merge_keeps_stale_rows_and_equal_stamps_out(spark, raw):
