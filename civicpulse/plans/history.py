@@ -147,12 +147,14 @@ def plan_snapshot(store, raw: DataFrame, run_at: str | dt.datetime, name: str =
     current = history.where(F.col("valid_to").isNull()).select(
         F.col("complaint_id").alias("_k"), *[F.col(c).alias(f"_o_{c}") for c in TRACKED],
         opened_month().alias("_month"))
-    changed = state.join(current, F.col("complaint_id") == F.col("_k"), "left").where(F.col("_k").isNull() | ~same)
+    # stored, as the steps below read these few rows several times and each time would rank all raw rows again
+    changed = store.stage(state.join(current, F.col("complaint_id") == F.col("_k"), "left").where(F.col("_k").isNull() | ~same)
+                          .select("complaint_id", *TRACKED, "_month"))
     months = {r[0] for r in changed.where(F.col("_month").isNotNull()).select("_month").distinct().collect()}
     months.add(dt.datetime.fromisoformat(str(run_at)).strftime("%Y-%m-01"))
     touched = sorted(months)  # one row per month reaches the driver
-    updated = scd2_snapshot(store.read(name, parts=touched), changed.select("complaint_id", *TRACKED),
-                            "complaint_id", TRACKED, t).select(*HISTORY_COLUMNS)
+    updated = store.stage(scd2_snapshot(store.read(name, parts=touched), changed.select("complaint_id", *TRACKED),
+                                        "complaint_id", TRACKED, t).select(*HISTORY_COLUMNS))
     untouched = [m for m in store.partitions(name) if m not in months]
     return SnapshotPlan(touched, updated, store.read(name, parts=untouched).unionByName(updated))
 

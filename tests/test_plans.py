@@ -124,3 +124,12 @@ def test_dwell_times_shuffle_each_record_once(spark, sf001):
 def test_fact_after_all_runs_needs_no_further_shuffle(spark, sf001):
     raw = read_raw(spark, sf001)
     assert len(shuffled_schemas(facts.fact_after_runs(raw))) == 2
+
+
+def test_a_snapshot_run_ranks_the_raw_rows_once(spark, sf001):
+    raw = read_raw(spark, sf001)
+    store = TableStore.for_session(spark, "history")
+    history.snapshot_into_store(store, raw.where("extracted_at < timestamp_ntz'2025-05-01'"), "2025-05-01 06:00:00")
+    plan = history.plan_snapshot(store, raw, M.DEFAULT_AS_OF)
+    for df in (plan.rewritten, plan.candidate):
+        assert not any("complaints_raw" in path for path in df.inputFiles())
