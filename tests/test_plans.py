@@ -88,6 +88,18 @@ def shuffled_schemas(df) -> list[str]:
     return found
 
 
+def sorts_whole_splits(df) -> bool:
+    """Whether a plan sorts rows that no shuffle has dealt yet, which takes as much memory as an input split has rows."""
+    plan = df._jdf.queryExecution().executedPlan()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Sort" and "Exchange" not in node.toString():
+            return True
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return False
+
+
 def test_fact_replay_shuffles_each_record_once_and_unparsed(spark, sf001):
     carried = shuffled_schemas(facts.replay_deltas(read_raw(spark, sf001)))
     assert len(carried) == 2
@@ -106,6 +118,18 @@ def test_drift_report_replays_unparsed_records(spark, sf001, monkeypatch):
     assert [columns.count("raw_data") for columns in carried["fct_complaints_runs"]] == [1, 1]
 
 
+def test_drift_report_replays_records_without_sorting_whole_splits(spark, sf001, monkeypatch):
+    sorting, publish = {}, TableStore.publish
+
+    def recorded(store, name, df, *args, **options):
+        sorting[name] = sorts_whole_splits(df)
+        return publish(store, name, df, *args, **options)
+
+    monkeypatch.setattr(TableStore, "publish", recorded)
+    drift.fact_drift_report(spark, sf001)
+    assert sorting["fct_complaints_runs"] is False
+
+
 def test_history_orders_loads_without_the_records(spark, sf001):
     carried = shuffled_schemas(history.history_backfill(read_raw(spark, sf001)))
     assert sorted(columns.count("raw_data") for columns in carried) == [0, 1]
