@@ -10,9 +10,9 @@ each complaint key as it stood after each load. Ways to build it:
 * :func:`history_backfill` computes the result of one run per load stamp in a
   single pass: the state a run sees is the running maximum of the delivery
   order per key, so versions open exactly where that maximum changes its
-  tracked values. The window runs over one row per key and load (deliveries
-  within a load are reduced map-side first), so its size per key is bounded
-  by the number of loads, not by how often a key is re-delivered.
+  tracked values. The window runs over one row per key, load and file, so its
+  size per key is bounded by the number of files, not by how often a file
+  repeats a key.
 """
 
 from __future__ import annotations
@@ -84,15 +84,16 @@ def history_backfill(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame
     rows = raw_state_rows(raw).where(F.col("extracted_at").isNotNull())
     if keys is not None:
         rows = rows.join(keys, "complaint_id", "left_semi")
-    # best delivery of each key within each load (a load has one stamp, so order by the rest)
-    per_load = latest_per_key(rows, ["complaint_id", "extracted_at"], _delivery_order(), drop_null_keys=True)
-    # stamps differ between loads, so the record texts are not needed to order them
-    per_load = per_load.withColumn("_o", F.struct("filename", "extracted_at"))
-    w = Window.partitionBy("complaint_id").orderBy("extracted_at")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # best delivery of each key within each file of a load; rows joined to keys are already shuffled or few
+    per_file = latest_per_key(rows, ["complaint_id", "extracted_at", "filename"], _delivery_order(),
+                              drop_null_keys=["complaint_id"], small_groups=keys is None)
+    # files and stamps differ now, so the record texts are not needed to order the rows; a load's greatest file comes first
+    per_file = per_file.withColumn("_o", F.struct("filename", "extracted_at"))
+    before = Window.partitionBy("complaint_id").orderBy("extracted_at", F.col("filename").desc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     prev_best = F.max("_o").over(before)
     tracked_struct = F.struct(*[F.col(c) for c in TRACKED])
-    staged = per_load.select("complaint_id", "extracted_at", "_o", tracked_struct.alias("_t"),
+    staged = per_file.select("complaint_id", "extracted_at", "_o", tracked_struct.alias("_t"),
                              prev_best.alias("_prev_o"))
     # the state after this load changes only when this load delivers a new greatest row
     winners = staged.where(F.col("_prev_o").isNull() | (F.col("_o") > F.col("_prev_o")))

@@ -140,6 +140,10 @@ def test_status_transitions_shuffle_each_record_once(spark, sf001):
     assert sum(columns.count("raw_data") for columns in carried) == 1
 
 
+def test_status_transitions_sort_no_whole_splits(spark, sf001):
+    assert not sorts_whole_splits(history.complaint_status_transitions(spark, sf001))
+
+
 def test_dwell_times_shuffle_each_record_once(spark, sf001):
     carried = shuffled_schemas(history.status_dwell_times(spark, sf001))
     assert sum(columns.count("raw_data") for columns in carried) == 1
