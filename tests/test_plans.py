@@ -149,6 +149,10 @@ def test_dwell_times_shuffle_each_record_once(spark, sf001):
     assert sum(columns.count("raw_data") for columns in carried) == 1
 
 
+def test_dwell_times_sort_no_whole_splits(spark, sf001):
+    assert not sorts_whole_splits(history.status_dwell_times(spark, sf001))
+
+
 def test_fact_after_all_runs_needs_no_further_shuffle(spark, sf001):
     raw = read_raw(spark, sf001)
     assert len(shuffled_schemas(facts.fact_after_runs(raw))) == 2
