@@ -29,9 +29,9 @@ def landed_array_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_elements(elements: DataFrame, group: str) -> DataFrame:
     """Per-group page profile from rows ``(group, element)``; a NULL element counts as no record.
 
-    Missing-field and empty-string counts are one aggregation; repeated keys
-    (compared as JSON values, so 5 and "5" differ) need one more grouping by
-    (group, key), whose groups are bounded by the page size.
+    Everything is counted by (group, key) first and then added up, so repeated
+    keys (compared as JSON values, so 5 and "5" differ) show in the same pass
+    and each element is parsed once.
     """
     e = F.col("element")
     present = e.isNotNull()
@@ -42,16 +42,12 @@ def profile_elements(elements: DataFrame, group: str) -> DataFrame:
         F.when(present, empty_string_values(e)).alias("_empties"),
         F.when(present & ~is_missing(uk), F.to_json(uk)).alias("_key"),
     )
-    counts = rows.groupBy(group).agg(
-        F.count_if("_present").alias("records"),
-        *[F.count_if(F.col(n)).alias(n) for n in flags],
-        F.coalesce(F.sum("_empties"), F.lit(0)).cast("bigint").alias("empty_strings"),
-    )
-    repeated = rows.where(F.col("_key").isNotNull()).groupBy(group, "_key").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).groupBy(group).agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    out = counts.join(repeated, group, "left")
-    return out.select(group, *PROFILE_COLUMNS[:-1],
-                      F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"))
+    by_key = rows.groupBy(group, "_key").agg(
+        F.count_if("_present").alias("records"), *[F.count_if(F.col(n)).alias(n) for n in flags],
+        F.sum("_empties").alias("empty_strings"), F.count("_key").alias("_n"))
+    return by_key.groupBy(group).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in PROFILE_COLUMNS[:-1]],
+        F.count_if(F.col("_n") > 1).alias("duplicate_keys"))
 
 
 def page_quality_of(files: DataFrame) -> DataFrame:

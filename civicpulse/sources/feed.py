@@ -201,6 +201,7 @@ class ComplaintFeedReader(DataSourceReader):
         return [FeedPartition(pages[i::self.concurrency]) for i in range(min(self.concurrency, len(pages)))] or [FeedPartition([])]
 
     def read(self, partition: FeedPartition) -> Iterator[tuple]:
+        encode = json.JSONEncoder(ensure_ascii=False).encode   # json.dumps would make a new encoder for each record
         for i, page in enumerate(partition.pages):
             if i:
                 time.sleep(self.pause)
@@ -211,7 +212,7 @@ class ComplaintFeedReader(DataSourceReader):
                 yield (page.offset, -1, None, answer.attempts)
                 continue
             for position, record in enumerate(answer.records):
-                yield (page.offset, position, json.dumps(record, ensure_ascii=False), answer.attempts)
+                yield (page.offset, position, encode(record), answer.attempts)
 
 
 class ComplaintFeedSource(DataSource):

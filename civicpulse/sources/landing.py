@@ -88,4 +88,4 @@ def field_of(element: Column, key: str) -> Column:
 def empty_string_values(element: Column) -> Column:
     """How many top-level values of an object element are exactly ''."""
     values = F.map_values(element.cast("map<string,variant>"))
-    return F.size(F.filter(values, lambda x: F.to_json(x) == '""'))
+    return F.size(F.filter(values, lambda x: F.try_variant_get(x, "$", "string") == ""))

@@ -1,5 +1,7 @@
 """Physical plan properties the jobs rely on at scale."""
 
+from pyspark.sql import functions as F
+
 from civicpulse.plans import analytics, checks, drift, facts, history, models as M
 from civicpulse.plans.inputs import complaint_tables
 from civicpulse.sources.store import TableStore
@@ -165,3 +167,9 @@ def test_a_snapshot_run_ranks_the_raw_rows_once(spark, sf001):
     plan = history.plan_snapshot(store, raw, M.DEFAULT_AS_OF)
     for df in (plan.rewritten, plan.candidate):
         assert not any("complaints_raw" in path for path in df.inputFiles())
+
+
+def test_page_profiles_parse_each_record_once(spark, sf001):
+    from civicpulse.plans import landing
+    elements = read_raw(spark, sf001).select("filename", F.try_parse_json("raw_data").alias("element"))
+    assert physical_plan(landing.profile_elements(elements, "filename")).count("complaints_raw.parquet") == 1
